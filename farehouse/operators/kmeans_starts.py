@@ -1,0 +1,48 @@
+"""Starting centers for k-means, proposed from the few thousand weighted cells of a grid."""
+
+from __future__ import annotations
+
+import numpy as np
+
+MAX_ITERATIONS = 100
+
+
+def starting_centers(cells: np.ndarray, weights: np.ndarray, count: int, starts: int, seed: int) -> list[np.ndarray]:
+    """The distinct sets of at most `count` centers on which `starts` starts settle, each in sorted order.
+
+    The first start slices the cells by their first coordinate into parts of equal weight; the others are
+    drawn by k-means++.
+    """
+    random = np.random.default_rng(seed)
+    labelings = [_slices(cells, weights, count), *(_draw(cells, weights, count, random) for _ in range(starts - 1))]
+    settled = {tuple(sorted(map(tuple, _settle(cells, weights, labels)))) for labels in labelings}
+    return [np.array(centers) for centers in sorted(settled)]
+
+
+def _slices(cells: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    order = np.argsort(cells[:, 0], kind="stable")
+    share_before = (np.cumsum(weights[order]) - weights[order]) / weights.sum()
+    return (share_before * count).astype(int)[np.argsort(order)]
+
+
+def _draw(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    chosen, odds = [], weights
+    while len(chosen) < count and odds.any():
+        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
+        odds = weights * _squared_distances(cells, cells[chosen]).min(axis=0)
+    return _squared_distances(cells, cells[chosen]).argmin(axis=0)
+
+
+def _settle(cells: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    for _ in range(MAX_ITERATIONS):
+        sizes = np.bincount(labels, weights)
+        sums = np.column_stack([np.bincount(labels, weights * axis) for axis in cells.T])
+        centers = sums[sizes > 0] / sizes[sizes > 0, None]
+        before, labels = labels, _squared_distances(cells, centers).argmin(axis=0)
+        if np.array_equal(before, labels):
+            break
+    return centers
+
+
+def _squared_distances(cells: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return sum(np.square(cells[:, axis] - centers[:, axis, None]) for axis in range(cells.shape[1]))
