@@ -1,11 +1,12 @@
 """Hash keys for trips. The source has no trip id, so ten columns stand in as a trip's identity.
 
-Both keys hash the columns' text form. Their formats are fixed: changing one would orphan every stored key.
+Both stored keys hash the columns' text form. Their formats are fixed: changing one would orphan every
+key that is already stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,14 +33,22 @@ TRIP_ID_NULL_TEXT = "_dbt_utils_surrogate_key_null_"
 
 def trip_key(identity: Sequence[str] = IDENTITY) -> Column:
     """Silver's key: SHA-256 of the identity with nulls skipped."""
-    parts = (F.expr(f"CAST({name} AS STRING)") for name in identity)
-    return F.sha2(F.concat_ws(TRIP_KEY_SEPARATOR, *parts), 256)
+    parts = ", ".join(f"string({name})" for name in identity)
+    return F.expr(f"sha2(concat_ws('{TRIP_KEY_SEPARATOR}', {parts}), 256)")
 
 
 def trip_id(identity: Sequence[str] = IDENTITY) -> Column:
     """The fact's key: MD5 of the identity with nulls spelled out, so that their position matters."""
-    parts = (F.expr(f"coalesce(CAST({name} AS STRING), '{TRIP_ID_NULL_TEXT}')") for name in identity)
-    return F.md5(F.concat_ws(TRIP_ID_SEPARATOR, *parts))
+    parts = ", ".join(f"coalesce(string({name}), '{TRIP_ID_NULL_TEXT}')" for name in identity)
+    return F.expr(f"md5(concat_ws('{TRIP_ID_SEPARATOR}', {parts}))")
+
+
+def fingerprint(values: Iterable[str]) -> Column:
+    """A 64-bit hash of SQL expressions, far cheaper than a key because nothing is turned into text.
+
+    Different values can collide, so it serves sketches and pre-filters but never stands in for them.
+    """
+    return F.expr(f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})")
 
 
 def sample_draw(key: str, seed: int) -> Column:

@@ -40,6 +40,11 @@ def in_months(months: Iterable[Month]) -> Column:
     return source_year_month().isin([year * 100 + month for year, month in months])
 
 
+def with_month_of(rows: DataFrame, moment: str) -> DataFrame:
+    """Add the `year` and `month` of a date or time column."""
+    return rows.selectExpr("*", f"year({moment}) AS year", f"month({moment}) AS month")
+
+
 def months_of(rows: DataFrame) -> list[Month]:
     """The months that have rows, oldest first. The list is bounded by the calendar, not by the data."""
     return sorted(Month(*row) for row in rows.select(*MONTH_COLUMNS).distinct().collect())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import minutes_between
 from farehouse.functions.columns import in_order
 from farehouse.functions.keys import trip_key
-from farehouse.operators.dedupe import drop_repeats
+from farehouse.operators.dedupe import count_copies, drop_repeats
 from farehouse.operators.lookups import broadcast_if_small
 from farehouse.operators.rules import TRIP_RULES, Rule, fails_any, failure_reasons, passes_all
 from farehouse.sources import schemas
@@ -62,13 +62,13 @@ def _explained(zoned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return explained.drop(*schemas.ZONE_NAMES.names, *_LISTED_FLAGS)
 
 
-def normalized(name: str) -> Column:
-    """A delivered column with silver's type. Counts and codes are truncated, or null if they do not fit."""
-    return F.expr(f"try_cast({name} AS INT) AS {name}" if name in schemas.WHOLE_NUMBERS.names else name)
+def normalized(name: str) -> str:
+    """SQL for a delivered column with silver's type. Counts and codes are truncated, or null if they do not fit."""
+    return f"try_cast({name} AS INT)" if name in schemas.WHOLE_NUMBERS.names else name
 
 
 def normalize_types(trips: DataFrame) -> DataFrame:
-    return trips.withColumns({name: normalized(name) for name in schemas.WHOLE_NUMBERS.names})
+    return trips.withColumns({name: F.expr(normalized(name)) for name in schemas.WHOLE_NUMBERS.names})
 
 
 def as_silver(valid: DataFrame) -> DataFrame:
@@ -89,14 +89,20 @@ def as_quarantine(failing: DataFrame) -> DataFrame:
     return in_order(normalize_types(failing).withColumn("trip_key", trip_key()), schemas.FAILED_TRIP.names)
 
 
-def silver_rows(trips: DataFrame, zones: DataFrame, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
-    """The distinct valid trips as silver stores them.
+def silver_rows(
+    trips: DataFrame, zones: DataFrame, rules: Sequence[Rule] = TRIP_RULES, with_copies: bool = False
+) -> DataFrame:
+    """The distinct valid trips as silver stores them, on request with their `dedupe.COPIES`.
 
     Repeats go before types are normalised: rows that differ only in a truncated fraction both stay.
     """
-    return as_silver(valid_trips(drop_repeats(trips), zones, rules))
+    distinct = count_copies if with_copies else drop_repeats
+    return as_silver(valid_trips(distinct(trips), zones, rules))
 
 
-def quarantine_rows(trips: DataFrame, zones: DataFrame, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
+def quarantine_rows(
+    trips: DataFrame, zones: DataFrame, rules: Sequence[Rule] = TRIP_RULES, with_copies: bool = False
+) -> DataFrame:
     """The distinct rows that `silver_rows` leaves out, as quarantine stores them."""
-    return as_quarantine(drop_repeats(failing_trips(trips, zones, rules)))
+    distinct = count_copies if with_copies else drop_repeats
+    return as_quarantine(distinct(failing_trips(trips, zones, rules)))

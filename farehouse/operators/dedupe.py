@@ -9,11 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farehouse.functions.columns import quoted
+from farehouse.functions.columns import named, quoted
 from farehouse.sources.schemas import LINEAGE
 
+# The column in which `count_copies` says how many delivered rows a distinct row stands for.
+COPIES = "_copies"
+
 
 def business_columns(trips: DataFrame) -> list[str]:
     """The columns that tell rows apart: all but lineage, the source month included."""
@@ -24,21 +26,29 @@ def without_lineage(trips: DataFrame) -> DataFrame:
     return trips.drop(*LINEAGE.names)
 
 
+def count_copies(trips: DataFrame) -> DataFrame:
+    """One row per distinct business content, with its `COPIES` and the lineage, if any, of the earliest."""
+    # Carrying lineage makes Spark aggregate by sorting, which is cheapest when the first key rarely ties.
+    key = sorted(business_columns(trips), key=lambda name: name != "tpep_pickup_datetime")
+    return _least_and_count(trips, key)
+
+
+def drop_repeats(trips: DataFrame) -> DataFrame:
+    """`count_copies` without the count."""
+    return count_copies(trips).drop(COPIES)
+
+
 def least_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
     """One row per key: the least by `precedence`, then by all other columns in order, nulls first.
 
     The order is total, so retried tasks and reruns always pick the same row.
     """
-    compared = [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in key]
-    if not compared:
-        return rows.distinct()
-    least = F.expr(f"min(struct({', '.join(map(quoted, compared))})) AS _least")
-    restored = [quoted(name) if name in key else f"_least.{quoted(name)}" for name in rows.columns]
-    return rows.groupBy(*map(quoted, key)).agg(least).selectExpr(*restored)
+    return _least_and_count(rows, key, precedence).drop(COPIES)
 
 
-def drop_repeats(trips: DataFrame) -> DataFrame:
-    """One row per distinct business content, with the lineage of its earliest copy."""
-    # Carrying lineage makes Spark aggregate by sorting, which is cheapest when the first key rarely ties.
-    key = sorted(business_columns(trips), key=lambda name: name != "tpep_pickup_datetime")
-    return least_per_key(trips, key)
+def _least_and_count(rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
+    aggregates = {COPIES: "count(*)"}
+    if compared := [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in key]:
+        aggregates["_least"] = f"min(struct({', '.join(map(quoted, compared))}))"
+    restored = [quoted(name) if name in key else f"_least.{quoted(name)}" for name in rows.columns]
+    return rows.groupBy(*map(quoted, key)).agg(*named(**aggregates)).selectExpr(*restored, COPIES)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.columns import in_order, named
+from farehouse.functions.columns import in_order, named, quoted
 from farehouse.functions.keys import IDENTITY, trip_id
 from farehouse.operators.cleaning import silver_rows
 from farehouse.operators.lookups import broadcast_if_small
@@ -24,6 +24,8 @@ WAREHOUSE_NAMES = {
     "dolocationid": "dropoff_location_id",
 }
 
+FACT_IDENTITY = tuple(WAREHOUSE_NAMES.get(name, name) for name in IDENTITY)
+
 # A route is an ordered pair of zones.
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
@@ -44,15 +46,16 @@ BOROUGH_ORDER = (
 )
 
 
-def _warehouse_names(names: Sequence[str]) -> list[str]:
-    return [WAREHOUSE_NAMES.get(name, name) for name in names]
+def staging_columns(silver_columns: Sequence[str]) -> list[str]:
+    """The select list of the staging view. Columns that came with a new file layout follow the known ones."""
+    known = schemas.joined(schemas.RAW_TRIP, schemas.TRIP_MEASURES, schemas.ZONE_NAMES, schemas.MONTH).names
+    newer = [name for name in silver_columns if name not in schemas.SILVER.names]
+    return [f"{quoted(name)} AS {quoted(WAREHOUSE_NAMES.get(name, name))}" for name in [*known, *newer]]
 
 
 def staging_rows(silver: DataFrame) -> DataFrame:
     """Silver under the warehouse's column names, without key and lineage."""
-    layout = schemas.joined(schemas.RAW_TRIP, schemas.TRIP_MEASURES, schemas.ZONE_NAMES, schemas.MONTH)
-    renamed = silver.drop("trip_key", *schemas.LINEAGE.names).withColumnsRenamed(WAREHOUSE_NAMES)
-    return in_order(renamed, _warehouse_names(layout.names))
+    return silver.selectExpr(*staging_columns(silver.columns))
 
 
 def fact_rows(staging: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def fact_rows(staging: DataFrame) -> DataFrame:
     keyed = (
         staging.drop(*schemas.ZONE_NAMES.names)
         .withColumnRenamed("payment_type", "payment_type_id")
-        .withColumns({"trip_id": trip_id(_warehouse_names(IDENTITY)), "pickup_date": F.to_date("pickup_datetime")})
+        .withColumns({"trip_id": trip_id(FACT_IDENTITY), "pickup_date": F.to_date("pickup_datetime")})
     )
     return in_order(keyed, schemas.FACT.names)
 
@@ -91,7 +94,7 @@ def date_dimension(holidays: DataFrame, start: date = CALENDAR_START, end: date
         "weekday(date_day) >= 5 AS is_weekend",
         "holiday_name IS NOT NULL AS is_holiday",
         "holiday_name",
-        "CAST(date_format(date_day, 'yyyyMM') AS INT) AS year_month",
+        "year(date_day) * 100 + month(date_day) AS year_month",
         "date_format(date_day, 'MMMM yyyy') AS year_month_label",
     )
 

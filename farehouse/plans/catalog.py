@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from farehouse.functions.columns import quoted
+from farehouse.operators.modeling import staging_columns
+from farehouse.plans.gold import STAGING_VIEW
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.sources.tables import Table
 
 
 def named_tables(lake: Lakehouse) -> dict[str, Table]:
-    """The tables that get a catalog name."""
+    """The tables that get a catalog name: three layers and the run log, and the models built so far."""
+    models = {**lake.models, "trip_clusters": lake.trip_clusters, "dashboard_summary": lake.dashboard_summary}
     return {
         "bronze_trips": lake.bronze,
         "silver_trips": lake.silver,
         "quarantine_trips": lake.quarantine,
         "run_log": lake.run_log,
+        **{name: table for name, table in models.items() if table.exists()},
     }
 
 
 def register_tables(lake: Lakehouse, schema: str) -> None:
-    """Create the schema, and in it an external table over each folder. No row is copied.
+    """Create the schema, in it an external table over each folder, and the staging view. No row is copied.
 
     A table that has not been written yet, such as the run log of a new lake, is created empty. A name
     that exists is left as it is.
@@ -27,29 +31,43 @@ def register_tables(lake: Lakehouse, schema: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {{folder}}", folder=f"{lake.root}/catalog")
     for name, table in named_tables(lake).items():
         qualified = f"{quoted(schema)}.{name}"
-        if spark.catalog.tableExists(qualified):
-            continue
-        table.create()
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_columns)})" if table.partition_columns else ""
-        spark.sql(
-            f"CREATE TABLE {qualified} ({table.schema().toDDL()}) USING parquet {partitioning} LOCATION {{folder}}",
-            folder=table.path,
-        )
-        _refresh(table, qualified)
+        if not spark.catalog.tableExists(qualified):
+            _register(table, qualified)
+    if not spark.catalog.tableExists(f"{quoted(schema)}.{STAGING_VIEW}"):
+        _define_staging_view(lake, schema)
 
 
 def refresh_tables(lake: Lakehouse, schema: str) -> None:
-    """Let readers of the names see the months, files and columns written to the folders since."""
+    """Let readers of the registered names see the months, files and columns written to the folders since."""
     for name, table in named_tables(lake).items():
-        _refresh(table, f"{quoted(schema)}.{name}")
+        qualified = f"{quoted(schema)}.{name}"
+        if lake.spark.catalog.tableExists(qualified):
+            _refresh(table, qualified)
+    _define_staging_view(lake, schema)
+
+
+def _register(table: Table, qualified: str) -> None:
+    table.create()
+    partitioning = f"PARTITIONED BY ({', '.join(table.partition_columns)})" if table.partition_columns else ""
+    table.spark.sql(
+        f"CREATE TABLE {qualified} ({table.schema().toDDL()}) USING parquet {partitioning} LOCATION {{folder}}",
+        folder=table.path,
+    )
+    _refresh(table, qualified)
 
 
 def _refresh(table: Table, qualified: str) -> None:
     spark = table.spark
-    registered = spark.table(qualified).columns
+    registered = {name.lower() for name in spark.table(qualified).columns}
     for field in table.schema():
-        if field.name not in registered:
+        if field.name.lower() not in registered:
             spark.sql(f"ALTER TABLE {qualified} ADD COLUMN {quoted(field.name)} {field.dataType.simpleString()}")
     if table.partition_columns:
         spark.catalog.recoverPartitions(qualified)
     spark.catalog.refreshTable(qualified)
+
+
+def _define_staging_view(lake: Lakehouse, schema: str) -> None:
+    silver = f"{quoted(schema)}.silver_trips"
+    columns = ", ".join(staging_columns(lake.spark.table(silver).columns))
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema)}.{STAGING_VIEW} AS SELECT {columns} FROM {silver}")

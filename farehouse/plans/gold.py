@@ -8,11 +8,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.months import Month
+from farehouse.months import MONTH_COLUMNS, Month, in_months, months_of, with_month_of
 from farehouse.operators import modeling
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.upsert import Collisions, upsert
 from farehouse.session import concurrently
+from farehouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -30,31 +31,24 @@ MATERIALIZATIONS = {
 }
 
 
-def build_star(
-    lake: Lakehouse, year: int | None = None, month: int | None = None, full_refresh: bool = False
-) -> None:
+def build_star(lake: Lakehouse, year: int | None = None, month: int | None = None, full_refresh: bool = False) -> None:
     """Build every model after those it reads: the fact as in `load_fact`, all others as a whole."""
 
     def trip_models() -> None:
         load_fact(lake, year, month, full_refresh)
         build_daily_mart(lake)
 
-    def seeded_models() -> None:
-        load_seeds(lake)
-        build_dim_date(lake)
+    concurrently(lake.spark, trip_models, lambda: build_dimensions(lake))
 
-    concurrently(lake.spark, trip_models, seeded_models, lambda: build_dim_location(lake))
 
+def refresh_star(lake: Lakehouse, months: Collection[Month]) -> None:
+    """Reload some months into the fact and the daily mart, reading no other, and rebuild the dimensions."""
+
+    def trip_models() -> None:
+        load_fact_months(lake, months)
+        refresh_daily_mart(lake, months)
 
-def stored_models(lake: Lakehouse) -> dict[str, DataFrame]:
-    """The models that store rows, by name."""
-    return {
-        "fact_trips": lake.fact.read(),
-        "dim_date": lake.dim_date.read(),
-        "dim_location": lake.dim_location.read(),
-        "dim_payment_type": lake.dim_payment_type.read(),
-        "daily_trip_metrics": lake.daily_mart.read(),
-    }
+    concurrently(lake.spark, trip_models, lambda: build_dimensions(lake))
 
 
 def staging_view(lake: Lakehouse, name: str = STAGING_VIEW) -> DataFrame:
@@ -96,6 +90,16 @@ def upsert_trips(lake: Lakehouse, corrections: DataFrame, collisions: Collisions
     upsert(lake.fact, corrections, ["trip_id"], collisions)
 
 
+def build_dimensions(lake: Lakehouse) -> None:
+    """Rebuild the three dimensions from the lookup lists in the landing area."""
+
+    def seeded_dimensions() -> None:
+        load_seeds(lake)
+        build_dim_date(lake)
+
+    concurrently(lake.spark, seeded_dimensions, lambda: build_dim_location(lake))
+
+
 def load_seeds(lake: Lakehouse) -> None:
     """Replace the payment type and holiday tables with the content of their CSV files."""
     concurrently(
@@ -112,7 +116,8 @@ def build_dim_date(lake: Lakehouse) -> int:
 
 def build_dim_location(lake: Lakehouse) -> int:
     """Rebuild the location dimension from the zone lookup's CSV file."""
-    return lake.dim_location.overwrite(modeling.location_dimension(lake.landing.read_lookup("zone_lookup")))
+    zones = lake.landing.read_lookup("zone_lookup")
+    return lake.dim_location.overwrite(modeling.location_dimension(zones, lake.borough_order))
 
 
 def build_daily_mart(lake: Lakehouse) -> int:
@@ -120,6 +125,21 @@ def build_daily_mart(lake: Lakehouse) -> int:
     return lake.daily_mart.overwrite(modeling.daily_metrics(lake.fact.read()))
 
 
+def refresh_daily_mart(lake: Lakehouse, changed: Collection[Month]) -> int:
+    """Give the result of `build_daily_mart` while reading only the `changed` months of the fact.
+
+    Months that the mart lacks are computed as well, and those that the fact no longer has are dropped.
+    """
+    if not lake.daily_mart.exists():
+        return build_daily_mart(lake)
+    loaded = set(lake.fact.months())
+    mart = with_month_of(lake.daily_mart.read(), "pickup_date")
+    current = loaded.intersection(months_of(mart)).difference(changed)
+    kept = mart.where(in_months(current)).drop(*MONTH_COLUMNS)
+    recomputed = modeling.daily_metrics(lake.fact.read(loaded - current))
+    return lake.daily_mart.overwrite(materialize(kept.unionByName(recomputed), "mart"))
+
+
 def build_silver_daily_metrics(lake: Lakehouse) -> int:
     """Rebuild the daily metrics straight from silver, for lakes that have no star schema yet.
 

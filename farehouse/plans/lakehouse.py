@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+from farehouse.operators.modeling import BOROUGH_ORDER
 from farehouse.sources import schemas
 from farehouse.sources.landing import Landing
 from farehouse.sources.scratch import scratch_folder
@@ -11,12 +14,17 @@ from farehouse.sources.tables import MonthlyTable, Table
 
 
 class Lakehouse:
-    """Handles on one lake's tables. All state is in storage, so any session can pick up where another stopped."""
+    """Handles on one lake's tables. All state is in storage, so any session can pick up where another stopped.
+
+    `borough_order` is the order in which this city's boroughs appear on charts.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, borough_order: Sequence[str] = BOROUGH_ORDER):
         self.spark = spark
         self.root = root = root.rstrip("/")
+        self.borough_order = borough_order
         self.landing = Landing(spark, f"{root}/landing")
+        self.corrections = Landing(spark, f"{root}/corrections")
 
         self.bronze = MonthlyTable(spark, f"{root}/bronze/trips", schemas.BRONZE)
         self.silver = MonthlyTable(spark, f"{root}/silver/trips", schemas.SILVER)
@@ -35,6 +43,11 @@ class Lakehouse:
         self.trip_clusters = Table(spark, f"{root}/analytics/trip_clusters", schemas.TRIP_CLUSTERS)
         self.segment_model = Table(spark, f"{root}/analytics/segment_model")
 
+        self.live_fact = MonthlyTable(spark, f"{root}/live/fact_trips")
+        self.live_daily_metrics = MonthlyTable(spark, f"{root}/live/daily_metrics")
+        self.live_borough_demand = MonthlyTable(spark, f"{root}/live/borough_demand")
+        self.live_vendor_alerts = MonthlyTable(spark, f"{root}/live/vendor_alerts")
+
         self.run_log = Table(spark, f"{root}/operations/run_log", schemas.RUN_LOG)
 
     @classmethod
@@ -46,3 +59,12 @@ class Lakehouse:
     def layers(self) -> dict[str, MonthlyTable]:
         """The tables that hold a row per trip, upstream first."""
         return {"bronze": self.bronze, "silver": self.silver, "quarantine": self.quarantine, "fact": self.fact}
+
+    @property
+    def dimensions(self) -> dict[str, Table]:
+        return {"dim_date": self.dim_date, "dim_location": self.dim_location, "dim_payment_type": self.dim_payment_type}
+
+    @property
+    def models(self) -> dict[str, Table]:
+        """The tables of the star schema."""
+        return {"fact_trips": self.fact, **self.dimensions, "daily_trip_metrics": self.daily_mart}

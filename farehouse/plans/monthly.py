@@ -5,47 +5,65 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from enum import StrEnum
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.months import MONTH_COLUMNS, Month, months_of, resolve_month, resolve_requests
+from farehouse.months import MONTH_COLUMNS, Month, resolve_month, resolve_requests
+from farehouse.operators.rules import TRIP_RULES, Rule
 from farehouse.plans import gold
 from farehouse.plans.bronze import land_month
 from farehouse.plans.lakehouse import Lakehouse
-from farehouse.plans.quality import QualityFailure, require_balanced, require_star_tests_pass
+from farehouse.plans.quality import QualityFailure, require_cleaned, require_star_tests_pass
 from farehouse.plans.run_log import FAILED, SUCCESS, Run, log_runs
 from farehouse.plans.silver import clean_month, merge_delivery
 from farehouse.sources.landing import MissingDelivery
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
+
+class Scope(StrEnum):
+    """How much of gold a run brings up to date once its month is in the fact."""
+
+    # Rebuild the dimensions and the whole daily mart, and test the whole fact.
+    ALL = "all"
+    # Rebuild the dimensions, but refresh and test that month only, so that history adds nothing to the cost.
+    MONTH = "month"
+    # Nothing more, for callers that load many months and build the other models once.
+    FACT = "fact"
+
 
 @dataclass(frozen=True)
-class Retries:
-    """How often, and after what pause, a failed step is tried again. Every step is safe to repeat."""
+class RunOptions:
+    """How a month is run. A failed step is tried again `retries` times, `pause_seconds` apart."""
 
-    count: int = 2
+    scope: Scope = Scope.ALL
+    rules: Sequence[Rule] = TRIP_RULES
+    retries: int = 2
     pause_seconds: float = 0
 
-    def attempt(self, step: Callable[[], object]) -> None:
+    def attempt(self, step: Callable[..., T], *arguments: Any) -> T:
         """Run a step. A gate's verdict on the data is final; any other error may be a passing one."""
-        for remaining in range(self.count, -1, -1):
+        for _ in range(self.retries):
             try:
-                step()
-                return
+                return step(*arguments)
+            except QualityFailure:
+                raise
             except Exception as error:
-                if remaining == 0 or isinstance(error, QualityFailure):
-                    raise
                 log.info("A step failed and is tried again: %s", error)
                 time.sleep(self.pause_seconds)
+        return step(*arguments)
 
 
-DEFAULT_RETRIES = Retries()
+SCHEDULED_RUN = RunOptions()
+BACKFILL_RUN = RunOptions(Scope.FACT)
 
 
 def run_month(
@@ -55,14 +73,12 @@ def run_month(
     *,
     run_date: date | None = None,
     run_id: str | None = None,
-    fact_only: bool = False,
-    retries: Retries = DEFAULT_RETRIES,
+    options: RunOptions = SCHEDULED_RUN,
 ) -> Run:
     """Take one month from its raw files to the star schema, and log the run.
 
     The month is the one named, else the newest published by `run_date`. It is landed, cleaned and
-    reconciled; only if it reconciles is the star schema built and tested. `fact_only` ends after the
-    fact, for callers that load many months and rebuild the other models once.
+    reconciled; only if it reconciles is the star schema built and tested.
 
     A run that fails a gate is logged and returned as FAILED, and undoes nothing. Any other error is
     raised once its retries are used up, and nothing is logged. In both cases, and after a crash at any
@@ -70,31 +86,36 @@ def run_month(
     """
     started = time.monotonic()
     target = resolve_month(year, month, run_date or date.today())
-    steps = [
-        partial(land_month, lake, *target),
-        partial(clean_month, lake, *target),
-        partial(require_balanced, lake, *target, include_fact=False),
-    ]
-    if fact_only:
-        steps += [partial(gold.load_fact, lake, *target)]
-    else:
-        steps += [partial(gold.build_star, lake, *target), partial(require_star_tests_pass, lake)]
-
     status, problem = SUCCESS, None
     try:
-        for step in steps:
-            retries.attempt(step)
+        _load(lake, target, options)
     except QualityFailure as failure:
         status, problem = FAILED, str(failure)
         log.warning("The run of %s failed. %s", target, problem)
 
     run = Run(run_id or f"run-{uuid.uuid4().hex}", target, status, time.monotonic() - started, problem)
-    retries.attempt(partial(log_runs, lake, [run]))
+    options.attempt(log_runs, lake, [run])
     return run
 
 
-def serve_requests(lake: Lakehouse, requests: DataFrame, retries: Retries = DEFAULT_RETRIES) -> list[Run]:
-    """Load the months that a table of triggers asks for, as far as the fact.
+def _load(lake: Lakehouse, month: Month, options: RunOptions) -> None:
+    attempt = options.attempt
+    attempt(land_month, lake, *month)
+    cleaned = attempt(clean_month, lake, *month, options.rules)
+    attempt(require_cleaned, lake, month, cleaned.repeats)
+    match Scope(options.scope):
+        case Scope.ALL:
+            attempt(gold.build_star, lake, *month)
+            attempt(require_star_tests_pass, lake)
+        case Scope.MONTH:
+            attempt(gold.refresh_star, lake, [month])
+            attempt(require_star_tests_pass, lake, [month])
+        case Scope.FACT:
+            attempt(gold.load_fact_months, lake, [month])
+
+
+def serve_requests(lake: Lakehouse, requests: DataFrame, options: RunOptions = BACKFILL_RUN) -> list[Run]:
+    """Run the months that a table of triggers asks for, and return one `Run` per month.
 
     Triggers are served by logical date, then run id. Loading a month twice changes nothing, so its first
     trigger also answers the later ones. A month without files fails, changes nothing and stops no other.
@@ -108,7 +129,7 @@ def serve_requests(lake: Lakehouse, requests: DataFrame, retries: Retries = DEFA
     runs = []
     for year, month, trigger in sorted(first_triggers.collect(), key=lambda row: row.trigger):
         try:
-            runs.append(run_month(lake, year, month, run_id=trigger.run_id, fact_only=True, retries=retries))
+            runs.append(run_month(lake, year, month, run_id=trigger.run_id, options=options))
         except MissingDelivery as missing:
             runs.append(Run(trigger.run_id, Month(year, month), FAILED, 0.0, str(missing)))
     return runs
@@ -119,18 +140,17 @@ def load_history(lake: Lakehouse, bronze_rows: DataFrame, zones: DataFrame) -> l
 
     This is how a lake is first filled from an extract. Returns the months loaded.
     """
-    months = months_of(bronze_rows)
-    lake.bronze.replace_months(bronze_rows, months)
+    months = lake.bronze.put_months(bronze_rows)
     merge_delivery(lake, lake.bronze.read(months), months, zones)
     gold.load_fact_months(lake, months)
     return months
 
 
 def remove_month(lake: Lakehouse, year: int, month: int) -> None:
-    """Delete a source month from the four trip tables. Its raw files stay, so it can be loaded again.
+    """Delete a source month's rows from the four trip tables. Its raw files stay, so it can be loaded again.
 
     The fact goes first, so that an interrupted deletion never leaves reported trips without their source.
     """
     for table in reversed(lake.layers.values()):
-        table.delete_month(Month(year, month))
+        table.empty_month(Month(year, month))
     log.info("Removed %s.", Month(year, month))

@@ -1,4 +1,4 @@
-"""The two gates of a run: row counts must agree between layers, and the star schema must pass its tests."""
+"""The gates of a run: row counts must agree between layers, and the star schema must pass its tests."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from farehouse.operators import dataset_tests
 from farehouse.operators.dataset_tests import ExpressionIsTrue, NotNull, Relationship, Unique
 from farehouse.operators.dedupe import without_lineage
 from farehouse.operators.totals import tally, totals_by_month
-from farehouse.plans.gold import stored_models
 from farehouse.plans.lakehouse import Lakehouse
 
 STAR_TESTS = (
@@ -37,11 +36,16 @@ def layer_tallies(lake: Lakehouse, months: Collection[Month] | None = None) -> l
     return [tally(table.read(months), **{f"{name}_rows": "1"}) for name, table in lake.layers.items()]
 
 
+def layer_counts(lake: Lakehouse, months: Collection[Month]) -> DataFrame:
+    """One row for each of `months` with its `<layer>_rows`. No column of any layer is read."""
+    return totals_by_month(*layer_tallies(lake, months), months=months)
+
+
 def reconcile(lake: Lakehouse, months: Collection[Month] | None = None) -> DataFrame:
     """Account for every bronze row of some months, or of all.
 
     A month is `balanced` if each bronze row is an exact repeat, a silver row or a quarantine row, and the
-    fact has as many rows as silver. Repeats are counted afresh, not taken from the cleaning job's word.
+    fact has as many rows as silver. Repeats are counted afresh, so layers that are out of step show.
     """
     distinct = tally(without_lineage(lake.bronze.read(months)).distinct(), distinct_rows="1")
     counts = totals_by_month(*layer_tallies(lake, months), distinct, months=months or ())
@@ -57,31 +61,47 @@ def reconcile(lake: Lakehouse, months: Collection[Month] | None = None) -> DataF
     ).selectExpr("*", "unexplained_rows = 0 AND fact_rows = silver_rows AS balanced")
 
 
-def require_balanced(lake: Lakehouse, year: int, month: int, include_fact: bool = True) -> None:
-    """Raise `QualityFailure` with the month's counts unless it reconciles.
-
-    Before the month has reached the fact, pass `include_fact=False`.
-    """
+def require_balanced(lake: Lakehouse, year: int, month: int) -> None:
+    """Raise `QualityFailure` with the month's counts unless it reconciles from bronze to the fact."""
     counts = reconcile(lake, [Month(year, month)]).first()
-    if counts.unexplained_rows != 0 or (include_fact and not counts.balanced):
+    if not counts.balanced:
         raise QualityFailure(f"The layers of {Month(year, month)} do not reconcile: {counts.asDict()}.")
 
 
-def star_test_results(lake: Lakehouse) -> DataFrame:
-    """The outcome of every dataset test on the stored star schema."""
-    return dataset_tests.run_tests(stored_models(lake), STAR_TESTS)
+def require_cleaned(lake: Lakehouse, month: Month, repeats: int) -> None:
+    """Raise `QualityFailure` unless stored silver and quarantine hold all of bronze but for `repeats` rows.
+
+    This is the gate inside a run. It takes the repeats from the cleaning that has just counted them,
+    which spares the month a second shuffle.
+    """
+    counts = layer_counts(lake, [month]).first()
+    if counts.bronze_rows != counts.silver_rows + counts.quarantine_rows + repeats:
+        raise QualityFailure(f"The layers of {month} do not reconcile: {counts.asDict()} with {repeats} repeats.")
+
+
+def star_test_results(lake: Lakehouse, months: Collection[Month] | None = None) -> DataFrame:
+    """The outcome of every dataset test on the stored star schema, for the whole fact or some months of it.
+
+    A trip id determines its month, so testing months apart misses no repeated id.
+    """
+    return dataset_tests.run_tests(_tested_models(lake, months), STAR_TESTS)
 
 
-def star_test_failures(lake: Lakehouse) -> DataFrame:
+def star_test_failures(lake: Lakehouse, months: Collection[Month] | None = None) -> DataFrame:
     """The ids and codes that make dataset tests fail."""
-    return dataset_tests.failing_values(stored_models(lake), STAR_TESTS)
+    return dataset_tests.failing_values(_tested_models(lake, months), STAR_TESTS)
 
 
-def require_star_tests_pass(lake: Lakehouse) -> None:
+def require_star_tests_pass(lake: Lakehouse, months: Collection[Month] | None = None) -> None:
     """Run all dataset tests, then raise `QualityFailure` naming those that failed, if any did."""
     failed = sorted(
         f"{test.test_name} on {test.model_name}.{test.column_name} ({test.failures} failures)"
-        for test in star_test_results(lake).where("NOT passed").collect()
+        for test in star_test_results(lake, months).where("NOT passed").collect()
     )
     if failed:
         raise QualityFailure(f"Dataset tests failed: {'; '.join(failed)}.")
+
+
+def _tested_models(lake: Lakehouse, months: Collection[Month] | None) -> dict[str, DataFrame]:
+    dimensions = {name: table.read() for name, table in lake.dimensions.items()}
+    return {"fact_trips": lake.fact.read(months), **dimensions}

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from farehouse.months import MONTH_COLUMNS, Month
-from farehouse.operators.totals import totals_by_month
 from farehouse.plans.lakehouse import Lakehouse
-from farehouse.plans.quality import layer_tallies
+from farehouse.plans.quality import layer_counts
 from farehouse.sources.literals import literal_rows
 from farehouse.sources.schemas import DOUBLE, INT, STRING, columns
 
@@ -38,8 +37,7 @@ def log_runs(lake: Lakehouse, runs: Sequence[Run]) -> None:
 
     The log is created if it is missing. Earlier rows are never rewritten, not even those of the same run.
     """
-    months = {run.month for run in runs}
-    counts = totals_by_month(*layer_tallies(lake, months), months=months)
+    counts = layer_counts(lake, {run.month for run in runs})
     described = literal_rows(lake.spark, ((r.run_id, *r.month, r.status, r.seconds) for r in runs), _RUN)
     lake.run_log.append(
         counts.join(described, list(MONTH_COLUMNS)).selectExpr(

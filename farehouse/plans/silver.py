@@ -4,24 +4,38 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from farehouse.functions.columns import named
 from farehouse.months import DEFAULT_MONTH, DEFAULT_YEAR, Month
 from farehouse.operators import cleaning
+from farehouse.operators.dedupe import COPIES
 from farehouse.operators.rules import TRIP_RULES, Rule
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.session import concurrently
+from farehouse.sources.landing import with_declared_types
 from farehouse.sources.scratch import materialize
 from farehouse.sources.tables import MonthlyTable
 
 log = logging.getLogger(__name__)
 
 
+class Stored(NamedTuple):
+    """The distinct rows that were written to a table, and the exact repeats of them that were not."""
+
+    rows: int
+    repeats: int
+
+
 class Cleaned(NamedTuple):
+    """Where the delivered rows went."""
+
     valid: int
     quarantined: int
+    repeats: int
 
 
 def current_zones(lake: Lakehouse) -> DataFrame:
@@ -32,7 +46,7 @@ def current_zones(lake: Lakehouse) -> DataFrame:
 def clean_month(
     lake: Lakehouse, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH, rules: Sequence[Rule] = TRIP_RULES
 ) -> Cleaned:
-    """Clean one month of bronze into silver and quarantine, and return how many rows went where."""
+    """Clean one month of bronze into silver and quarantine."""
     return clean_months(lake, [Month(year, month)], rules)
 
 
@@ -44,30 +58,40 @@ def clean_months(lake: Lakehouse, months: Collection[Month], rules: Sequence[Rul
 
 
 def merge_delivery(
-    lake: Lakehouse,
-    trips: DataFrame,
-    months: Collection[Month],
-    zones: DataFrame,
-    rules: Sequence[Rule] = TRIP_RULES,
+    lake: Lakehouse, trips: DataFrame, months: Collection[Month], zones: DataFrame, rules: Sequence[Rule] = TRIP_RULES
 ) -> Cleaned:
-    """Merge the complete delivery of some months into silver by trip key, and replace their quarantine.
+    """Bring silver and quarantine in line with the complete delivery of some months."""
+    writes = (partial(write, lake, trips, months, zones, rules) for write in (merge_silver, replace_quarantine))
+    valid, failing = concurrently(lake.spark, *writes)
+    cleaned = Cleaned(valid.rows, failing.rows, valid.repeats + failing.repeats)
+    log.info("Cleaned %s: %d valid, %d quarantined, %d repeats removed.", ", ".join(map(str, months)), *cleaned)
+    return cleaned
+
+
+def merge_silver(
+    lake: Lakehouse, trips: DataFrame, months: Collection[Month], zones: DataFrame, rules: Sequence[Rule] = TRIP_RULES
+) -> Stored:
+    """Merge the valid trips of a complete delivery into its months by trip key. The first write creates silver.
 
-    Within those months, matched keys take the delivery's values, new keys are inserted, and keys that it
-    lacks are deleted, be they withdrawn or no longer valid. What these three clauses leave is the
-    delivery's valid trips and nothing else, so the merge needs no join with the old rows, nor even to
-    read them, and stays well defined where keys repeat. The first write creates the tables.
+    Matched keys take the delivery's values, new keys are inserted, and keys that it lacks are deleted,
+    be they withdrawn or no longer valid. What these three clauses leave is the delivery's valid trips and
+    nothing else, so the merge needs no join with the old rows, nor even to read them, and stays well
+    defined where keys repeat.
     """
-    valid = cleaning.silver_rows(trips, zones, rules)
-    failing = cleaning.quarantine_rows(trips, zones, rules)
-    cleaned = Cleaned(
-        *concurrently(
-            lake.spark,
-            lambda: lake.silver.replace_months(valid, months),
-            lambda: lake.quarantine.replace_months(failing, months),
-        )
-    )
-    log.info("Cleaned %s: %d valid, %d quarantined.", ", ".join(map(str, months)), *cleaned)
-    return cleaned
+    return _store(lake.silver, cleaning.silver_rows(trips, zones, rules, with_copies=True), months)
+
+
+def replace_quarantine(
+    lake: Lakehouse, trips: DataFrame, months: Collection[Month], zones: DataFrame, rules: Sequence[Rule] = TRIP_RULES
+) -> Stored:
+    """Make the failing rows of a complete delivery the quarantine of its months, even if there are none."""
+    return _store(lake.quarantine, cleaning.quarantine_rows(trips, zones, rules, with_copies=True), months)
+
+
+def _store(table: MonthlyTable, counted: DataFrame, months: Collection[Month]) -> Stored:
+    removed = Observation()
+    rows = counted.observe(removed, *named(repeats=f"coalesce(sum({COPIES} - 1), 0)")).drop(COPIES)
+    return Stored(table.replace_months(rows, months), removed.get["repeats"])
 
 
 def migrate_legacy_tables(lake: Lakehouse, zones: DataFrame, rules: Sequence[Rule] = TRIP_RULES) -> None:
@@ -76,7 +100,7 @@ def migrate_legacy_tables(lake: Lakehouse, zones: DataFrame, rules: Sequence[Rul
     The new columns are computed from the stored rows. No row is dropped, so months that are not being
     cleaned, or that bronze no longer has, survive the migration.
     """
-    _migrate(lake.silver, "trip_key", lambda rows: cleaning.as_silver(cleaning.valid_trips(rows, zones, ())))
+    _migrate(lake.silver, "trip_key", lambda rows: cleaning.as_silver(cleaning.valid_trips(rows, zones, rules=())))
     _migrate(
         lake.quarantine,
         "failure_reasons",
@@ -85,10 +109,11 @@ def migrate_legacy_tables(lake: Lakehouse, zones: DataFrame, rules: Sequence[Rul
 
 
 def _migrate(table: MonthlyTable, newer_column: str, upgrade: Callable[[DataFrame], DataFrame]) -> None:
-    if not table.exists() or table.has_column(newer_column):
+    if table.has_column(newer_column):
         return
-    upgraded = upgrade(table.read())
+    upgraded = upgrade(with_declared_types(table.read()))
     if not table.months():
         # An unpartitioned table cannot be swapped month by month while it is being read.
         upgraded = materialize(upgraded, "migration")
-    log.info("Migrated %d rows of %s to the present schema.", table.overwrite(upgraded), table.path)
+    migrated = table.overwrite(upgraded)
+    log.info("Migrated %d rows of %s to the present schema.", migrated, table.path)

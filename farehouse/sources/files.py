@@ -41,6 +41,12 @@ def size(spark: SparkSession, path: str) -> int:
     return store.getFileStatus(location).getLen()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    store, location = locate(spark, path)
+    store.mkdirs(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     store, location = locate(spark, path)

@@ -34,7 +34,7 @@ def stamp_lineage(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _with_declared_types(raw: DataFrame) -> DataFrame:
+def with_declared_types(raw: DataFrame) -> DataFrame:
     """Even out what varies between monthly files: the case of column names and the width of their types."""
     raw = raw.toDF(*(name.lower() for name in raw.columns))
     delivered = {field.name: field.dataType for field in raw.schema}
@@ -61,12 +61,15 @@ class Landing:
 
     def months(self) -> list[Month]:
         """The months that have raw files, oldest first."""
-        return sorted(month_folders(self.spark, self.trips_path, RAW_FILES))
+        return month_folders(self.spark, self.trips_path, RAW_FILES)
 
-    def deliver_trips(self, trips: DataFrame) -> None:
-        """Split trips of any number of months into month folders, superseding earlier deliveries of them."""
+    def deliver_trips(self, trips: DataFrame, supersede: bool = True) -> None:
+        """Split trips of any number of months into month folders.
+
+        They take the place of earlier deliveries of those months, or without `supersede` add to them.
+        """
         padded = trips.withColumns({"year": F.lpad("year", 4, "0"), "month": F.lpad("month", 2, "0")})
-        writer = padded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = padded.write.mode("overwrite" if supersede else "append").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*MONTH_COLUMNS).parquet(self.trips_path)
 
     def read_month(self, month: Month) -> DataFrame:
@@ -75,14 +78,23 @@ class Landing:
         if not files.exists(self.spark, f"{folder}/{RAW_FILES}"):
             raise MissingDelivery(f"No raw files for {month} in {folder}.")
         raw = self.spark.read.options(pathGlobFilter=RAW_FILES, mergeSchema=True).parquet(folder)
-        return _with_declared_types(stamp_lineage(raw)).withColumns(
+        return with_declared_types(stamp_lineage(raw)).withColumns(
             {"year": F.lit(month.year), "month": F.lit(month.month)}
         )
 
     def read_all(self) -> DataFrame:
         """The trip columns of all raw files, with the month of their folder."""
-        reader = self.spark.read.schema(schemas.joined(schemas.RAW_TRIP, schemas.MONTH))
-        return reader.option("pathGlobFilter", RAW_FILES).parquet(self.trips_path)
+        reader = self.spark.read.schema(schemas.DELIVERED_TRIP).option("pathGlobFilter", RAW_FILES)
+        return reader.parquet(self.trips_path)
+
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Bronze rows from the raw files as they arrive, each file once."""
+        files.make_folder(self.spark, self.trips_path)
+        reader = self.spark.readStream.schema(schemas.DELIVERED_TRIP).option("pathGlobFilter", RAW_FILES)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # By default a stream skips files that are a week older than its newest, as those of a backfill can be.
+        return stamp_lineage(reader.option("maxFileAge", "36500d").parquet(self.trips_path))
 
     def deliver_lookup(self, name: str, rows: DataFrame, quote_all: bool = False) -> None:
         """Publish a new edition of a lookup list as CSV with a header.

@@ -60,8 +60,9 @@ RAW_TRIP = joined(
     _AMOUNTS_AFTER_FARE,
 )
 
-# Trips of many months in one table, each with the month of the file that brought it.
+# A raw trip with the month of the file that brought it, as an extract and as the lake name that month.
 DATED_TRIP = joined(RAW_TRIP, SOURCE_MONTH)
+DELIVERED_TRIP = joined(RAW_TRIP, MONTH)
 
 ZONE_LOOKUP = columns(locationid=BIGINT, borough=STRING, zone_name=STRING, service_zone=STRING)
 PAYMENT_TYPES = columns(payment_type_id=BIGINT, payment_type_description=STRING)
@@ -83,7 +84,7 @@ KEYED_TRIP = joined(
 VALID_TRIP = joined(KEYED_TRIP, TRIP_MEASURES, ZONE_NAMES)
 FAILED_TRIP = joined(KEYED_TRIP, columns(failure_reasons=T.ArrayType(STRING)))
 
-BRONZE = joined(RAW_TRIP, MONTH, LINEAGE)
+BRONZE = joined(DELIVERED_TRIP, LINEAGE)
 SILVER = joined(VALID_TRIP, LINEAGE)
 QUARANTINE = joined(FAILED_TRIP, LINEAGE)
 

@@ -1,4 +1,4 @@
-"""Parquet folders used as tables. All lake I/O passes through here, and all rows through Spark's writer."""
+"""Parquet folders used as tables. All lake I/O passes through here, and all changes through Spark's writer."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import json
 import re
 import threading
 from collections.abc import Collection, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +19,23 @@ from farehouse.sources.literals import literal_rows
 
 SCHEMA_FILE = "_schema.json"
 
+# Where Spark's streaming file sink records which of a folder's files are committed.
+STREAM_LOG = "_spark_metadata"
+
+# Hex keys are most of silver's and the fact's bytes. Snappy cannot shrink them; the fastest zstd halves them.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _MONTH_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)$")
 
 
-def month_folders(spark: SparkSession, root: str, file_pattern: str) -> dict[Month, str]:
-    """The month folders below `root` that hold a matching file, found without opening any file."""
+def month_folders(spark: SparkSession, root: str, file_pattern: str) -> list[Month]:
+    """The months whose folder below `root` holds a matching file, oldest first. No file is opened."""
     candidates = map(_MONTH_FOLDER.search, files.find(spark, f"{root}/year=*/month=*"))
-    return {
-        Month(int(match[1]), int(match[2])): match.string
+    return sorted(
+        Month(int(match[1]), int(match[2]))
         for match in candidates
         if match and files.exists(spark, f"{match.string}/{file_pattern}")
-    }
+    )
 
 
 class Table:
@@ -51,6 +58,10 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self._schema_path) or self._has_files()
 
+    def is_streamed(self) -> bool:
+        """Whether a stream appends to the table. Readers then see that stream's files and no others."""
+        return files.exists(self.spark, f"{self.path}/{STREAM_LOG}")
+
     def schema(self) -> StructType:
         """The stored schema. For a folder that another tool wrote, the union of its files' columns."""
         with self._schema_lock:
@@ -76,17 +87,21 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table's rows and its schema. Returns the number of rows written."""
-        written = self._write(rows, "overwrite")
+        written = self._write(rows, "overwrite")["rows"]
         self._store_schema(rows.schema)
         return written
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without rewriting earlier ones. Returns their number."""
-        return self._write(self._conform(rows), "append")
+        return self._write(self._conform(rows), "append")["rows"]
 
     def _has_files(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{files.DATA_FILES}")
 
+    def _require_batch_table(self) -> None:
+        if self.is_streamed():
+            raise RuntimeError(f"The table {self.path} belongs to a stream; a batch job cannot change it.")
+
     def _store_schema(self, schema: StructType) -> None:
         with self._schema_lock:
             files.write_text(self.spark, self._schema_path, schema.toNullable().json())
@@ -96,7 +111,8 @@ class Table:
         with self._schema_lock:
             exists = self.exists()
             known = self.schema() if exists or self.declared else StructType()
-            added = [field for field in rows.schema.toNullable() if field.name not in known.names]
+            known_names = {name.lower() for name in known.names}
+            added = [field for field in rows.schema.toNullable() if field.name.lower() not in known_names]
             widened = StructType([*known, *added])
             conformed = rows.to(widened)
             if added or not exists:
@@ -108,15 +124,16 @@ class Table:
         if not folders:
             return literal_rows(self.spark, [], schema)
         scanned = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return scanned.selectExpr(*map(quoted, schema.names))
+        return scanned.to(schema) if self.partition_columns else scanned
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> int:
-        """Write the rows and count them on the way, without a second pass."""
+    def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static", **metrics: str) -> dict[str, Any]:
+        """Write the rows. Returns their number as `rows`, and any further `metrics`, all taken on the way."""
+        self._require_batch_table()
         observation = Observation()
-        writer = rows.observe(observation, *named(rows="count(*)")).write.mode(mode)
-        writer = writer.option("partitionOverwriteMode", overwrite_scope).partitionBy(*self.partition_columns)
-        writer.parquet(self.path)
-        return observation.get["rows"]
+        writer = rows.observe(observation, *named(rows="count(*)", **metrics)).write.mode(mode)
+        writer = writer.options(**PARQUET_OPTIONS, partitionOverwriteMode=overwrite_scope)
+        writer.partitionBy(*self.partition_columns).parquet(self.path)
+        return observation.get
 
 
 class MonthlyTable(Table):
@@ -126,14 +143,21 @@ class MonthlyTable(Table):
 
     def months(self) -> list[Month]:
         """The months that have rows, oldest first."""
-        return sorted(month_folders(self.spark, self.path, files.DATA_FILES))
+        return month_folders(self.spark, self.path, files.DATA_FILES)
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
         """The whole table, or some months of it without so much as listing the others' files."""
         if months is None:
             return super().read()
+        if self.is_streamed():
+            return super().read().where(in_months(months))
         return self._scan([self._folder(month) for month in sorted(set(months)) if self._has_month(month)])
 
+    def put_months(self, rows: DataFrame) -> list[Month]:
+        """Make `rows` the whole content of whichever months they belong to, and return those months."""
+        _, filled = self._swap_in(self._conform(rows))
+        return sorted(filled)
+
     def replace_months(self, rows: DataFrame, months: Collection[Month]) -> int:
         """Make `rows` the whole content of `months`, and leave all other months untouched.
 
@@ -142,22 +166,27 @@ class MonthlyTable(Table):
         """
         written, filled = self._swap_in(self._conform(_confined(rows, months)))
         for month in set(months) - filled:
-            self.delete_month(month)
+            self.empty_month(month)
         return written
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the table's rows and its schema. Old months stay readable until the new are complete."""
+        """Replace the table's rows and its schema.
+
+        Old months stay readable until the new are complete, and the new schema shows only after that.
+        """
         before = self.months()
         if not before:
             return super().overwrite(rows)
+        self._store_schema(self.schema())
         written, filled = self._swap_in(rows)
         for month in set(before) - filled:
-            self.delete_month(month)
+            self.empty_month(month)
         self._store_schema(rows.schema)
         return written
 
-    def delete_month(self, month: Month) -> None:
-        """Empty one month. Deleting a month that is absent changes nothing."""
+    def empty_month(self, month: Month) -> None:
+        """Overwrite one month with no rows. Emptying a month that is absent changes nothing."""
+        self._require_batch_table()
         if self._has_month(month):
             # Only a partitioned write of no rows leaves no file; a plain one would leave an empty file.
             nothing = literal_rows(self.spark, [], self.schema()).write.partitionBy(*MONTH_COLUMNS)
@@ -176,10 +205,8 @@ class MonthlyTable(Table):
         failed job changes nothing, `rows` may be derived from the months it replaces, and different
         months can be written at the same time.
         """
-        observation = Observation()
-        observed = rows.observe(observation, *named(months="collect_set(year * 100 + month)"))
-        written = self._write(observed, "overwrite", "dynamic")
-        return written, {Month(*divmod(number, 100)) for number in observation.get["months"]}
+        seen = self._write(rows, "overwrite", "dynamic", months="collect_set(year * 100 + month)")
+        return seen["rows"], {Month(*divmod(number, 100)) for number in seen["months"]}
 
 
 def _confined(rows: DataFrame, months: Collection[Month]) -> DataFrame:
