@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 
 from farehouse.functions.clock import source_year_month
 from farehouse.functions.columns import named, quoted
-from farehouse.functions.keys import IDENTITY, trip_id
+from farehouse.functions.keys import IDENTITY, fingerprint, trip_id
 from farehouse.months import MONTH_COLUMNS
 from farehouse.operators import cleaning
 from farehouse.operators.dedupe import business_columns, without_lineage
@@ -121,9 +121,9 @@ def _sharing_an_identity(trips: DataFrame) -> DataFrame:
 
     Few trips are repeated, so shuffling eight bytes per row first spares most rows the wide shuffles.
     """
-    fingerprint = F.xxhash64(*map(cleaning.normalized, IDENTITY)).alias("fingerprint")
-    shared = materialize(trips.groupBy(fingerprint).count().where("count > 1").drop("count"), "fingerprints")
-    return trips.select("*", fingerprint).join(broadcast_if_small(shared), "fingerprint", "left_semi")
+    marked = trips.withColumn("fingerprint", fingerprint(map(cleaning.normalized, IDENTITY)))
+    shared = materialize(marked.groupBy("fingerprint").count().where("count > 1").drop("count"), "fingerprints")
+    return marked.join(broadcast_if_small(shared), "fingerprint", "left_semi")
 
 
 def reissue_changes(first: DataFrame, reissued: DataFrame, zones: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def boundary_strays(trips: DataFrame, zones: DataFrame) -> DataFrame:
     A stray is already loaded if some valid trip has its identity; the others could be recovered.
     """
     other_rules = [rule for rule in TRIP_RULES if rule != PICKUP_IN_SOURCE_MONTH]
-    identity = F.struct(*map(cleaning.normalized, IDENTITY)).alias("identity")
+    identity = F.struct(*named(**{name: cleaning.normalized(name) for name in IDENTITY})).alias("identity")
     misfiled = without_lineage(trips).where(PICKUP_IN_SOURCE_MONTH.failed).distinct()
     strays = cleaning.valid_trips(misfiled, zones, other_rules).groupBy(
         identity,

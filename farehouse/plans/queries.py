@@ -253,7 +253,7 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's materialization and row count, after a first build and an incremental one."""
     lake = _built_star(spark, data_dir)
     gold.build_star(lake)
-    models = {gold.STAGING_VIEW: gold.staging_view(lake), **gold.stored_models(lake)}
+    models = {gold.STAGING_VIEW: gold.staging_view(lake), **{name: table.read() for name, table in lake.models.items()}}
     counts = _row_counts(models, "model_name", "row_count")
     counts = counts.select("model_name", F.col("model_name").alias("materialization"), "row_count")
     return counts.replace(gold.MATERIALIZATIONS, subset=["materialization"])

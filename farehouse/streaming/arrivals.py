@@ -1,23 +1,15 @@
-"""The stream of arriving trips."""
+"""Telling a row's first arrival from its repeats."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from farehouse.sources import schemas
-from farehouse.sources.extract import from_source_month
-from farehouse.sources.landing import RAW_FILES, stamp_lineage
-
-_DELIVERED = schemas.joined(schemas.RAW_TRIP, schemas.MONTH)
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def arriving_trips(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """Bronze rows from the Parquet files that appear in a folder, each row naming its source month."""
-    reader = spark.readStream.schema(schemas.DATED_TRIP).option("pathGlobFilter", RAW_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return from_source_month(stamp_lineage(reader.parquet(inbox)))
+from farehouse.sources.schemas import DELIVERED_TRIP, DOUBLE
 
 
 def first_arrivals(trips: DataFrame, repeat_horizon: str | None = None) -> DataFrame:
@@ -28,9 +20,26 @@ def first_arrivals(trips: DataFrame, repeat_horizon: str | None = None) -> DataF
     spread evenly by its content. A `repeat_horizon` such as "90 days" bounds that state by forgetting a
     row this long after it *arrived*; no trip is lost, but a repeat that comes even later counts again.
     """
+    key = DELIVERED_TRIP.names
     # State compares rows by their bytes. Adding zero turns -0.0 into 0.0, as grouping does in a batch.
-    doubles = (field.name for field in _DELIVERED if field.dataType == schemas.DOUBLE)
-    trips = trips.withColumns({name: F.expr(f"{name} + 0") for name in doubles})
+    doubles = (field.name for field in DELIVERED_TRIP if field.dataType == DOUBLE)
+    trips = _collapse_nearby_copies(trips.withColumns({name: F.expr(f"{name} + 0") for name in doubles}), key)
     if repeat_horizon is None:
-        return trips.dropDuplicates(_DELIVERED.names)
-    return trips.withWatermark("ingestion_timestamp", repeat_horizon).dropDuplicatesWithinWatermark(_DELIVERED.names)
+        return trips.dropDuplicates(key)
+    return trips.withWatermark("ingestion_timestamp", repeat_horizon).dropDuplicatesWithinWatermark(key)
+
+
+def _collapse_nearby_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per key of every Arrow batch, in the task that reads it.
+
+    On a stream, `dropDuplicates` combines nothing before its shuffle, so a meter that sends one record
+    millions of times would keep a single task busy with all of them.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_copies, rows.schema)

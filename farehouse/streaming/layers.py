@@ -1,57 +1,55 @@
-"""Bronze, silver, quarantine and the fact, kept current from a stream of arriving trips."""
+"""Bronze, silver, quarantine and the fact, kept current from the files that arrive in a lake's landing area."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.operators import cleaning, modeling
+from farehouse.plans.lakehouse import Lakehouse
+from farehouse.plans.silver import current_zones
 from farehouse.plans.upsert import upsert_by_precedence
-from farehouse.sources.tables import MonthlyTable
 from farehouse.streaming.arrivals import first_arrivals
-from farehouse.streaming.sinks import StreamSettings, append_to_folder, apply_batches
+from farehouse.streaming.sinks import CATCH_UP, StreamSettings, append_to, merge_into
 
 # Which version of a trip is current: a reissued one before a first one, then the least by these columns.
 VERSION_PRECEDENCE = ("delivery_rank", "payment_type_id", "extra", "tolls_amount")
 
 
-def start_bronze_ingest(trips: DataFrame, bronze_path: str, settings: StreamSettings) -> StreamingQuery:
+def start_bronze(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Land every row of each arriving file exactly once. The job keeps no state and does not shuffle."""
-    return append_to_folder(trips, bronze_path, "bronze", settings)
+    return append_to(lake.bronze, lake.landing.read_stream(settings.files_per_batch), settings)
 
 
-def silver_stream(trips: DataFrame, zones: DataFrame, settings: StreamSettings) -> DataFrame:
-    """The distinct valid trips as silver stores them. Rows that fail never reach the state."""
-    return cleaning.as_silver(first_arrivals(cleaning.valid_trips(trips, zones), settings.repeat_horizon))
+def start_silver(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
+    """Append each distinct valid trip to silver.
 
+    This job and `start_quarantine` take disjoint rows, so each has its own state and its own exactly-once
+    commit, and neither can leave the other half done. Both judge by the zone lookup that they started
+    with: let them catch up, and stop them, before a new edition is delivered.
+    """
+    distinct = first_arrivals(lake.landing.read_stream(settings.files_per_batch), settings.repeat_horizon)
+    return append_to(lake.silver, cleaning.as_silver(cleaning.valid_trips(distinct, current_zones(lake))), settings)
 
-def start_validation(
-    trips: DataFrame, zones: DataFrame, silver_path: str, quarantine_path: str, settings: StreamSettings
-) -> list[StreamingQuery]:
-    """Route each distinct row to silver or to quarantine.
 
-    The two tables take disjoint rows, so each has a query with its own state and its own exactly-once
-    commit, and neither can be left half done by the other. Let both catch up before changing `zones`.
-    """
-    failing = first_arrivals(cleaning.failing_trips(trips, zones), settings.repeat_horizon)
-    return [
-        append_to_folder(silver_stream(trips, zones, settings), silver_path, "silver", settings),
-        append_to_folder(cleaning.as_quarantine(failing), quarantine_path, "quarantine", settings),
-    ]
+def start_quarantine(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
+    """Append each distinct row that `start_silver` leaves out to quarantine. Only those rows are shuffled."""
+    failing = cleaning.failing_trips(lake.landing.read_stream(settings.files_per_batch), current_zones(lake))
+    distinct = first_arrivals(failing, settings.repeat_horizon)
+    return append_to(lake.quarantine, cleaning.as_quarantine(distinct), settings)
 
 
-def start_fact_upsert(
-    first: DataFrame, reissued: DataFrame, zones: DataFrame, fact: MonthlyTable, settings: StreamSettings
-) -> StreamingQuery:
-    """Keep one current fact row per trip id, with the `delivery` it came from. Nothing is ever deleted.
+def start_fact_upsert(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
+    """Keep one current row per trip id in the live fact, from first deliveries and the lake's corrections.
 
-    The table is the only state: a stored row gives way just to a version that takes precedence, so a
-    correction may overtake the row it corrects and a replayed batch changes nothing.
+    Nothing is ever deleted. The table is the only state: a stored row gives way just to a version that takes
+    precedence, so a correction may overtake the row it corrects and a replayed batch changes nothing.
     """
+    first, reissued = (area.read_stream(settings.files_per_batch) for area in (lake.landing, lake.corrections))
     deliveries = first.selectExpr("*", "'first' AS delivery", "2 AS delivery_rank").unionByName(
         reissued.selectExpr("*", "'reissue' AS delivery", "1 AS delivery_rank")
     )
-    versions = modeling.fact_rows(modeling.staging_rows(cleaning.as_silver(cleaning.valid_trips(deliveries, zones))))
-    return apply_batches(
-        versions, lambda batch: upsert_by_precedence(fact, batch, ["trip_id"], VERSION_PRECEDENCE), "fact", settings
-    )
+    valid = cleaning.as_silver(cleaning.valid_trips(deliveries, current_zones(lake)))
+    keep_current = partial(upsert_by_precedence, key=["trip_id"], precedence=VERSION_PRECEDENCE)
+    return merge_into(lake.live_fact, modeling.fact_rows(modeling.staging_rows(valid)), keep_current, settings)

@@ -6,20 +6,23 @@ The state of an aggregation is one row per group, which the calendar bounds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.columns import named
-from farehouse.operators.cleaning import with_zones
+from farehouse.months import with_month_of
+from farehouse.operators import cleaning
 from farehouse.operators.modeling import daily_metrics
 from farehouse.operators.rules import PICKUP_IN_SOURCE_MONTH, TRIP_RULES, fails_any
+from farehouse.plans.lakehouse import Lakehouse
+from farehouse.plans.silver import current_zones
 from farehouse.plans.upsert import upsert
 from farehouse.sources.tables import MonthlyTable
 from farehouse.streaming.arrivals import first_arrivals
-from farehouse.streaming.layers import silver_stream
-from farehouse.streaming.sinks import StreamSettings, apply_batches
+from farehouse.streaming.sinks import CATCH_UP, StreamSettings, merge_into
 
 DEMAND_WINDOW = "60 minutes"
 DEMAND_SLIDE = "15 minutes"
@@ -31,51 +34,52 @@ ALERT_FAILED_PERCENT = 20
 _PICKUP_DATE = "CAST(tpep_pickup_datetime AS DATE) AS pickup_date"
 
 
-def start_daily_metrics(
-    trips: DataFrame, zones: DataFrame, table: MonthlyTable, settings: StreamSettings
-) -> StreamingQuery:
+def start_daily_metrics(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Keep the daily trip counts, revenue and averages current."""
-    days = daily_metrics(silver_stream(trips, zones, settings), F.expr(_PICKUP_DATE))
-    return _keep_current(days, table, ["pickup_date"], "daily_metrics", settings)
+    days = daily_metrics(_valid_arrivals(lake, settings), F.expr(_PICKUP_DATE))
+    return _keep_current(lake.live_daily_metrics, days, ["pickup_date"], settings)
 
 
-def start_borough_demand(
-    trips: DataFrame, zones: DataFrame, table: MonthlyTable, settings: StreamSettings
-) -> StreamingQuery:
+def start_borough_demand(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Keep trips and revenue per pickup borough current, over the last hour at every quarter hour."""
     window = F.window("tpep_pickup_datetime", DEMAND_WINDOW, DEMAND_SLIDE)
     demand = (
-        silver_stream(trips, zones, settings)
+        _valid_arrivals(lake, settings)
         .groupBy(window, F.col("pickup_borough").alias("borough"))
         .agg(*named(trip_count="count(*)", total_revenue="coalesce(sum(total_amount), 0)"))
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
     )
-    return _keep_current(demand, table, ["window_start", "borough"], "borough_demand", settings)
+    return _keep_current(lake.live_borough_demand, demand, ["window_start", "borough"], settings)
 
 
-def start_vendor_alerts(
-    trips: DataFrame, zones: DataFrame, table: MonthlyTable, settings: StreamSettings
-) -> StreamingQuery:
+def start_vendor_alerts(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Publish per day and vendor how many rows fail validation, and whether that is alarming.
 
-    Rows whose pickup lies outside their source month cannot be trusted to name a day and are not
-    watched. Later rows can clear an alert.
+    Later rows can clear an alert.
     """
-    watched = first_arrivals(trips.where(PICKUP_IN_SOURCE_MONTH.demand), settings.repeat_horizon)
     days = (
-        with_zones(watched, zones)
+        cleaning.with_zones(_dated_arrivals(lake, settings), current_zones(lake))
         .groupBy(F.expr(_PICKUP_DATE), "vendorid")
         .agg(F.count("*").alias("row_count"), F.count_if(fails_any(TRIP_RULES)).alias("failed_rows"))
         .selectExpr(
             "*", f"row_count >= {ALERT_MIN_ROWS} AND 100 * failed_rows > {ALERT_FAILED_PERCENT} * row_count AS is_alert"
         )
     )
-    return _keep_current(days, table, ["pickup_date", "vendorid"], "vendor_alerts", settings)
+    return _keep_current(lake.live_vendor_alerts, days, ["pickup_date", "vendorid"], settings)
+
+
+def _dated_arrivals(lake: Lakehouse, settings: StreamSettings) -> DataFrame:
+    """The distinct rows whose pickup lies in their source month. No other can be trusted to name a day."""
+    trips = lake.landing.read_stream(settings.files_per_batch).drop("source_file")
+    return first_arrivals(trips.where(PICKUP_IN_SOURCE_MONTH.demand), settings.repeat_horizon)
+
+
+def _valid_arrivals(lake: Lakehouse, settings: StreamSettings) -> DataFrame:
+    return cleaning.as_silver(cleaning.valid_trips(_dated_arrivals(lake, settings), current_zones(lake)))
 
 
 def _keep_current(
-    groups: DataFrame, table: MonthlyTable, key: Sequence[str], name: str, settings: StreamSettings
+    table: MonthlyTable, groups: DataFrame, key: Sequence[str], settings: StreamSettings
 ) -> StreamingQuery:
     """Upsert changed groups into the month of their first key column. They hold totals, so replays are harmless."""
-    dated = groups.withColumns({"year": F.year(key[0]), "month": F.month(key[0])})
-    return apply_batches(dated, lambda changed: upsert(table, changed, key, "keep_all"), name, settings)
+    return merge_into(table, with_month_of(groups, key[0]), partial(upsert, key=key, collisions="keep_all"), settings)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from farehouse.months import MONTH_COLUMNS
+from farehouse.sources.tables import PARQUET_OPTIONS, MonthlyTable
 
 # State lives in RocksDB, off the heap, and each batch checkpoints only its changes.
 STATE_SETTINGS = {
@@ -25,43 +25,55 @@ STATE_SETTINGS = {
 class StreamSettings:
     """How a streaming job runs.
 
-    `checkpoints` is a folder on shared storage; starting again with the same one resumes the job.
     `every` is the trigger interval, such as "1 minute"; without it the job catches up and stops.
+    `files_per_batch` spreads a backlog over several batches.
     `state_partitions` overrides the session's shuffle partitions, and is fixed by the first start.
     `repeat_horizon` is described at `arrivals.first_arrivals`.
     """
 
-    checkpoints: str
     every: str | None = None
+    files_per_batch: int | None = None
     state_partitions: int | None = None
     repeat_horizon: str | None = None
 
 
-def append_to_folder(rows: DataFrame, path: str, name: str, settings: StreamSettings) -> StreamingQuery:
-    """Append rows exactly once to a Parquet folder partitioned by month.
+CATCH_UP = StreamSettings()
 
-    Spark keeps a log of committed files there, which `spark.read.parquet(path)` obeys. The folder
-    therefore belongs to this stream; files that a batch job put there would not be seen.
+
+def checkpoint_folder(table: MonthlyTable) -> str:
+    """Where the stream that feeds a table keeps its progress: beside the table, on the same storage."""
+    return f"{table.path}_checkpoint"
+
+
+def append_to(table: MonthlyTable, rows: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Append a stream's rows to a table, each exactly once.
+
+    Spark keeps a log of the committed files in the table, and readers see no others. So a table is fed
+    either by a stream or by batch jobs, and each refuses a table of the other.
     """
-    writer = rows.writeStream.format("parquet").partitionBy(*MONTH_COLUMNS).option("path", path)
-    return _start(rows.sparkSession, writer, name, settings)
+    if table.months() and not table.is_streamed():
+        raise RuntimeError(f"The table {table.path} holds rows of batch jobs, which a stream would hide.")
+    table.create(rows.schema)
+    writer = rows.writeStream.format("parquet").options(**PARQUET_OPTIONS, path=table.path)
+    return _start(table, writer.partitionBy(*table.partition_columns), settings)
 
 
-def apply_batches(
-    rows: DataFrame, apply: Callable[[DataFrame], None], name: str, settings: StreamSettings
+def merge_into(
+    table: MonthlyTable, rows: DataFrame, merge: Callable[[MonthlyTable, DataFrame], None], settings: StreamSettings
 ) -> StreamingQuery:
-    """Hand each batch's new and changed rows to `apply`, which must bear getting a batch twice."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    return _start(rows.sparkSession, writer, name, settings)
+    """Apply each batch's new and changed rows to a table with `merge`, which must bear getting a batch twice."""
+    table.create(rows.schema)
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge(table, batch))
+    return _start(table, writer, settings)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, name: str, settings: StreamSettings) -> StreamingQuery:
+def _start(table: MonthlyTable, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
     trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     overrides = dict(STATE_SETTINGS)
     if settings.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    with _overridden(spark, overrides):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{settings.checkpoints}/{name}").start()
+    with _overridden(table.spark, overrides):
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint_folder(table)).start()
 
 
 @contextmanager
