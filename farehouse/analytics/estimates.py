@@ -32,9 +32,13 @@ def monthly_sketches(fact: DataFrame) -> DataFrame:
     )
 
 
-def refresh_sketches(lake: Lakehouse, months: Collection[Month]) -> None:
-    """Replace the stored sketches of some months from the fact, reading no other month."""
-    lake.trip_sketches.replace_months(monthly_sketches(lake.fact.read(months)), months)
+def refresh_sketches(lake: Lakehouse, months: Collection[Month] | None = None) -> None:
+    """Rebuild the stored sketches from the fact: all of them, or those of some months, reading no other."""
+    sketches = monthly_sketches(lake.fact.read(months))
+    if months is None:
+        lake.trip_sketches.overwrite(sketches)
+    else:
+        lake.trip_sketches.replace_months(sketches, months)
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.analytics import anomalies, duration, estimates, fares, forecast, sampling, segments, zones
 from farehouse.months import months_of
 from farehouse.plans.lakehouse import Lakehouse
-from farehouse.plans.queries import lake_with_fact
+from farehouse.plans.trials import lake_with_fact
 from farehouse.reports.star import Star
 from farehouse.sources.extract import Extract
 from farehouse.sources.scratch import materialize
@@ -54,6 +54,12 @@ def trip_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.trip_clusters.read()
 
 
+def cluster_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the scatter chart by segment: the trips of `trip_sample`, labelled by a fit on all trips."""
+    features = materialize(segments.trip_features(Star.from_extract(spark, data_dir).fact), "features")
+    return segments.fit_segments(features).label(sampling.sample_trips(features))
+
+
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four segments by size and by typical distance, fare and duration."""
     features = _stored_features(spark, data_dir)

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions; the library has no Python UDF."""
+"""Column expressions. All are made of built-in Spark functions, so they run in generated code."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-
-from farehouse.functions.clock import source_year_month
+from pyspark.sql import functions as F
 
 MONTH_COLUMNS = ("year", "month")
 
@@ -36,8 +37,12 @@ class Month(NamedTuple):
 
 
 def in_months(months: Iterable[Month]) -> Column:
-    """Holds for the rows whose `year` and `month` are one of `months`."""
-    return source_year_month().isin([year * 100 + month for year, month in months])
+    """Holds for the rows whose `year` and `month` are one of `months`, in a form that a scan can skip by."""
+    years = (
+        f"year = {year:d} AND month IN ({', '.join(f'{month:d}' for _, month in of_year)})"
+        for year, of_year in groupby(sorted(months), key=itemgetter(0))
+    )
+    return F.expr(" OR ".join(years) or "false")
 
 
 def with_month_of(rows: DataFrame, moment: str) -> DataFrame:

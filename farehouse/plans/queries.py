@@ -22,6 +22,13 @@ from farehouse.plans import catalog, gold, monthly, quality, reprocess, silver
 from farehouse.plans.bronze import land_month
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.run_log import SUCCESS, Run, log_runs
+from farehouse.plans.trials import (
+    lake_with_bronze,
+    lake_with_deliveries,
+    lake_with_fact,
+    lake_with_silver,
+    lake_with_star,
+)
 from farehouse.session import concurrently
 from farehouse.sources import schemas
 from farehouse.sources.extract import Extract, as_source_month
@@ -32,49 +39,6 @@ TRIAL_BACKFILL_MONTH = Month(2025, 8)
 _RUN_TIMING = ("run_date", "processing_time_seconds")
 
 
-# Starting points
-
-
-def lake_with_deliveries(extract: Extract, *lookups: str) -> Lakehouse:
-    """A new lake whose landing area has the raw trips and the named lookups."""
-    lake = Lakehouse.in_scratch(extract.spark)
-    concurrently(
-        extract.spark,
-        partial(lake.landing.deliver_trips, extract.trips()),
-        *(partial(lake.landing.deliver_lookup, name, extract.table(name)) for name in lookups),
-    )
-    return lake
-
-
-def lake_with_bronze(extract: Extract) -> Lakehouse:
-    """A new lake with the raw trips in bronze and the zone lookup in its landing area."""
-    lake = Lakehouse.in_scratch(extract.spark)
-    concurrently(
-        extract.spark,
-        partial(lake.bronze.overwrite, extract.bronze_rows()),
-        partial(lake.landing.deliver_lookup, "zone_lookup", extract.zones()),
-    )
-    return lake
-
-
-def lake_with_silver(extract: Extract, *lookups: str) -> Lakehouse:
-    """A new lake with the valid trips in silver and the named lookups in its landing area."""
-    lake = Lakehouse.in_scratch(extract.spark)
-    concurrently(
-        extract.spark,
-        partial(lake.silver.overwrite, silver_rows(extract.bronze_rows(), extract.zones())),
-        *(partial(lake.landing.deliver_lookup, name, extract.table(name)) for name in lookups),
-    )
-    return lake
-
-
-def lake_with_fact(extract: Extract) -> Lakehouse:
-    """A new lake with the valid trips in the fact."""
-    lake = Lakehouse.in_scratch(extract.spark)
-    lake.fact.overwrite(derive_fact(extract.trips(), extract.zones()))
-    return lake
-
-
 def _clean_into_silver(lake: Lakehouse, extract: Extract, name: str) -> list[Month]:
     """Let a later delivery take the place of its months in silver, and return those months."""
     delivery = extract.bronze_rows(name)
@@ -102,20 +66,19 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_lineage(lake.bronze.read().withColumn("source_folder", folder))
 
 
-def _cleaned_month_by_month(spark: SparkSession, data_dir: str) -> Lakehouse:
-    lake = lake_with_bronze(Extract(spark, data_dir))
-    concurrently(spark, *(partial(silver.clean_month, lake, *month) for month in lake.bronze.months()))
-    return lake
-
-
 def silver_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after cleaning every month: the valid trips with key, derived measures and zone names."""
-    return without_lineage(_cleaned_month_by_month(spark, data_dir).silver.read())
+    lake = lake_with_bronze(Extract(spark, data_dir))
+    concurrently(spark, *(partial(silver.clean_month, lake, *month) for month in lake.bronze.months()))
+    return without_lineage(lake.silver.read())
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine after cleaning every month: each distinct failing row with all its reasons."""
-    return without_lineage(_cleaned_month_by_month(spark, data_dir).quarantine.read())
+    """The quarantine of every month: each distinct failing row with all its reasons."""
+    extract, lake = Extract(spark, data_dir), Lakehouse.in_scratch(spark)
+    delivery = extract.bronze_rows()
+    silver.replace_quarantine(lake, delivery, months_of(delivery), extract.zones())
+    return without_lineage(lake.quarantine.read())
 
 
 def silver_merge_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +176,16 @@ def daily_metrics_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.daily_mart.read()
 
 
+def daily_metrics_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same mart as `daily_metrics_mart_refresh`, brought up to date from the reissued months alone."""
+    extract = Extract(spark, data_dir)
+    lake = lake_with_fact(extract)
+    gold.build_daily_mart(lake)
+    reissued = lake.fact.put_months(derive_fact(extract.trips("reissued_trips"), extract.zones()))
+    gold.refresh_daily_mart(lake, reissued)
+    return lake.daily_mart.read()
+
+
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension."""
     lake = Lakehouse.in_scratch(spark)
@@ -243,16 +216,11 @@ def seed_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.union(holidays).toDF("seed_name", "payment_type_id", "holiday_date", "description")
 
 
-def _built_star(spark: SparkSession, data_dir: str) -> Lakehouse:
-    lake = lake_with_silver(Extract(spark, data_dir), *schemas.LOOKUPS)
-    gold.build_star(lake)
-    return lake
-
-
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's materialization and row count, after a first build and an incremental one."""
-    lake = _built_star(spark, data_dir)
-    gold.build_star(lake)
+    lake = lake_with_silver(Extract(spark, data_dir), *schemas.LOOKUPS)
+    for _ in range(2):
+        gold.build_star(lake)
     models = {gold.STAGING_VIEW: gold.staging_view(lake), **{name: table.read() for name, table in lake.models.items()}}
     counts = _row_counts(models, "model_name", "row_count")
     counts = counts.select("model_name", F.col("model_name").alias("materialization"), "row_count")
@@ -264,12 +232,12 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the ten dataset tests on a freshly built star schema."""
-    return quality.star_test_results(_built_star(spark, data_dir))
+    return quality.star_test_results(lake_with_star(Extract(spark, data_dir)))
 
 
 def star_schema_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ids and codes that make dataset tests fail, for whoever has to repair a failed run."""
-    return quality.star_test_failures(_built_star(spark, data_dir))
+    return quality.star_test_failures(lake_with_star(Extract(spark, data_dir)))
 
 
 def month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

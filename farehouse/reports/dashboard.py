@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named
 from farehouse.reports.star import Between, Role, Selections, Star, selected
+from farehouse.sources.tables import Table
 
 # The months that the dashboard covers: the range of the revenue chart and the choices of the slicer.
 CHART_MONTHS = Between(202601, 202605)
@@ -122,3 +123,8 @@ def summary_cube(star: Star) -> DataFrame:
     cube = star.report(_ADDITIVE, SUMMARY_ATTRIBUTES).cube(*SUMMARY_ATTRIBUTES)
     summary = cube.agg(*named(rollup_mask="CAST(grouping_id() AS INT)", **_FROM_CELLS))
     return summary.select("rollup_mask", *SUMMARY_ATTRIBUTES, *_FROM_CELLS)
+
+
+def publish_summary(star: Star, table: Table) -> int:
+    """Replace the stored summary with `summary_cube`. Returns its number of rows."""
+    return table.overwrite(summary_cube(star))

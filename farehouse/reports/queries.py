@@ -81,7 +81,7 @@ def dashboard_adhoc_query(
 def dashboard_summary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of the dashboard's measures by month, borough, hour and payment type."""
     table = Lakehouse.in_scratch(spark).dashboard_summary
-    table.overwrite(dashboard.summary_cube(Star.from_extract(spark, data_dir)))
+    dashboard.publish_summary(Star.from_extract(spark, data_dir), table)
     return table.read()
 
 

@@ -212,4 +212,7 @@ class MonthlyTable(Table):
 def _confined(rows: DataFrame, months: Collection[Month]) -> DataFrame:
     """The same rows, raising an error at the first one that belongs to none of `months`."""
     message = F.format_string("A row of %s-%s lies outside the months being replaced.", *MONTH_COLUMNS)
-    return rows.withColumn("month", F.when(in_months(months), F.col("month")).otherwise(F.raise_error(message)))
+    # As an array the months stay out of the generated code, which all months' jobs then share.
+    numbers = ", ".join(f"{year * 100 + month:d}" for year, month in months)
+    is_inside = F.expr(f"array_contains(CAST(array({numbers}) AS ARRAY<INT>), year * 100 + month)")
+    return rows.withColumn("month", F.when(is_inside, F.col("month")).otherwise(F.raise_error(message)))

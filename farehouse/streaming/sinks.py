@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -67,6 +67,17 @@ def merge_into(
     return _start(table, writer, settings)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _start(table: MonthlyTable, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
     trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     overrides = dict(STATE_SETTINGS)
