@@ -72,9 +72,10 @@ def save_model(model: kmeans.Model, table: Table) -> None:
 def load_model(table: Table) -> kmeans.Model:
     """The model that `save_model` stored."""
     rows = sorted(table.read().collect(), key=lambda row: (row.cluster, FEATURES.index(row.feature)))
-    first = rows[: len(FEATURES)]
-    scaling = kmeans.Scaling(FEATURES, np.array([r.mean for r in first]), np.array([r.deviation for r in first]))
-    return kmeans.Model(scaling, np.array([r.standardized_center for r in rows]).reshape(-1, len(FEATURES)))
+    moments = {row.feature: (row.mean, row.deviation) for row in rows}
+    means, deviations = np.array([moments.get(feature, (0.0, 1.0)) for feature in FEATURES]).T
+    centers = np.array([row.standardized_center for row in rows]).reshape(-1, len(FEATURES))
+    return kmeans.Model(kmeans.Scaling(FEATURES, means, deviations), centers)
 
 
 def with_segment_centers(features: DataFrame, model: kmeans.Model) -> DataFrame:

@@ -181,7 +181,8 @@ def daily_metrics_changed_months(spark: SparkSession, data_dir: str) -> DataFram
     extract = Extract(spark, data_dir)
     lake = lake_with_fact(extract)
     gold.build_daily_mart(lake)
-    reissued = lake.fact.put_months(derive_fact(extract.trips("reissued_trips"), extract.zones()))
+    reissued = _clean_into_silver(lake, extract, "reissued_trips")
+    gold.load_fact_months(lake, reissued)
     gold.refresh_daily_mart(lake, reissued)
     return lake.daily_mart.read()
 

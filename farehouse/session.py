@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task writes to a handful of months, so open writers are cheaper than sorting its rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # A monthly run compiles more classes than the default hundred; kept, they serve the next month too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the planning of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

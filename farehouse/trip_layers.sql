@@ -17,11 +17,11 @@ identified AS (
         tpep_dropoff_datetime AS dropoff,
         try_cast(trunc(passenger_count) AS INT) AS whole_passengers,
         try_cast(trunc(ratecodeid) AS INT) AS whole_rate_code,
-        [
+        list_transform([
             vendorid::VARCHAR, pickup::VARCHAR, dropoff::VARCHAR, pulocationid::VARCHAR, dolocationid::VARCHAR,
             fare_amount::VARCHAR, whole_passengers::VARCHAR, trip_distance::VARCHAR, total_amount::VARCHAR,
             tip_amount::VARCHAR
-        ] AS identity_text
+        ], lambda part: replace(replace(part, 'nan', 'NaN'), 'inf', 'Infinity')) AS identity_text
     FROM distinct_rows
 ),
 

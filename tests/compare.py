@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.sources.extract import DECLARED_SOURCES
 from farehouse.specs import over_trip_layers, specification
 
+Rows = DataFrame | pd.DataFrame | pa.Table | Iterable[Sequence]
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
@@ -23,19 +26,31 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def layer_rows(sql: str, data_dir: str) -> pa.Table:
+def layer_frame(sql: str, data_dir: str) -> pd.DataFrame:
     """The result of SQL over the specification's layers, such as `valid_trips`."""
-    return run_sql(over_trip_layers(sql), data_dir)
+    return run_sql(over_trip_layers(sql), data_dir).to_pandas()
+
+
+def pandas_frame(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def tuples(rows: Rows) -> list[tuple]:
+    if isinstance(rows, pd.DataFrame):
+        return list(rows.itertuples(index=False, name=None))
+    if isinstance(rows, pa.Table):
+        return list(zip(*(column.to_pylist() for column in rows.columns)))
+    return [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
 
 
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def values(rows: DataFrame, column: str) -> list:
+    """One column's values in ascending order, nulls first."""
+    return sorted((value for (value,) in rows.select(column).collect()), key=lambda value: (value is not None, value))
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The rows agree as multisets, doubles up to the error of summing in another order."""
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
+    actual, expected = sorted(tuples(actual), key=_sort_key), sorted(tuples(expected), key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), f"{found} instead of {wanted}"
@@ -44,7 +59,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 def assert_matches_specification(spark: SparkSession, query: Callable, data_dir: str) -> None:
     actual, expected = query(spark, data_dir).toArrow(), run_sql(specification(query), data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
-    assert_same_rows(tuples(actual), tuples(expected))
+    assert_same_rows(actual, expected)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
