@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named
+from farehouse.operators.fan_in import in_few_tasks
 from farehouse.operators.lookups import broadcast_if_small
 from farehouse.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ def learn_norms(fact: DataFrame) -> DataFrame:
         f"usual_{name}": f"percentile_approx(if(abs({name}) < double('inf'), {name}, NULL), array(.1, .5, .9), 1000)"
         for name in SIGNALS
     }
-    return materialize(_with_signals(fact).groupBy("tariff").agg(*named(**quantiles)), "norms")
+    return materialize(in_few_tasks(_with_signals(fact)).groupBy("tariff").agg(*named(**quantiles)), "norms")
 
 
 def score_trips(fact: DataFrame, norms: DataFrame) -> DataFrame:

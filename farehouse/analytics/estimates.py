@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named
+from farehouse.functions.keys import fingerprint
 from farehouse.months import MONTH_COLUMNS, Month
-from farehouse.operators.modeling import ROUTE
+from farehouse.operators.fan_in import in_few_tasks
+from farehouse.operators.modeling import FACT_IDENTITY, ROUTE
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.reports.star import Star
 
@@ -22,12 +24,13 @@ QUANTILE_MEASURES = ("fare_amount", "trip_distance", "trip_duration_minutes")
 
 
 def monthly_sketches(fact: DataFrame) -> DataFrame:
-    """Per month, the trip count and HyperLogLog sketches of the trip ids and of the routes."""
-    return fact.groupBy(*MONTH_COLUMNS).agg(
+    """Per month, the trip count and HyperLogLog sketches of the trips' identities and of their routes."""
+    hashed = in_few_tasks(fact.withColumns({"trip": fingerprint(FACT_IDENTITY), "route": fingerprint(ROUTE)}))
+    return hashed.groupBy(*MONTH_COLUMNS).agg(
         *named(
             trip_count="count(*)",
-            trips=f"hll_sketch_agg(trip_id, {SKETCH_BITS})",
-            routes=f"hll_sketch_agg(xxhash64({', '.join(ROUTE)}), {SKETCH_BITS})",
+            trips=f"hll_sketch_agg(trip, {SKETCH_BITS})",
+            routes=f"hll_sketch_agg(route, {SKETCH_BITS})",
         )
     )
 
@@ -67,7 +70,7 @@ def borough_quantiles(star: Star, percent_levels: Sequence[int] = (50, 90, 99))
             max(nanvl({measure}, NULL)) AS greatest)"""
         for measure in QUANTILE_MEASURES
     )
-    boroughs = star.trips(["borough"]).groupBy("borough")
+    boroughs = in_few_tasks(star.trips(["borough"])).groupBy("borough")
     return (
         boroughs.agg(*named(trip_count="count(*)", summaries=f"array({', '.join(summaries)})"))
         .select("borough", "trip_count", F.inline("summaries"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.keys import sample_draw
+from farehouse.operators.fan_in import in_few_tasks
 from farehouse.operators.ranking import top_per_group
 from farehouse.reports.star import Star
 
@@ -15,7 +16,8 @@ SCATTER_POINTS = 5000
 
 def sample_trips(trips: DataFrame, size: int = SCATTER_POINTS, seed: int = SAMPLE_SEED) -> DataFrame:
     """The `size` trips with the least draws. Each task keeps only its own least; nothing is fully sorted."""
-    return trips.withColumn("draw", sample_draw("trip_id", seed)).orderBy("draw").limit(size).drop("draw")
+    drawn = in_few_tasks(trips.withColumn("draw", sample_draw("trip_id", seed)))
+    return drawn.orderBy("draw").limit(size).drop("draw")
 
 
 def sample_by_borough(star: Star, per_stratum: int = 100, seed: int = SAMPLE_SEED) -> DataFrame:

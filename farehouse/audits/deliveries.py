@@ -123,7 +123,8 @@ def _sharing_an_identity(trips: DataFrame) -> DataFrame:
     """
     marked = trips.withColumn("fingerprint", fingerprint(map(cleaning.normalized, IDENTITY)))
     shared = materialize(marked.groupBy("fingerprint").count().where("count > 1").drop("count"), "fingerprints")
-    return marked.join(broadcast_if_small(shared), "fingerprint", "left_semi")
+    # Were the fingerprint kept, later steps would rely on the join's partitioning, and a hot one could not be split.
+    return marked.join(broadcast_if_small(shared), "fingerprint", "left_semi").drop("fingerprint")
 
 
 def reissue_changes(first: DataFrame, reissued: DataFrame, zones: DataFrame) -> DataFrame:

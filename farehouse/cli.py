@@ -129,10 +129,15 @@ def _present(rows: DataFrame, order: Sequence[str], output: str | None) -> None:
         (rows.orderBy(*order) if order else rows).show(SHOWN_ROWS, truncate=False)
 
 
-def _selection(text: str) -> tuple[str, Between | list[str]]:
-    attribute, equals, choice = text.partition("=")
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
     if not equals:
-        raise ArgumentTypeError("write ATTRIBUTE=A,B or ATTRIBUTE=LOW..HIGH")
+        raise ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _selection(text: str) -> tuple[str, Between | list[str]]:
+    attribute, choice = _pair(text)
     low, dots, high = choice.partition("..")
     return attribute, Between(low, high) if dots else choice.split(",")
 
@@ -140,6 +145,7 @@ def _selection(text: str) -> tuple[str, Between | list[str]]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="farehouse", description=__doc__)
     parser.add_argument("--lake", required=True, help="the lake's root folder or URI")
+    parser.add_argument("--conf", action="append", default=[], type=_pair, metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable[[Lakehouse, Namespace], None]) -> ArgumentParser:
@@ -196,7 +202,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        args.job(Lakehouse(spark or build_session(), args.lake), args)
+        args.job(Lakehouse(spark or build_session(settings=dict(args.conf)), args.lake), args)
     except (quality.QualityFailure, MissingDelivery) as failure:
         log.error("%s", failure)
         return 1

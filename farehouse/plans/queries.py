@@ -6,7 +6,6 @@ They are the way to rehearse a load or a change on real data without touching a
 from __future__ import annotations
 
 import time
-import uuid
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,7 @@ from farehouse.plans.trials import (
     lake_with_fact,
     lake_with_silver,
     lake_with_star,
+    trial_schema,
 )
 from farehouse.session import concurrently
 from farehouse.sources import schemas
@@ -315,22 +315,22 @@ def delete_month(spark: SparkSession, data_dir: str, month: Month = TRIAL_BACKFI
 def catalog_register_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows seen through each catalog name when registered, and after a later month and a refresh."""
     extract, lake = Extract(spark, data_dir), Lakehouse.in_scratch(spark)
-    schema = f"farehouse_{uuid.uuid4().hex}"
     trips = extract.bronze_rows()
 
     def write_folders(months: list[Month]) -> None:
         lake.bronze.replace_months(trips.where(in_months(months)), months)
         silver.merge_delivery(lake, lake.bronze.read(months), months, extract.zones())
 
-    def rows_by_name(column: str) -> DataFrame:
+    def rows_by_name(schema: str, column: str) -> DataFrame:
         tables = {name: spark.table(f"{schema}.{name}") for name in catalog.named_tables(lake)}
-        return _row_counts(tables, "table_name", column)
+        return materialize(_row_counts(tables, "table_name", column), "counts")
 
     delivered = months_of(trips)
     write_folders(delivered[:-1])
-    for _ in range(2):
-        catalog.register_tables(lake, schema)
-    registered = materialize(rows_by_name("rows_registered"), "counts")
-    write_folders(delivered[-1:])
-    catalog.refresh_tables(lake, schema)
-    return registered.join(rows_by_name("rows_refreshed"), "table_name")
+    with trial_schema(spark) as schema:
+        for _ in range(2):
+            catalog.register_tables(lake, schema)
+        registered = rows_by_name(schema, "rows_registered")
+        write_folders(delivered[-1:])
+        catalog.refresh_tables(lake, schema)
+        return registered.join(rows_by_name(schema, "rows_refreshed"), "table_name")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from farehouse.operators.cleaning import silver_rows
 from farehouse.operators.modeling import derive_fact
 from farehouse.plans.gold import build_dimensions
@@ -43,6 +47,16 @@ def lake_with_star(extract: Extract) -> Lakehouse:
     return lake
 
 
+@contextmanager
+def trial_schema(spark: SparkSession) -> Iterator[str]:
+    """A new schema name for a trial lake's tables. It leaves the catalog again when the block ends."""
+    schema = f"farehouse_{uuid.uuid4().hex}"
+    try:
+        yield schema
+    finally:
+        spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+
+
 def _trial_lake(extract: Extract, store_trips: Callable[[Lakehouse], object], *lookups: str) -> Lakehouse:
     lake = Lakehouse.in_scratch(extract.spark)
     deliveries = (partial(lake.landing.deliver_lookup, name, extract.table(name)) for name in lookups)

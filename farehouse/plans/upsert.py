@@ -1,17 +1,19 @@
-"""Row-level changes to monthly tables. Only the months that a batch touches are read and rewritten.
+"""Row-level changes to monthly tables.
 
-A key is matched within its month. That is enough for keys that determine their month, as a trip id does.
+Only the months of a batch are read, and only those in which a stored row gives way are rewritten. A key is
+matched within its month. That is enough for keys that determine their month, as a trip id does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.months import MONTH_COLUMNS, Month
+from farehouse.months import MONTH_COLUMNS, months_of
 from farehouse.operators.dedupe import least_per_key
 from farehouse.operators.lookups import broadcast_if_small
 from farehouse.sources.scratch import temporary_folder
@@ -30,43 +32,53 @@ def upsert(table: MonthlyTable, batch: DataFrame, key: Sequence[str], collisions
     `collisions` decides about batch rows that share a key: keep the least by all columns in order, keep
     them all, or refuse the batch. Null keys match each other. New columns are added to the table.
     """
-    if collisions not in ("keep_least", "keep_all", "error"):
+    if collisions not in get_args(Collisions):
         raise ValueError(f"Unknown collision policy {collisions!r}.")
     match = [*key, *MONTH_COLUMNS]
     table.create(batch.schema)
-    with _staged(least_per_key(batch, match) if collisions == "keep_least" else batch) as (changes, months):
-        if collisions == "error" and (shared := changes.groupBy(*match).count().where("count > 1").first()):
+    with _staged(least_per_key(batch, match) if collisions == "keep_least" else batch) as changes:
+        keys = changes.read().select(*match)
+        if collisions == "error" and (shared := keys.groupBy(*match).count().where("count > 1").first()):
             raise KeyCollision(f"The batch has several rows for one key: {shared.asDict()}.")
-        kept = _matching(table.read(months), changes, match, "left_anti")
-        table.replace_months(kept.unionByName(changes, allowMissingColumns=True), months)
+        _apply(table, changes, keys.distinct() if collisions == "keep_all" else keys)
 
 
-def upsert_by_precedence(
-    table: MonthlyTable, batch: DataFrame, key: Sequence[str], precedence: Sequence[str]
-) -> None:
+def upsert_by_precedence(table: MonthlyTable, batch: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> None:
     """Keep per key the least version by `precedence`, whether it is stored already or in the batch.
 
     Taking the least is commutative and idempotent, so batches may come in any order and more than once.
     """
     match = [*key, *MONTH_COLUMNS]
     table.create(batch.schema)
-    with _staged(least_per_key(batch, match, precedence)) as (changes, months):
-        stored = table.read(months)
-        versions = _matching(stored, changes, match, "left_semi").unionByName(changes, allowMissingColumns=True)
-        kept = _matching(stored, changes, match, "left_anti")
-        winners = least_per_key(versions, match, precedence)
-        table.replace_months(kept.unionByName(winners, allowMissingColumns=True), months)
+    with _staged(least_per_key(batch, match, precedence)) as candidates:
+        offered = candidates.read()
+        rivals = _matching(table.read(candidates.months()), offered.select(*match), "left_semi")
+        # The flag is the last column and null for stored rows, so they win against their own copies.
+        versions = rivals.unionByName(offered.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
+        with _staged(least_per_key(versions, match, precedence).where("_is_new").drop("_is_new")) as changes:
+            _apply(table, changes, changes.read().select(*match))
+
+
+def _apply(table: MonthlyTable, changes: MonthlyTable, keys: DataFrame) -> None:
+    """Put the staged rows in place of the stored ones that have one of their distinct `keys`."""
+    months = set(changes.months())
+    updated = months_of(_matching(table.read(months), keys, "left_semi"))
+    if updated:
+        kept = _matching(table.read(updated), keys, "left_anti")
+        table.replace_months(kept.unionByName(changes.read(updated), allowMissingColumns=True), updated)
+    if extended := months.difference(updated):
+        table.append(changes.read(extended))
 
 
 @contextmanager
-def _staged(batch: DataFrame) -> Iterator[tuple[DataFrame, list[Month]]]:
-    """Compute the batch once, learning its months and its size."""
+def _staged(batch: DataFrame) -> Iterator[MonthlyTable]:
+    """Compute the batch once, into a table that tells its months and its size."""
     with temporary_folder(batch.sparkSession, "batch") as folder:
         staging = MonthlyTable(batch.sparkSession, f"{folder}/rows")
         staging.overwrite(batch)
-        yield staging.read(), staging.months()
+        yield staging
 
 
-def _matching(stored: DataFrame, changes: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = broadcast_if_small(changes.select(*key))
-    return stored.join(keys, [stored[name].eqNullSafe(keys[name]) for name in key], how)
+def _matching(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = broadcast_if_small(keys)
+    return stored.join(keys, [stored[name].eqNullSafe(keys[name]) for name in keys.columns], how)

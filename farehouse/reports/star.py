@@ -11,6 +11,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.functions.clock import source_year_month
 from farehouse.functions.columns import named
 from farehouse.functions.numbers import bin_start
 from farehouse.months import MONTH_COLUMNS
@@ -44,7 +45,6 @@ DATE_ATTRIBUTES = (
     "is_weekend",
     "is_holiday",
     "holiday_name",
-    "year_month",
     "year_month_label",
 )
 LOCATION_ATTRIBUTES = ("borough", "zone_name", "service_zone", "borough_sort_order")
@@ -123,12 +123,13 @@ class Star:
     def trips(self, attributes: Iterable[str], role: Role = "pickup") -> DataFrame:
         """The fact with the named attributes. Trips that a dimension does not know stay, with nulls.
 
-        An attribute is a fact column, `duration_bin`, or a column of a dimension. A location attribute
-        describes the `role` end of the trip; with a prefix, as in `dropoff_borough`, it names its end.
+        An attribute is a fact column, `year_month`, `duration_bin`, or a column of a dimension. A location
+        attribute describes the `role` end of the trip; with a prefix, as in `dropoff_borough`, it names its end.
         """
         if role not in ROLES:
             raise ValueError(f"The role is one of {ROLES}, not {role!r}.")
-        trips = self.fact.withColumn("duration_bin", bin_start("trip_duration_minutes", DURATION_BIN_MINUTES))
+        duration_bin = bin_start("trip_duration_minutes", DURATION_BIN_MINUTES)
+        trips = self.fact.withColumns({"year_month": source_year_month(), "duration_bin": duration_bin})
         missing = set(attributes) - set(trips.columns)
         for dimension, keys, offered in self._relationships(role):
             if wanted := {name: column for name, column in offered.items() if name in missing}:

@@ -5,13 +5,15 @@ They go through Hadoop's file system, so they reach the same stores, with the sa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
+from fnmatch import fnmatchcase
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 # Spark reads every file of a table whose name starts with neither an underscore nor a dot.
-DATA_FILES = "[^_.]*"
+DATA_FILES = "[!_.]*"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -20,19 +22,20 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _matches(spark: SparkSession, pattern: str) -> Any:
-    store, location = locate(spark, pattern)
-    return store.globStatus(location) or []
-
-
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a path or glob pattern."""
-    return len(_matches(spark, pattern)) > 0
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    store, location = locate(spark, path)
+    return store.exists(location)
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    return [status.getPath().toString() for status in _matches(spark, pattern)]
+def names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern. The folder is listed only as far as they are asked for."""
+    store, location = locate(spark, folder)
+    if store.exists(location):
+        entries = store.listStatusIterator(location)
+        while entries.hasNext():
+            if fnmatchcase(name := entries.next().getPath().getName(), pattern):
+                yield name
 
 
 def size(spark: SparkSession, path: str) -> int:

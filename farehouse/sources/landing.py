@@ -75,7 +75,7 @@ class Landing:
     def read_month(self, month: Month) -> DataFrame:
         """One month's files as bronze rows. `year` and `month` are the delivery's, never the pickup's."""
         folder = self.month_path(month)
-        if not files.exists(self.spark, f"{folder}/{RAW_FILES}"):
+        if not any(files.names(self.spark, folder, RAW_FILES)):
             raise MissingDelivery(f"No raw files for {month} in {folder}.")
         raw = self.spark.read.options(pathGlobFilter=RAW_FILES, mergeSchema=True).parquet(folder)
         return with_declared_types(stamp_lineage(raw)).withColumns(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import threading
 from collections.abc import Collection, Sequence
 from typing import Any
@@ -25,16 +24,14 @@ STREAM_LOG = "_spark_metadata"
 # Hex keys are most of silver's and the fact's bytes. Snappy cannot shrink them; the fastest zstd halves them.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
-_MONTH_FOLDER = re.compile(r"/year=(\d+)/month=(\d+)$")
-
 
 def month_folders(spark: SparkSession, root: str, file_pattern: str) -> list[Month]:
     """The months whose folder below `root` holds a matching file, oldest first. No file is opened."""
-    candidates = map(_MONTH_FOLDER.search, files.find(spark, f"{root}/year=*/month=*"))
     return sorted(
-        Month(int(match[1]), int(match[2]))
-        for match in candidates
-        if match and files.exists(spark, f"{match.string}/{file_pattern}")
+        Month(int(year.removeprefix("year=")), int(month.removeprefix("month=")))
+        for year in files.names(spark, root, "year=[0-9]*")
+        for month in files.names(spark, f"{root}/{year}", "month=[0-9]*")
+        if any(files.names(spark, f"{root}/{year}/{month}", file_pattern))
     )
 
 
@@ -96,7 +93,7 @@ class Table:
         return self._write(self._conform(rows), "append")["rows"]
 
     def _has_files(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/{files.DATA_FILES}")
+        return any(files.names(self.spark, self.path, files.DATA_FILES))
 
     def _require_batch_table(self) -> None:
         if self.is_streamed():
@@ -196,7 +193,7 @@ class MonthlyTable(Table):
         return f"{self.path}/year={month.year:d}/month={month.month:d}"
 
     def _has_month(self, month: Month) -> bool:
-        return files.exists(self.spark, f"{self._folder(month)}/{files.DATA_FILES}")
+        return any(files.names(self.spark, self._folder(month), files.DATA_FILES))
 
     def _swap_in(self, rows: DataFrame) -> tuple[int, set[Month]]:
         """Overwrite the months that `rows` has. Returns the row count and those months.

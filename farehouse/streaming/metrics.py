@@ -82,4 +82,4 @@ def _keep_current(
     table: MonthlyTable, groups: DataFrame, key: Sequence[str], settings: StreamSettings
 ) -> StreamingQuery:
     """Upsert changed groups into the month of their first key column. They hold totals, so replays are harmless."""
-    return merge_into(table, with_month_of(groups, key[0]), partial(upsert, key=key, collisions="keep_all"), settings)
+    return merge_into(table, with_month_of(groups, key[0]), partial(upsert, key=key), settings)

@@ -88,7 +88,10 @@ def test_a_tariff_needs_distance_and_duration_to_vary_independently(spark, zones
 
 @pytest.mark.parametrize(
     ("points", "expected"),
-    [([(1, 7), (3, 7), (inf, 1), (2, nan)], (2, 0.0, 7.0, 1.0)), ([(0.1, 1), (0.1, 2), (0.1, 4)], (3, None, None, None))],
+    [
+        ([(1, 7), (3, 7), (inf, 1), (2, nan)], (2, 0.0, 7.0, 1.0)),
+        ([(0.1, 1), (0.1, 2), (0.1, 4)], (3, None, None, None)),
+    ],
     ids=["constant fare", "constant distance"],
 )
 def test_degenerate_trend_lines(spark, points, expected):

@@ -39,9 +39,9 @@ def test_a_scheduled_run_builds_every_model_and_logs_its_counts(lake):
 
 
 def test_a_lost_row_stops_the_run_before_the_star_schema(lake, monkeypatch):
-    deliver(lake.landing, JANUARY, fares(JANUARY, 1, 2))
+    deliver(lake.landing, JANUARY, [trip(tip_amount=1.0), trip(tip_amount=2.0)])
     write = lake.silver.replace_months
-    monkeypatch.setattr(lake.silver, "replace_months", lambda rows, months: write(rows.where("fare_amount = 1"), months))
+    monkeypatch.setattr(lake.silver, "replace_months", lambda rows, months: write(rows.where("tip_amount = 1"), months))
 
     run = run_month(lake, *JANUARY)
 

@@ -83,7 +83,9 @@ def test_a_folder_written_by_another_tool_is_a_table_too(spark, tmp_path, rows):
     assert_same_rows(table.read(), STORED)
 
 
-@pytest.mark.parametrize(("collisions", "expected"), [("keep_least", [1, 5, 6, 8, 9]), ("keep_all", [1, 5, 6, 7, 8, 9])])
+@pytest.mark.parametrize(
+    ("collisions", "expected"), [("keep_least", [1, 5, 6, 8, 9]), ("keep_all", [1, 5, 6, 7, 8, 9])]
+)
 def test_an_upsert_replaces_matches_inserts_the_rest_and_can_be_repeated(table, rows, collisions, expected):
     february = data_files(f"{table.path}/year=2026/month=2")
     batch = rows(("b", 7, *JANUARY), ("b", 6, *JANUARY), (None, 8, *JANUARY), ("d", 9, *AUGUST))
@@ -105,6 +107,18 @@ def test_an_empty_upsert_rewrites_nothing(table, rows):
     assert data_files(table.path) == before
 
 
+def test_a_month_that_only_gains_rows_is_not_rewritten(table, rows):
+    february = data_files(f"{table.path}/year=2026/month=2")
+    upsert(table, rows(("a", 6, *JANUARY), ("d", 7, *FEBRUARY)), ["key"])
+    assert values(table.read(), "value") == [2, 3, 4, 5, 6, 7]
+    assert february < data_files(table.path)
+
+
 def test_a_stored_row_gives_way_only_to_a_version_that_takes_precedence(table, rows):
-    upsert_by_precedence(table, rows(("a", 0, *JANUARY), ("c", 6, *FEBRUARY), ("d", 7, *AUGUST)), ["key"], ["value"])
+    batch = rows(("a", 0, *JANUARY), ("c", 6, *FEBRUARY), ("d", 7, *AUGUST))
+    upsert_by_precedence(table, batch, ["key"], ["value"])
     assert values(table.read(), "value") == [0, 2, 3, 4, 5, 7]
+
+    before = data_files(table.path)
+    upsert_by_precedence(table, batch, ["key"], ["value"])
+    assert data_files(table.path) == before
