@@ -45,6 +45,11 @@ def in_months(months: Iterable[Month]) -> Column:
     return F.expr(" OR ".join(years) or "false")
 
 
+def with_month(rows: DataFrame, month: Month) -> DataFrame:
+    """Give all rows one `year` and `month`."""
+    return rows.withColumns({name: F.lit(value) for name, value in zip(MONTH_COLUMNS, month)})
+
+
 def with_month_of(rows: DataFrame, moment: str) -> DataFrame:
     """Add the `year` and `month` of a date or time column."""
     return rows.selectExpr("*", f"year({moment}) AS year", f"month({moment}) AS month")

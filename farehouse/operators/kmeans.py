@@ -8,7 +8,7 @@ coarse grid of bounded size, much as k-means|| prepares them on its candidates,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +23,11 @@ MAX_ITERATIONS = 300
 # A fit has converged when all but this share of the rows are nearest their own cluster's mean.
 TOLERANCE = 0.002
 
-# The grid is made finer only if it has too few cells, as when one extreme row squeezes the rest together.
-GRID_RESOLUTIONS = (8.0, 8e3, 8e6)
+# The grid's cells per standard deviation near the origin, and the numbers of cells at which that is adjusted.
+GRID_RESOLUTION = 8.0
+FINEST_GRID_RESOLUTION = 1e6
 MIN_GRID_CELLS = 64
-MAX_GRID_CELLS = 4096
+MAX_GRID_CELLS = 8192
 
 
 @dataclass(frozen=True, eq=False)
@@ -112,11 +113,11 @@ def fit(
 
     counts = sorted(cluster_counts)
     candidates = [(k, start) for k in counts for start in starting_centers(cells, weights, k, starts, seed)]
-    tried = list(zip(candidates, _assign(points, [start for _, start in candidates])))
-    winners = [min((tried for (k, _), tried in tried if k == count), key=lambda a: a.cost) for count in counts]
+    tried = _assign(points, [start for _, start in candidates])
+    winners = [_cheapest(a for (k, _), a in zip(candidates, tried) if k == count) for count in counts]
 
     converged = _converge(points, winners)
-    best = [min(converged[: index + 1], key=lambda a: a.cost) for index in range(len(counts))]
+    best = [_cheapest(converged[: index + 1]) for index in range(len(counts))]
     return {count: Fit(Model(scaling, a.centers), a.size, a.cost) for count, a in zip(counts, best)}
 
 
@@ -141,22 +142,33 @@ def refine(rows: DataFrame, features: Sequence[str], initial_cluster: Column, it
     return labelled.withColumn("cluster", F.get(F.lit(numbers.tolist()), "cluster"))
 
 
+def _cheapest(assignments: Iterable[_Assignment]) -> _Assignment:
+    return min(assignments, key=lambda assignment: assignment.cost)
+
+
 def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The means and row counts of the cells of a grid that widens away from the origin.
+    """All rows summed up as the means and row counts of the cells of a grid that widens away from the origin.
 
-    Should there be too many, those that carry the most variance are used. The grid only proposes starts;
-    they are judged and refined on all rows.
+    The grid is made finer while it has too few cells, as when one extreme row squeezes the rest together,
+    and coarser while it has too many to collect.
     """
-    axes = points.columns
-    variance = F.expr(f"weight * (1 + {' + '.join(f'{axis} * {axis}' for axis in axes)})")
-    for resolution in GRID_RESOLUTIONS:
-        cell = {f"cell{axis}": f"floor(asinh({axis}) * {_double(resolution)})" for axis in axes}
-        summary = points.groupBy(*named(**cell)).agg(*named(weight="count(*)", **{a: f"avg({a})" for a in axes}))
-        cells = sorted(summary.orderBy(variance.desc(), *cell).limit(MAX_GRID_CELLS).collect())
-        if len(cells) >= min(MIN_GRID_CELLS, sum(row.weight for row in cells)):
-            break
-    means = np.array([[row[axis] for axis in axes] for row in cells]).reshape(-1, len(axes))
-    return means, np.array([row.weight for row in cells], dtype=float)
+    resolution = GRID_RESOLUTION
+    cells = _cells(points, resolution)
+    while len(cells) < min(MIN_GRID_CELLS, cells[:, -1].sum()) and resolution < FINEST_GRID_RESOLUTION:
+        resolution *= 32
+        cells = _cells(points, resolution)
+    while len(cells) > MAX_GRID_CELLS:
+        resolution /= 2
+        cells = _cells(points, resolution)
+    return cells[:, :-1], cells[:, -1]
+
+
+def _cells(points: DataFrame, resolution: float) -> np.ndarray:
+    """Each cell's mean, followed by its row count. One cell more than the most allowed is enough to tell."""
+    position = {f"cell{axis}": f"floor(asinh({axis}) * {_double(resolution)})" for axis in points.columns}
+    summary = points.groupBy(*named(**position)).agg(*map(F.avg, points.columns), F.count("*"))
+    cells = np.array(sorted(summary.limit(MAX_GRID_CELLS + 1).collect()), dtype=float)
+    return cells.reshape(-1, len(summary.columns))[:, len(position) :]
 
 
 def _converge(points: DataFrame, assignments: Sequence[_Assignment]) -> list[_Assignment]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.months import MONTH_COLUMNS, Month
+from farehouse.months import MONTH_COLUMNS, Month, with_month
 from farehouse.sources import files, schemas
 from farehouse.sources.tables import month_folders
 
@@ -78,9 +78,7 @@ class Landing:
         if not any(files.names(self.spark, folder, RAW_FILES)):
             raise MissingDelivery(f"No raw files for {month} in {folder}.")
         raw = self.spark.read.options(pathGlobFilter=RAW_FILES, mergeSchema=True).parquet(folder)
-        return with_declared_types(stamp_lineage(raw)).withColumns(
-            {"year": F.lit(month.year), "month": F.lit(month.month)}
-        )
+        return with_month(with_declared_types(stamp_lineage(raw)), month)
 
     def read_all(self) -> DataFrame:
         """The trip columns of all raw files, with the month of their folder."""

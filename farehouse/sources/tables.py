@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import json
+import secrets
 import threading
 from collections.abc import Collection, Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farehouse.functions.clock import source_year_month
 from farehouse.functions.columns import named
-from farehouse.months import MONTH_COLUMNS, Month, in_months
+from farehouse.months import MONTH_COLUMNS, Month, in_months, with_month
 from farehouse.sources import files
 from farehouse.sources.literals import literal_rows
 
@@ -84,13 +85,13 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table's rows and its schema. Returns the number of rows written."""
-        written = self._write(rows, "overwrite")["rows"]
+        written = self._write_counted(rows, "overwrite")
         self._store_schema(rows.schema)
         return written
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without rewriting earlier ones. Returns their number."""
-        return self._write(self._conform(rows), "append")["rows"]
+        return self._write_counted(self._conform(rows), "append")
 
     def _has_files(self) -> bool:
         return any(files.names(self.spark, self.path, files.DATA_FILES))
@@ -123,14 +124,17 @@ class Table:
         scanned = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return scanned.to(schema) if self.partition_columns else scanned
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static", **metrics: str) -> dict[str, Any]:
-        """Write the rows. Returns their number as `rows`, and any further `metrics`, all taken on the way."""
+    def _write_counted(self, rows: DataFrame, mode: str) -> int:
+        seen = Observation()
+        self._write(rows.observe(seen, *named(rows="count(*)")), mode)
+        return seen.get["rows"]
+
+    def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
         self._require_batch_table()
-        observation = Observation()
-        writer = rows.observe(observation, *named(rows="count(*)", **metrics)).write.mode(mode)
-        writer = writer.options(**PARQUET_OPTIONS, partitionOverwriteMode=overwrite_scope)
+        writer = rows.write.mode(mode).options(**PARQUET_OPTIONS, partitionOverwriteMode=overwrite_scope)
+        # Writes that share an attempt number share a work folder, and would commit what a crashed one left there.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self.partition_columns).parquet(self.path)
-        return observation.get
 
 
 class MonthlyTable(Table):
@@ -161,7 +165,7 @@ class MonthlyTable(Table):
         A named month without rows is emptied. A row of any other month fails the write before anything
         has changed. Returns the number of rows written.
         """
-        written, filled = self._swap_in(self._conform(_confined(rows, months)))
+        written, filled = self._swap_in(self._conform(rows), allowed=months)
         for month in set(months) - filled:
             self.empty_month(month)
         return written
@@ -195,21 +199,22 @@ class MonthlyTable(Table):
     def _has_month(self, month: Month) -> bool:
         return any(files.names(self.spark, self._folder(month), files.DATA_FILES))
 
-    def _swap_in(self, rows: DataFrame) -> tuple[int, set[Month]]:
-        """Overwrite the months that `rows` has. Returns the row count and those months.
+    def _swap_in(self, rows: DataFrame, allowed: Collection[Month] | None = None) -> tuple[int, set[Month]]:
+        """Overwrite the months that `rows` has, unless one is not `allowed`. Returns the row count and those months.
 
         Spark stages a dynamic overwrite and swaps the folders only once every task has succeeded. So a
         failed job changes nothing, `rows` may be derived from the months it replaces, and different
         months can be written at the same time.
         """
-        seen = self._write(rows, "overwrite", "dynamic", months="collect_set(year * 100 + month)")
+        month = source_year_month()
+        if allowed is not None:
+            message = F.format_string("A row of %s-%s lies outside the months being replaced.", *MONTH_COLUMNS)
+            month = F.when(in_months(allowed), month).otherwise(F.raise_error(message))
+        observation = Observation()
+        rows = rows.observe(observation, F.count("*").alias("rows"), F.collect_set(month).alias("months"))
+        if allowed is not None and len(allowed) == 1:
+            # Seeing the month as a constant spares each task sorting its rows by it.
+            rows = with_month(rows, *allowed)
+        self._write(rows, "overwrite", "dynamic")
+        seen = observation.get
         return seen["rows"], {Month(*divmod(number, 100)) for number in seen["months"]}
-
-
-def _confined(rows: DataFrame, months: Collection[Month]) -> DataFrame:
-    """The same rows, raising an error at the first one that belongs to none of `months`."""
-    message = F.format_string("A row of %s-%s lies outside the months being replaced.", *MONTH_COLUMNS)
-    # As an array the months stay out of the generated code, which all months' jobs then share.
-    numbers = ", ".join(f"{year * 100 + month:d}" for year, month in months)
-    is_inside = F.expr(f"array_contains(CAST(array({numbers}) AS ARRAY<INT>), year * 100 + month)")
-    return rows.withColumn("month", F.when(is_inside, F.col("month")).otherwise(F.raise_error(message)))

@@ -44,6 +44,13 @@ def test_appending_rewrites_no_file(spark, tmp_path, rows):
     assert_same_rows(log.read(), [*STORED, STORED[0]])
 
 
+def test_appending_does_not_commit_what_a_crashed_write_left_behind(spark, tmp_path, rows):
+    log = Table(spark, str(tmp_path / "log"), SCHEMA)
+    rows(*STORED).write.parquet(f"{log.path}/_temporary/0/task_1_0001_m_000000")
+    log.append(rows(STORED[0]))
+    assert_same_rows(log.read(), STORED[:1])
+
+
 def test_replacing_a_month_leaves_the_files_of_the_others(table, rows):
     february = data_files(f"{table.path}/year=2026/month=2")
     assert table.replace_months(rows(("d", 6, *JANUARY)), [JANUARY]) == 1
