@@ -10,9 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.analytics import estimates, segments
-from farehouse.months import DEFAULT_MONTH, DEFAULT_YEAR, Month
+from farehouse.months import DEFAULT_MONTH, DEFAULT_YEAR, MONTH_COLUMNS, Month
+from farehouse.operators.modeling import BOROUGH_ORDER
 from farehouse.plans import bronze, catalog, gold, monthly, quality, silver
 from farehouse.plans.lakehouse import Lakehouse
+from farehouse.plans.reprocess import apply_rules
 from farehouse.reports import dashboard
 from farehouse.reports.star import MEASURES, ROLES, Between, Star
 from farehouse.session import build_session
@@ -21,6 +23,7 @@ from farehouse.sources.extract import Extract
 from farehouse.sources.landing import MissingDelivery
 from farehouse.streaming import layers, metrics
 from farehouse.streaming.sinks import StreamSettings, await_all
+from farehouse.views import VIEWS, Reading
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +77,13 @@ def build(lake: Lakehouse, args: Namespace) -> None:
     gold.build_star(lake, args.year, args.month, args.full_refresh)
 
 
+def reprocess(lake: Lakehouse, _: Namespace) -> None:
+    """Clean all months again and rebuild the star schema, after the rules or the zone lookup have changed."""
+    movements = apply_rules(lake)
+    gold.build_star(lake, full_refresh=True)
+    _present(movements.orderBy(*MONTH_COLUMNS))
+
+
 def reconcile(lake: Lakehouse, args: Namespace) -> None:
     """Check that no row of a month is lost or doubled between bronze and the fact."""
     quality.require_balanced(lake, args.year, args.month)
@@ -103,12 +113,18 @@ def segment(lake: Lakehouse, args: Namespace) -> None:
 def summarize(lake: Lakehouse, args: Namespace) -> None:
     """Rebuild the dashboard's summary table, and the distinct-count sketches of one month or of all."""
     dashboard.publish_summary(Star.from_lake(lake), lake.dashboard_summary)
-    estimates.refresh_sketches(lake, [Month(args.year, args.month)] if args.year and args.month else None)
+    estimates.refresh_sketches(lake, _named_month(args))
 
 
 def report(lake: Lakehouse, args: Namespace) -> None:
     """Compute measures over the star schema, grouped and filtered by any attributes."""
-    _present(Star.from_lake(lake).report(args.measures, args.by, dict(args.where), args.role), args.by, args.output)
+    rows = Star.from_lake(lake).report(args.measures, args.by, dict(args.where), args.role)
+    _present(rows.orderBy(*rows.columns), args.output)
+
+
+def show(lake: Lakehouse, args: Namespace) -> None:
+    """Compute one of the standing reports or audits, over the trips of one month or of all."""
+    _present(VIEWS[args.view](Reading(lake, _named_month(args))), args.output)
 
 
 def stream(lake: Lakehouse, args: Namespace) -> None:
@@ -122,11 +138,15 @@ def _require_success(runs: Sequence[monthly.Run]) -> None:
         raise quality.QualityFailure(" ".join(problems))
 
 
-def _present(rows: DataFrame, order: Sequence[str], output: str | None) -> None:
+def _named_month(args: Namespace) -> list[Month] | None:
+    return [Month(args.year, args.month)] if args.year and args.month else None
+
+
+def _present(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        (rows.orderBy(*order) if order else rows).show(SHOWN_ROWS, truncate=False)
+        rows.show(SHOWN_ROWS, truncate=False)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -146,6 +166,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="farehouse", description=__doc__)
     parser.add_argument("--lake", required=True, help="the lake's root folder or URI")
     parser.add_argument("--conf", action="append", default=[], type=_pair, metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument(
+        "--borough-order", type=lambda text: text.split(","), default=BOROUGH_ORDER, help="for charts, as A,B,C"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(job: Callable[[Lakehouse, Namespace], None]) -> ArgumentParser:
@@ -158,6 +181,10 @@ def _parser() -> ArgumentParser:
         options.add_argument("--month", type=int, required=required)
         return options
 
+    def with_output(options: ArgumentParser) -> ArgumentParser:
+        options.add_argument("--output", help="a new Parquet folder for all rows, instead of showing the first")
+        return options
+
     options = command(deliver)
     options.add_argument("extract", help="a folder with one Parquet table per source")
     options.add_argument("--trips", default="raw_trips", help="the trip table to deliver")
@@ -173,6 +200,7 @@ def _parser() -> ArgumentParser:
     for job in (land, clean):
         with_month(command(job)).set_defaults(year=DEFAULT_YEAR, month=DEFAULT_MONTH)
     with_month(command(build)).add_argument("--full-refresh", action="store_true")
+    command(reprocess)
     with_month(command(reconcile), required=True)
     command(test)
     with_month(command(delete), required=True)
@@ -180,12 +208,13 @@ def _parser() -> ArgumentParser:
     command(segment).add_argument("--keep-model", action="store_true", help="label with the saved model")
     with_month(command(summarize))
 
-    options = command(report)
+    options = with_output(command(report))
     options.add_argument("measures", nargs="+", choices=MEASURES)
     options.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
     options.add_argument("--where", nargs="+", default=[], type=_selection, metavar="ATTRIBUTE=A,B|LOW..HIGH")
     options.add_argument("--role", choices=ROLES, default="pickup", help="the end of a trip that locations describe")
-    options.add_argument("--output", help="a new Parquet folder for all rows, instead of showing the first")
+
+    with_output(with_month(command(show))).add_argument("view", choices=VIEWS, metavar="view", help=", ".join(VIEWS))
 
     options = command(stream)
     options.add_argument("jobs", nargs="+", choices=STREAMS)
@@ -201,8 +230,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = spark or build_session(settings=dict(args.conf))
     try:
-        args.job(Lakehouse(spark or build_session(settings=dict(args.conf)), args.lake), args)
+        args.job(Lakehouse(spark, args.lake, args.borough_order), args)
     except (quality.QualityFailure, MissingDelivery) as failure:
         log.error("%s", failure)
         return 1

@@ -13,7 +13,7 @@ from farehouse.sources import files
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a projection of stored rows for broadcast if the files behind it are small.
 
     A larger lookup, or one whose size no file shows, is left to an ordinary shuffle join, whose hot
@@ -21,5 +21,5 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     """
     paths = lookup.inputFiles()
     running_bytes = accumulate(files.size(lookup.sparkSession, unquote(path)) for path in paths)
-    is_small = bool(paths) and all(total <= limit_bytes for total in running_bytes)
+    is_small = bool(paths) and all(total <= BROADCAST_LIMIT_BYTES for total in running_bytes)
     return F.broadcast(lookup) if is_small else lookup

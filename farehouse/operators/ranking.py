@@ -14,6 +14,7 @@ from farehouse.sources.scratch import materialize
 # The most values of one group that a single task is asked to sort.
 MAX_SORTED_VALUES = 1_000_000
 HISTOGRAM_BUCKETS = 1024
+SALTED_PARTS = 1024
 
 
 def top_per_group(
@@ -21,11 +22,17 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark applies such a filter before the shuffle as well (for counts up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`), so each task sends at most `count` rows of a hot group.
+    For a small count Spark applies the limit before the shuffle as well, so each task sends at most `count`
+    rows of a hot group. For a larger one the group is first cut down in salted parts.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+
+    def first_of(candidates: DataFrame, *part: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+        return candidates.withColumn(rank, position).where(F.col(rank) <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_of(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTED_PARTS)))
+    return first_of(rows, *group)
 
 
 def lower_medians(

@@ -15,7 +15,7 @@ from farehouse.months import MONTH_COLUMNS, Month, in_months, months_of, resolve
 from farehouse.operators.cleaning import silver_rows
 from farehouse.operators.dedupe import without_lineage
 from farehouse.operators.modeling import derive_fact
-from farehouse.operators.rules import ID_RANGE_RULES, TRIP_RULES
+from farehouse.operators.rules import ID_RANGE_RULES
 from farehouse.operators.totals import tally, totals_by_month
 from farehouse.plans import catalog, gold, monthly, quality, reprocess, silver
 from farehouse.plans.bronze import land_month
@@ -94,7 +94,7 @@ def silver_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, what moving from the earlier edition of the rules to the present one does to silver."""
     lake = lake_with_bronze(Extract(spark, data_dir))
     silver.clean_months(lake, lake.bronze.months(), ID_RANGE_RULES)
-    return as_source_month(reprocess.apply_rules(lake, TRIP_RULES))
+    return as_source_month(reprocess.apply_rules(lake))
 
 
 def silver_zone_revision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from farehouse.sources.schemas import ZONE_NAMES
 from farehouse.sources.scratch import materialize
 
 
-def apply_rules(lake: Lakehouse, rules: Sequence[Rule]) -> DataFrame:
+def apply_rules(lake: Lakehouse, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
     """Clean every month of bronze under `rules`. Returns per month the rows that left and entered silver.
 
     The movements come from judging the stored rows by the new rules beforehand, which takes a scan where

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import source_year_month
 from farehouse.functions.columns import named
 from farehouse.functions.numbers import bin_start
-from farehouse.months import MONTH_COLUMNS
+from farehouse.months import MONTH_COLUMNS, Month
 from farehouse.operators import modeling
 from farehouse.operators.lookups import broadcast_if_small
 from farehouse.plans.lakehouse import Lakehouse
@@ -90,9 +90,9 @@ class Star:
     payment_types: Callable[[], DataFrame]
 
     @classmethod
-    def from_lake(cls, lake: Lakehouse) -> Star:
-        """The stored star schema. Reports on it scan only the fact columns and months that they use."""
-        return cls(lake.fact.read(), lake.dim_date.read, lake.dim_location.read, lake.dim_payment_type.read)
+    def from_lake(cls, lake: Lakehouse, months: Collection[Month] | None = None) -> Star:
+        """The stored star schema, or some months of it. Reports scan only the fact columns and months they use."""
+        return cls(lake.fact.read(months), lake.dim_date.read, lake.dim_location.read, lake.dim_payment_type.read)
 
     @classmethod
     def from_extract(cls, spark: SparkSession, data_dir: str, trips: str = "raw_trips") -> Star:

@@ -33,6 +33,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def without_automatic_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Plans as for large tables: nothing is broadcast unless the library asks for it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_extract() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -9,7 +9,7 @@ from farehouse.cli import main
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.sources import schemas
 from farehouse.sources.literals import literal_rows
-from tests.builders import AUGUST, FEBRUARY, JANUARY, deliver, fares, trip
+from tests.builders import AUGUST, FEBRUARY, JANUARY, deliver, fares, frame, trip
 from tests.compare import assert_same_rows, values
 
 
@@ -53,6 +53,18 @@ def test_a_failed_gate_or_a_missing_month_shows_in_the_exit_status(spark, lake,
     assert values(lake.daily_mart.read(), "trip_count") == [1]
 
 
+def test_a_new_zone_releases_its_trips_into_the_reports(spark, lake, tmp_path):
+    lake.bronze.put_months(frame(spark, [trip(JANUARY, pulocationid=7), trip(FEBRUARY)]))
+    assert command(lake, "clean") == 0
+    with open(lake.landing.lookup_path("zone_lookup"), "a") as file:
+        file.write("7,Newtown,Pier,Outer\r\n")
+
+    assert command(lake, "--borough-order Corvane,Newtown reprocess") == 0
+
+    assert command(lake, f"show trips_by_pickup_borough --year 2026 --month 1 --output {tmp_path}/chart") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/chart"), [("Newtown", 2, 1)])
+
+
 def test_streams_catch_up_and_stop(lake):
     deliver(lake.landing, JANUARY, fares(JANUARY, 1, -2))
     assert command(lake, "stream bronze quarantine") == 0

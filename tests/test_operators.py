@@ -1,4 +1,4 @@
-"""Medians, interval peaks and graphs against brute force, on random rows with hot keys."""
+"""Ranks, medians, interval peaks and graphs against brute force, on random rows with hot keys."""
 
 import random
 from collections import defaultdict
@@ -10,13 +10,21 @@ import pytest
 
 from farehouse.operators.graph import link_components, page_rank
 from farehouse.operators.intervals import daily_peak_overlap
-from farehouse.operators.ranking import lower_medians
+from farehouse.operators.ranking import lower_medians, top_per_group
 from farehouse.sources.literals import literal_rows
 from farehouse.sources.schemas import BIGINT, DOUBLE, STRING, WALL_CLOCK, columns
 from tests import brute_force
 from tests.compare import assert_same_rows
 
 
+@pytest.mark.parametrize("count", [2, 1200])
+def test_the_first_rows_of_a_hot_group_and_of_a_null_one(spark, count):
+    rows = spark.range(5000).selectExpr("if(id < 3, NULL, 'hot') AS name", "id")
+    groups = {None: range(3), "hot": range(3, 5000)}
+    expected = [(name, key, rank) for name, keys in groups.items() for rank, key in enumerate(keys[:count], 1)]
+    assert_same_rows(top_per_group(rows, ["name"], ["id"], count, "rank"), expected)
+
+
 @pytest.mark.parametrize("max_sorted", [10_000, 3])
 def test_medians_are_exact_also_where_a_group_is_too_large_to_sort(spark, max_sorted):
     draw = random.Random(1)

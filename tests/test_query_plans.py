@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from farehouse.analytics.sampling import sample_by_borough
 from farehouse.operators import cleaning, modeling
 from farehouse.plans import gold, monthly, quality
 from farehouse.plans.silver import current_zones
@@ -13,6 +14,8 @@ from farehouse.reports import dashboard, flows, trends
 from farehouse.reports.star import Between, Star
 from tests.builders import FEBRUARY, JANUARY, empty_lake, frame, trip
 
+pytestmark = pytest.mark.usefixtures("without_automatic_broadcasts")
+
 
 def plan(rows):
     with redirect_stdout(io.StringIO()) as text:
@@ -38,13 +41,6 @@ def lake(spark, zones, tmp_path_factory):
     return lake
 
 
-@pytest.fixture(autouse=True)
-def as_if_all_tables_were_large(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.parametrize("side", [cleaning.silver_rows, cleaning.quarantine_rows])
 def test_cleaning_shuffles_once_and_only_after_copies_have_collapsed(lake, side):
     steps = operators(side(lake.bronze.read([JANUARY]), current_zones(lake)))
@@ -62,6 +58,11 @@ def test_counting_the_layers_reads_no_column(lake):
     assert re.findall(r"ReadSchema: (.*)", plan(quality.layer_counts(lake, [FEBRUARY]))) == ["struct<>"] * 4
 
 
+def test_a_stratified_sample_is_cut_down_before_a_stratum_meets_in_one_task(lake):
+    steps = operators(sample_by_borough(Star.from_lake(lake)))
+    assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
+
+
 def test_a_report_reads_only_the_columns_that_it_shows(lake):
     scan = fact_scan(Star.from_lake(lake).report(["total_revenue"], ["borough"]))
     assert "ReadSchema: struct<pickup_location_id:bigint,total_amount:double>" in scan

@@ -86,12 +86,13 @@ def test_a_cluster_has_to_name_a_shared_folder():
         shared_folder(cluster)
 
 
-def test_only_a_lookup_that_is_known_to_be_small_is_broadcast(spark):
+def test_only_a_lookup_that_is_known_to_be_small_is_broadcast(spark, monkeypatch):
     computed = spark.range(100)
     stored = materialize(computed, "lookup")
     assert broadcast_if_small(stored) is not stored
-    assert broadcast_if_small(stored, limit_bytes=100) is stored
     assert broadcast_if_small(computed) is computed
+    monkeypatch.setattr("farehouse.operators.lookups.BROADCAST_LIMIT_BYTES", 100)
+    assert broadcast_if_small(stored) is stored
 
 
 def test_concurrent_jobs_all_end_before_an_error_is_raised(spark):
