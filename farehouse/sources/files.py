@@ -1,6 +1,6 @@
-"""The few file operations that the DataFrame API lacks.
+"""How data files are written, and the few file operations that the DataFrame API lacks.
 
-They go through Hadoop's file system, so they reach the same stores, with the same credentials, as Spark.
+These go through Hadoop's file system, so they reach the same stores, with the same credentials, as Spark.
 """
 
 from __future__ import annotations
@@ -15,6 +15,14 @@ from pyspark.sql import SparkSession
 # Spark reads every file of a table whose name starts with neither an underscore nor a dot.
 DATA_FILES = "[!_.]*"
 
+PARQUET_OPTIONS = {
+    # Hex keys are most of silver's and the fact's bytes. Snappy cannot shrink them; the fastest zstd halves them.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Trips compress so well that a row group of the default size holds millions, and only one task can read it.
+    "parquet.block.row.count.limit": "200000",
+}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop `FileSystem` and `Path` of a location."""

@@ -29,9 +29,7 @@ class MissingDelivery(FileNotFoundError):
 
 def stamp_lineage(scanned: DataFrame) -> DataFrame:
     """Record on every row of a file scan, batch or streaming, when it was read and from which file."""
-    return scanned.selectExpr(
-        "*", "current_timestamp() AS ingestion_timestamp", "_metadata.file_path AS source_file"
-    )
+    return scanned.selectExpr("*", "current_timestamp() AS ingestion_timestamp", "_metadata.file_path AS source_file")
 
 
 def with_declared_types(raw: DataFrame) -> DataFrame:
@@ -69,8 +67,8 @@ class Landing:
         They take the place of earlier deliveries of those months, or without `supersede` add to them.
         """
         padded = trips.withColumns({"year": F.lpad("year", 4, "0"), "month": F.lpad("month", 2, "0")})
-        writer = padded.write.mode("overwrite" if supersede else "append").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*MONTH_COLUMNS).parquet(self.trips_path)
+        writer = padded.write.options(**files.PARQUET_OPTIONS, partitionOverwriteMode="dynamic")
+        writer.mode("overwrite" if supersede else "append").partitionBy(*MONTH_COLUMNS).parquet(self.trips_path)
 
     def read_month(self, month: Month) -> DataFrame:
         """One month's files as bronze rows. `year` and `month` are the delivery's, never the pickup's."""

@@ -57,5 +57,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     inputs, and gives the result a measurable size.
     """
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**files.PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

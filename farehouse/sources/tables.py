@@ -22,9 +22,6 @@ SCHEMA_FILE = "_schema.json"
 # Where Spark's streaming file sink records which of a folder's files are committed.
 STREAM_LOG = "_spark_metadata"
 
-# Hex keys are most of silver's and the fact's bytes. Snappy cannot shrink them; the fastest zstd halves them.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
-
 
 def month_folders(spark: SparkSession, root: str, file_pattern: str) -> list[Month]:
     """The months whose folder below `root` holds a matching file, oldest first. No file is opened."""
@@ -131,7 +128,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
         self._require_batch_table()
-        writer = rows.write.mode(mode).options(**PARQUET_OPTIONS, partitionOverwriteMode=overwrite_scope)
+        writer = rows.write.mode(mode).options(**files.PARQUET_OPTIONS, partitionOverwriteMode=overwrite_scope)
         # Writes that share an attempt number share a work folder, and would commit what a crashed one left there.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self.partition_columns).parquet(self.path)

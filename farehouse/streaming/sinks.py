@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from farehouse.sources.tables import PARQUET_OPTIONS, MonthlyTable
+from farehouse.sources.files import PARQUET_OPTIONS
+from farehouse.sources.tables import MonthlyTable
 
 # State lives in RocksDB, off the heap, and each batch checkpoints only its changes.
 STATE_SETTINGS = {
