@@ -19,7 +19,7 @@ from farehouse.operators.rules import TRIP_RULES, Rule
 from farehouse.plans import gold
 from farehouse.plans.bronze import land_month
 from farehouse.plans.lakehouse import Lakehouse
-from farehouse.plans.quality import QualityFailure, require_cleaned, require_star_tests_pass
+from farehouse.plans.quality import QualityFailure, require_cleaned, require_loaded, require_star_tests_pass
 from farehouse.plans.run_log import FAILED, SUCCESS, Run, log_runs
 from farehouse.plans.silver import clean_month, merge_delivery
 from farehouse.sources.landing import MissingDelivery
@@ -99,19 +99,20 @@ def run_month(
 
 
 def _load(lake: Lakehouse, month: Month, options: RunOptions) -> None:
-    attempt = options.attempt
+    attempt, scope = options.attempt, Scope(options.scope)
     attempt(land_month, lake, *month)
     cleaned = attempt(clean_month, lake, *month, options.rules)
     attempt(require_cleaned, lake, month, cleaned.repeats)
-    match Scope(options.scope):
+    match scope:
         case Scope.ALL:
             attempt(gold.build_star, lake, *month)
-            attempt(require_star_tests_pass, lake)
         case Scope.MONTH:
             attempt(gold.refresh_star, lake, [month])
-            attempt(require_star_tests_pass, lake, [month])
         case Scope.FACT:
             attempt(gold.load_fact_months, lake, [month])
+    attempt(require_loaded, lake, month)
+    if scope != Scope.FACT:
+        attempt(require_star_tests_pass, lake, None if scope == Scope.ALL else [month])
 
 
 def serve_requests(lake: Lakehouse, requests: DataFrame, options: RunOptions = BACKFILL_RUN) -> list[Run]:
@@ -120,12 +121,8 @@ def serve_requests(lake: Lakehouse, requests: DataFrame, options: RunOptions = B
     Triggers are served by logical date, then run id. Loading a month twice changes nothing, so its first
     trigger also answers the later ones. A month without files fails, changes nothing and stops no other.
     """
-    first_triggers = (
-        resolve_requests(requests)
-        .where("raw_folder IS NOT NULL")
-        .groupBy(*MONTH_COLUMNS)
-        .agg(F.min(F.struct("logical_date", "run_id")).alias("trigger"))
-    )
+    months = resolve_requests(requests).groupBy(*MONTH_COLUMNS)
+    first_triggers = months.agg(F.min(F.struct("logical_date", "run_id")).alias("trigger"))
     runs = []
     for year, month, trigger in sorted(first_triggers.collect(), key=lambda row: row.trigger):
         try:

@@ -79,6 +79,13 @@ def require_cleaned(lake: Lakehouse, month: Month, repeats: int) -> None:
         raise QualityFailure(f"The layers of {month} do not reconcile: {counts.asDict()} with {repeats} repeats.")
 
 
+def require_loaded(lake: Lakehouse, month: Month) -> None:
+    """Raise `QualityFailure` unless the fact has as many rows of the month as silver."""
+    counts = layer_counts(lake, [month]).first()
+    if counts.fact_rows != counts.silver_rows:
+        raise QualityFailure(f"The fact does not match silver in {month}: {counts.asDict()}.")
+
+
 def star_test_results(lake: Lakehouse, months: Collection[Month] | None = None) -> DataFrame:
     """The outcome of every dataset test on the stored star schema, for the whole fact or some months of it.
 

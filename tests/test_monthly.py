@@ -38,15 +38,19 @@ def test_a_scheduled_run_builds_every_model_and_logs_its_counts(lake):
     assert entry == ("may", *JANUARY, 4, 2, 1, 2, SUCCESS, pytest.approx(run.seconds, abs=0.006))
 
 
-def test_a_lost_row_stops_the_run_before_the_star_schema(lake, monkeypatch):
-    deliver(lake.landing, JANUARY, [trip(tip_amount=1.0), trip(tip_amount=2.0)])
-    write = lake.silver.replace_months
-    monkeypatch.setattr(lake.silver, "replace_months", lambda rows, months: write(rows.where("tip_amount = 1"), months))
-
-    run = run_month(lake, *JANUARY)
-
-    assert "do not reconcile" in run.problem
-    assert not lake.fact.exists()
+@pytest.mark.parametrize(
+    ("layer", "problem", "loaded_months"), [("silver", "do not reconcile", []), ("fact", "does not match", [JANUARY])]
+)
+def test_a_lost_row_stops_the_run_at_the_next_gate(lake, monkeypatch, layer, problem, loaded_months):
+    deliver(lake.landing, JANUARY, fares(JANUARY, 1, 2))
+    table = lake.layers[layer]
+    write = table.replace_months
+    monkeypatch.setattr(table, "replace_months", lambda rows, months: write(rows.where("fare_amount = 1"), months))
+
+    run = run_month(lake, *JANUARY, options=RunOptions(Scope.MONTH))
+
+    assert problem in run.problem
+    assert lake.fact.months() == loaded_months
     assert values(lake.run_log.read(), "run_status") == [FAILED]
 
 
@@ -95,6 +99,7 @@ def test_requests_are_served_in_order_once_per_month_and_past_a_missing_one(spar
         deliver(lake.landing, month, [trip(month)])
     requests = [
         ("backfill", datetime(2026, 7, 1), *AUGUST),
+        ("mistyped", datetime(2026, 9, 1), 2026, 13),
         ("again", datetime(2026, 8, 1), *JANUARY),
         ("unpublished", datetime(2026, 6, 1), None, None),
         ("scheduled", datetime(2026, 5, 1), None, None),
@@ -102,8 +107,8 @@ def test_requests_are_served_in_order_once_per_month_and_past_a_missing_one(spar
 
     runs = serve_requests(lake, literal_rows(spark, requests, schemas.RUN_REQUESTS))
 
-    outcomes = [(run.run_id, run.status) for run in runs]
-    assert outcomes == [("scheduled", SUCCESS), ("unpublished", FAILED), ("backfill", SUCCESS)]
+    assert [run.run_id for run in runs] == ["scheduled", "unpublished", "backfill", "mistyped"]
+    assert [run.status for run in runs] == [SUCCESS, FAILED, SUCCESS, FAILED]
     assert lake.fact.months() == [AUGUST, JANUARY]
 
 
