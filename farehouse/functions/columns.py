@@ -1,4 +1,4 @@
-"""Helpers for naming and ordering columns."""
+"""Helpers for writing, naming and ordering columns."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def double_literal(value: float) -> str:
+    """A finite number as an SQL double, to the last bit."""
+    return f"{float(value)!r}D"
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns, each under its keyword."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

@@ -2,33 +2,27 @@
 
 Spark ML's KMeans fits one start at a time and cannot continue from given clusters, so the best of ten
 starts would read the data several hundred times. Here an iteration is one aggregation that serves any
-number of models, and only a count and a mean per cluster leave the executors. Starts are prepared on a
-coarse grid of bounded size, much as k-means|| prepares them on its candidates, so few iterations remain.
+number of models, and only a count and a mean per cluster leave the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from farehouse.functions.columns import named
-from farehouse.operators.kmeans_starts import starting_centers
+from farehouse.functions.columns import double_literal, named
+from farehouse.operators.kmeans_starts import Grid
 
 MAX_ITERATIONS = 300
 
 # A fit has converged when all but this share of the rows are nearest their own cluster's mean.
 TOLERANCE = 0.002
 
-# The grid's cells per standard deviation near the origin, and the numbers of cells at which that is adjusted.
-GRID_RESOLUTION = 8.0
-FINEST_GRID_RESOLUTION = 1e6
-MIN_GRID_CELLS = 64
-MAX_GRID_CELLS = 8192
-
 
 @dataclass(frozen=True, eq=False)
 class Scaling:
@@ -47,12 +41,17 @@ class Scaling:
         means, deviations = np.array(rows.selectExpr(*moments).first()).T
         return cls(features, means, deviations)
 
+    @property
+    def axes(self) -> list[str]:
+        """The columns that hold the standardised features."""
+        return [f"_scaled_{feature}" for feature in self.features]
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the standardised features as `_z0`, `_z1` and so on. The features must be finite."""
+        """Add the `axes`. The features must be finite."""
         # Declaring them non-null keeps the generated distance code small enough for the JIT compiler.
         scaled = (
-            f"coalesce(({feature} - {_double(mean)}) / {_double(deviation)}, 0) AS _z{axis}"
-            for axis, (feature, mean, deviation) in enumerate(zip(self.features, self.means, self.deviations))
+            f"coalesce(({feature} - {double_literal(mean)}) / {double_literal(deviation)}, 0) AS {axis}"
+            for axis, feature, mean, deviation in zip(self.axes, self.features, self.means, self.deviations)
         )
         return rows.selectExpr("*", *scaled)
 
@@ -72,7 +71,7 @@ class Model:
         """Add `cluster`: the number of the nearest center, ties going to the lower number."""
         if len(self.centers) == 0:
             return rows.withColumn("cluster", F.lit(None).cast("int"))
-        centers = [[_double(value) for value in center] for center in self.centers]
+        centers = [dict(zip(self.scaling.axes, map(double_literal, center))) for center in self.centers]
         return _with_nearest(self.scaling.apply(rows), centers, "cluster").select(*rows.columns, "cluster")
 
 
@@ -90,35 +89,58 @@ class _Assignment:
     """What assigning all rows to `centers` gives. `means` belong to the `occupied` clusters."""
 
     centers: np.ndarray
-    occupied: np.ndarray
+    occupied: list[int]
     means: np.ndarray
     size: int
     cost: float
     moved: int
 
+    @classmethod
+    def from_totals(cls, centers: np.ndarray, clusters: Sequence[Row]) -> _Assignment:
+        occupied = [cluster.number for cluster in clusters]
+        sizes = [cluster.size for cluster in clusters]
+        means = np.array([cluster.mean for cluster in clusters])
+        # Distances were measured to the centers; to the means they are smaller by this much.
+        excess = float(np.dot(sizes, np.square(means - centers[occupied]).sum(axis=1)))
+        cost = max(sum(cluster.distances for cluster in clusters) - excess, 0.0)
+        return cls(centers, occupied, means, sum(sizes), cost, sum(cluster.moved for cluster in clusters))
+
+    @property
+    def sorted_means(self) -> np.ndarray:
+        return np.array(sorted(self.means.tolist()))
+
+    @property
+    def is_in_order(self) -> bool:
+        """Whether the clusters are numbered by their means, with no number skipped."""
+        return len(self.occupied) == len(self.centers) and np.array_equal(self.means, self.sorted_means)
+
 
 def fit(
     rows: DataFrame, features: Sequence[str], cluster_counts: Sequence[int], starts: int, seed: int
 ) -> dict[int, Fit]:
     """For each cluster count, the best of `starts` starts on the standardised features.
 
+    The starts are proposed from a grid that sums up all rows. They are compared on the rows themselves, and
+    the best is iterated on them until it converges. `rows` is read once per iteration, so it should be stored.
+
     Clusters are numbered by ascending mean of the first feature, then of the next. The cost never rises
-    with the count. `rows` is read once per iteration, so it should be stored.
+    with the count.
     """
     scaling = Scaling.fit(rows, features)
-    points = scaling.apply(rows.select(*features)).drop(*features)
-    cells, weights = _grid(points)
-    if len(cells) == 0:
-        return {count: Fit(Model(scaling, cells), 0, 0.0) for count in cluster_counts}
+    points = scaling.apply(rows).select(*scaling.axes)
+    grid = Grid.of(points)
+    if len(grid.means) == 0:
+        return {count: Fit(Model(scaling, grid.means), 0, 0.0) for count in cluster_counts}
 
-    counts = sorted(cluster_counts)
-    candidates = [(k, start) for k in counts for start in starting_centers(cells, weights, k, starts, seed)]
-    tried = _assign(points, [start for _, start in candidates])
-    winners = [_cheapest(a for (k, _), a in zip(candidates, tried) if k == count) for count in counts]
+    proposals = {count: grid.starting_centers(count, starts, seed) for count in sorted(cluster_counts)}
+    tried = iter(_assign(points, [centers for proposed in proposals.values() for centers in proposed]))
+    converged = _converge(points, [_cheapest(next(tried) for _ in proposed) for proposed in proposals.values()])
 
-    converged = _converge(points, winners)
-    best = [_cheapest(converged[: index + 1]) for index in range(len(counts))]
-    return {count: Fit(Model(scaling, a.centers), a.size, a.cost) for count, a in zip(counts, best)}
+    fits = {}
+    for position, count in enumerate(proposals, 1):
+        best = _cheapest(converged[:position])
+        fits[count] = Fit(Model(scaling, best.centers), best.size, best.cost)
+    return fits
 
 
 def refine(rows: DataFrame, features: Sequence[str], initial_cluster: Column, iterations: int) -> DataFrame:
@@ -129,14 +151,13 @@ def refine(rows: DataFrame, features: Sequence[str], initial_cluster: Column, it
     """
     scaling = Scaling.fit(rows, features)
     scaled = scaling.apply(rows)
-    points = scaled.drop(*rows.columns)
-    initial = np.array(sorted(scaled.groupBy(initial_cluster).avg(*points.columns).collect()))
-    if len(initial) == 0:
+    initial = np.array(sorted(scaled.groupBy(initial_cluster).avg(*scaling.axes).collect()))
+    if len(initial) == 0 or iterations == 0:
         return rows.withColumn("cluster", initial_cluster)
 
     numbers, centers = initial[:, 0].astype(int), initial[:, 1:]
     for _ in range(iterations - 1):
-        (assignment,) = _assign(points, [centers])
+        (assignment,) = _assign(scaled.select(*scaling.axes), [centers])
         numbers, centers = numbers[assignment.occupied], assignment.means
     labelled = Model(scaling, centers).label(rows)
     return labelled.withColumn("cluster", F.get(F.lit(numbers.tolist()), "cluster"))
@@ -146,95 +167,77 @@ def _cheapest(assignments: Iterable[_Assignment]) -> _Assignment:
     return min(assignments, key=lambda assignment: assignment.cost)
 
 
-def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All rows summed up as the means and row counts of the cells of a grid that widens away from the origin.
-
-    The grid is made finer while it has too few cells, as when one extreme row squeezes the rest together,
-    and coarser while it has too many to collect.
-    """
-    resolution = GRID_RESOLUTION
-    cells = _cells(points, resolution)
-    while len(cells) < min(MIN_GRID_CELLS, cells[:, -1].sum()) and resolution < FINEST_GRID_RESOLUTION:
-        resolution *= 32
-        cells = _cells(points, resolution)
-    while len(cells) > MAX_GRID_CELLS:
-        resolution /= 2
-        cells = _cells(points, resolution)
-    return cells[:, :-1], cells[:, -1]
-
-
-def _cells(points: DataFrame, resolution: float) -> np.ndarray:
-    """Each cell's mean, followed by its row count. One cell more than the most allowed is enough to tell."""
-    position = {f"cell{axis}": f"floor(asinh({axis}) * {_double(resolution)})" for axis in points.columns}
-    summary = points.groupBy(*named(**position)).agg(*map(F.avg, points.columns), F.count("*"))
-    cells = np.array(sorted(summary.limit(MAX_GRID_CELLS + 1).collect()), dtype=float)
-    return cells.reshape(-1, len(summary.columns))[:, len(position) :]
-
-
 def _converge(points: DataFrame, assignments: Sequence[_Assignment]) -> list[_Assignment]:
-    """Iterate each model until moving its centers to their means would reassign hardly any row."""
-    results = list(assignments)
-    unsettled = list(range(len(results)))
+    """Iterate each model until it is in order and moving its centers to their means would reassign hardly any row."""
+    results = dict(enumerate(assignments))
+    unsettled = dict(results)
     for _ in range(MAX_ITERATIONS):
+        following = _assign(
+            points,
+            [assignment.sorted_means for assignment in unsettled.values()],
+            previous=[assignment.centers for assignment in unsettled.values()],
+        )
+        unsettled = {
+            model: after
+            for (model, before), after in zip(unsettled.items(), following)
+            if after.moved > TOLERANCE * after.size or not before.is_in_order
+        }
         if not unsettled:
             break
-        current = [results[index] for index in unsettled]
-        # Sorting renumbers clusters whose means have changed places, and their rows then count as moved.
-        means = [a.means[np.lexsort(a.means.T[::-1])] for a in current]
-        following = dict(zip(unsettled, _assign(points, means, previous=[a.centers for a in current])))
-        unsettled = [index for index, a in following.items() if a.moved > TOLERANCE * a.size]
-        for index in unsettled:
-            results[index] = following[index]
-    return results
+        results.update(unsettled)
+    return list(results.values())
 
 
 def _assign(
     points: DataFrame, models: Sequence[np.ndarray], previous: Sequence[np.ndarray] | None = None
 ) -> list[_Assignment]:
     """In one pass, assign every row under each set of centers, counting moves from its `previous` set."""
-    axes = points.columns
-    center_sets = {"cluster": models} if previous is None else {"cluster": models, "former": previous}
-    slots = range(max(len(centers) for sets in center_sets.values() for centers in sets))
-
-    # The centers enter as data rather than as constants in the code, which is therefore compiled once.
-    # A model with fewer centers repeats its last, and a repeat never wins a tie.
-    def coordinates(model: int) -> str:
-        return ", ".join(
-            f"{_double(value)} AS {name}{slot}{axis}"
-            for name, sets in center_sets.items()
-            for slot in slots
-            for axis, value in zip(axes, sets[model][min(slot, len(sets[model]) - 1)])
-        )
-
-    structs = (f"struct({model} AS model, {coordinates(model)})" for model in range(len(models)))
-    assigned = points.selectExpr("*", f"inline(array({', '.join(structs)}))")
-    for name in center_sets:
-        assigned = _with_nearest(assigned, [[f"{name}{slot}{axis}" for axis in axes] for slot in slots], name)
-    totals = assigned.groupBy("model", "cluster").agg(
+    center_sets = {"number": models} if previous is None else {"number": models, "former": previous}
+    totals = _under_each_model(points, center_sets).groupBy("model", "number")
+    totals = totals.agg(
         *named(
             size="count(*)",
-            distance="sum(cluster_distance)",
-            moved="0" if previous is None else "count_if(cluster <> former)",
+            distances="sum(number_distance)",
+            moved="0" if previous is None else "count_if(number <> former)",
         ),
-        *map(F.avg, axes),
+        F.array(*map(F.avg, points.columns)).alias("mean"),
     )
-    table = np.array(sorted(totals.collect()), dtype=float)
-    return [_assignment(centers, table[table[:, 0] == model, 1:]) for model, centers in enumerate(models)]
+    clusters = defaultdict(list)
+    for cluster in sorted(totals.collect()):
+        clusters[cluster.model].append(cluster)
+    return [_Assignment.from_totals(centers, clusters[model]) for model, centers in enumerate(models)]
+
+
+def _under_each_model(points: DataFrame, center_sets: Mapping[str, Sequence[np.ndarray]]) -> DataFrame:
+    """Repeat each row per `model`, and add under each name its nearest among that model's centers of that name.
 
+    The centers enter as data rather than as constants in the generated code, which is therefore compiled
+    once for all iterations. A model with fewer centers repeats its last, and a repeat never wins a tie.
+    """
+    slots = range(max(len(centers) for models in center_sets.values() for centers in models))
+    fields = {
+        name: [{axis: f"{name}{slot}{axis}" for axis in points.columns} for slot in slots] for name in center_sets
+    }
+    field_names = ["model", *(field for centers in fields.values() for center in centers for field in center.values())]
+
+    def record(model: int, sets: Sequence[np.ndarray]) -> str:
+        coordinates = np.ravel([centers.take(slots, axis=0, mode="clip") for centers in sets])
+        return f"struct({model}, {', '.join(map(double_literal, coordinates))})"
+
+    records = ", ".join(record(model, sets) for model, sets in enumerate(zip(*center_sets.values())))
+    repeated = points.selectExpr("*", f"inline(array({records})) AS ({', '.join(field_names)})")
+    for name, centers in fields.items():
+        repeated = _with_nearest(repeated, centers, name)
+    return repeated
 
-def _assignment(centers: np.ndarray, totals: np.ndarray) -> _Assignment:
-    (occupied, sizes, distances, moved), means = totals[:, :4].T, totals[:, 4:]
-    occupied = occupied.astype(int)
-    # Distances were measured to the centers; to the means they are smaller by this much.
-    excess = sizes @ np.square(means - centers[occupied]).sum(axis=1)
-    cost = max(float(distances.sum() - excess), 0.0)
-    return _Assignment(centers, occupied, means, int(sizes.sum()), cost, int(moved.sum()))
 
+def _with_nearest(points: DataFrame, centers: Sequence[Mapping[str, str]], name: str) -> DataFrame:
+    """Add the index of the nearest center as `name`, and the squared distance to it as `<name>_distance`.
 
-def _with_nearest(points: DataFrame, centers: Sequence[Sequence[str]], name: str) -> DataFrame:
-    """Add the index of the nearest center as `name`, and the squared distance to it as `<name>_distance`."""
+    A center gives for each axis the SQL of its coordinate.
+    """
     distances = {
-        f"_to{index}": " + ".join(f"(_z{axis} - {at}) * (_z{axis} - {at})" for axis, at in enumerate(center))
+        f"_to{index}": " + ".join(f"({axis} - {at}) * ({axis} - {at})" for axis, at in center.items())
         for index, center in enumerate(centers)
     }
     choices = " ".join(f"WHEN {distance} THEN {index}" for index, distance in enumerate(distances))
@@ -243,8 +246,3 @@ def _with_nearest(points: DataFrame, centers: Sequence[Sequence[str]], name: str
         .selectExpr("*", f"least(double('inf'), {', '.join(distances)}) AS {name}_distance")
         .selectExpr(f"* EXCEPT ({', '.join(distances)})", f"CASE {name}_distance {choices} END AS {name}")
     )
-
-
-def _double(value: float) -> str:
-    """An exact SQL literal."""
-    return f"{float(value)!r}D"

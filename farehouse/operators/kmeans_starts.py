@@ -1,48 +1,93 @@
-"""Starting centers for k-means, proposed from the few thousand weighted cells of a grid."""
+"""Starting centers for k-means.
+
+As in k-means||, they are chosen from a weighted summary of bounded size. Here that is a grid, which takes
+one aggregation and serves every start and every cluster count.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.functions.columns import double_literal, named
+
+# The grid's cells per standard deviation near the origin, and the numbers of cells at which that is adjusted.
+RESOLUTION = 8.0
+FINEST_RESOLUTION = 1e6
+MIN_CELLS = 64
+MAX_CELLS = 8192
 
 MAX_ITERATIONS = 100
 
 
-def starting_centers(cells: np.ndarray, weights: np.ndarray, count: int, starts: int, seed: int) -> list[np.ndarray]:
-    """The distinct sets of at most `count` centers on which `starts` starts settle, each in sorted order.
+@dataclass(frozen=True, eq=False)
+class Grid:
+    """All rows summed up as the mean and the row count of each cell that holds any."""
+
+    means: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, points: DataFrame) -> Grid:
+        """The grid of standardised points. Its cells widen away from the origin.
 
-    The first start slices the cells by their first coordinate into parts of equal weight; the others are
-    drawn by k-means++.
-    """
-    random = np.random.default_rng(seed)
-    labelings = [_slices(cells, weights, count), *(_draw(cells, weights, count, random) for _ in range(starts - 1))]
-    settled = {tuple(sorted(map(tuple, _settle(cells, weights, labels)))) for labels in labelings}
-    return [np.array(centers) for centers in sorted(settled)]
+        It is made finer while it has too few cells, as when one extreme row squeezes the rest together,
+        and coarser while it has too many to collect.
+        """
+        resolution = RESOLUTION
+        cells = _cells(points, resolution)
+        while len(cells) < min(MIN_CELLS, cells[:, -1].sum()) and resolution < FINEST_RESOLUTION:
+            resolution *= 32
+            cells = _cells(points, resolution)
+        while len(cells) > MAX_CELLS:
+            resolution /= 2
+            cells = _cells(points, resolution)
+        return cls(cells[:, :-1], cells[:, -1])
 
+    def starting_centers(self, count: int, starts: int, seed: int) -> list[np.ndarray]:
+        """The distinct sets of at most `count` centers on which `starts` starts settle, each in sorted order.
 
-def _slices(cells: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    order = np.argsort(cells[:, 0], kind="stable")
-    share_before = (np.cumsum(weights[order]) - weights[order]) / weights.sum()
-    return (share_before * count).astype(int)[np.argsort(order)]
+        The first start slices the cells by their first coordinate into parts of equal weight; the others are
+        drawn by k-means++.
+        """
+        random = np.random.default_rng(seed)
+        labelings = [self._slices(count), *(self._draw(count, random) for _ in range(starts - 1))]
+        settled = {tuple(sorted(map(tuple, self._settle(labels)))) for labels in labelings}
+        return [np.array(centers) for centers in sorted(settled)]
 
+    def _slices(self, count: int) -> np.ndarray:
+        order = np.argsort(self.means[:, 0], kind="stable")
+        share_before = (np.cumsum(self.weights[order]) - self.weights[order]) / self.weights.sum()
+        return (share_before * count).astype(int)[np.argsort(order)]
 
-def _draw(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    chosen, odds = [], weights
-    while len(chosen) < count and odds.any():
-        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
-        odds = weights * _squared_distances(cells, cells[chosen]).min(axis=0)
-    return _squared_distances(cells, cells[chosen]).argmin(axis=0)
+    def _draw(self, count: int, random: np.random.Generator) -> np.ndarray:
+        chosen, odds = [], self.weights
+        while len(chosen) < count and odds.any():
+            chosen.append(random.choice(len(odds), p=odds / odds.sum()))
+            odds = self.weights * self._squared_distances(self.means[chosen]).min(axis=0)
+        return self._squared_distances(self.means[chosen]).argmin(axis=0)
 
+    def _settle(self, labels: np.ndarray) -> np.ndarray:
+        for _ in range(MAX_ITERATIONS):
+            sizes = np.bincount(labels, self.weights)
+            sums = np.column_stack([np.bincount(labels, self.weights * axis) for axis in self.means.T])
+            centers = sums[sizes > 0] / sizes[sizes > 0, None]
+            before, labels = labels, self._squared_distances(centers).argmin(axis=0)
+            if np.array_equal(before, labels):
+                break
+        return centers
 
-def _settle(cells: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        sizes = np.bincount(labels, weights)
-        sums = np.column_stack([np.bincount(labels, weights * axis) for axis in cells.T])
-        centers = sums[sizes > 0] / sizes[sizes > 0, None]
-        before, labels = labels, _squared_distances(cells, centers).argmin(axis=0)
-        if np.array_equal(before, labels):
-            break
-    return centers
+    def _squared_distances(self, centers: np.ndarray) -> np.ndarray:
+        """One row per center, one column per cell."""
+        return sum(np.square(cells - at[:, None]) for cells, at in zip(self.means.T, centers.T))
 
 
-def _squared_distances(cells: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return sum(np.square(cells[:, axis] - centers[:, axis, None]) for axis in range(cells.shape[1]))
+def _cells(points: DataFrame, resolution: float) -> np.ndarray:
+    """Each cell's mean, followed by its row count. One cell beyond `MAX_CELLS` shows that there are too many."""
+    position = {f"cell{axis}": f"floor(asinh({axis}) * {double_literal(resolution)})" for axis in points.columns}
+    summary = points.groupBy(*named(**position)).agg(*map(F.avg, points.columns), F.count("*"))
+    cells = np.array(sorted(summary.limit(MAX_CELLS + 1).collect()), dtype=float)
+    return cells.reshape(-1, len(summary.columns))[:, len(position) :]

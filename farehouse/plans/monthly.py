@@ -57,7 +57,7 @@ class RunOptions:
             except QualityFailure:
                 raise
             except Exception as error:
-                log.info("A step failed and is tried again: %s", error)
+                log.info("A step failed and is tried again in %g seconds: %s", self.pause_seconds, error)
                 time.sleep(self.pause_seconds)
         return step(*arguments)
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from farehouse.sources.files import PARQUET_OPTIONS
 from farehouse.sources.tables import MonthlyTable
 
-# State lives in RocksDB, off the heap, and each batch checkpoints only its changes.
+# Unless the session says otherwise, state lives in RocksDB, off the heap, and a batch checkpoints only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,7 +81,7 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 def _start(table: MonthlyTable, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
     trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
-    overrides = dict(STATE_SETTINGS)
+    overrides = {key: table.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
     if settings.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     with _overridden(table.spark, overrides):

@@ -5,7 +5,7 @@ import pytest
 
 from farehouse.analytics import queries, segments
 from farehouse.analytics.segments import BAND_LIMITS
-from farehouse.operators import kmeans
+from farehouse.operators import kmeans, kmeans_starts
 from farehouse.operators.modeling import derive_fact
 from farehouse.sources.literals import literal_rows
 from farehouse.sources.schemas import DOUBLE, columns
@@ -121,6 +121,14 @@ def test_k_means_on_degenerate_rows(spark, points, labels):
     assert [row.cluster for row in model.label(rows).collect()] == labels
 
 
+def test_a_grid_with_too_many_cells_is_coarsened_and_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(kmeans_starts, "MAX_CELLS", 100)
+    points = np.random.default_rng(6).normal(size=(2000, 2))
+    grid = kmeans_starts.Grid.of(literal_rows(spark, points, columns(x=DOUBLE, y=DOUBLE)))
+    assert len(grid.means) <= 100 and grid.weights.sum() == len(points)
+    assert grid.weights @ grid.means == pytest.approx(points.sum(axis=0))
+
+
 def test_segments_keep_their_meaning_unless_they_are_refitted(spark, lake, zones):
     def load(month, distances):
         trips = [trip(month, trip_distance=miles) for miles in distances]

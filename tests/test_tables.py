@@ -1,6 +1,7 @@
 """Replacing, widening and upserting Parquet tables."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -51,6 +52,17 @@ def test_appending_does_not_commit_what_a_crashed_write_left_behind(spark, tmp_p
     assert_same_rows(log.read(), STORED[:1])
 
 
+def test_a_task_that_dies_half_way_is_neither_stored_nor_counted_twice(spark, table):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor is gone.")
+
+    numbers = spark.range(50_000, numPartitions=2).selectExpr("int(id) AS value", "2026 AS year", "1 AS month")
+    assert table.replace_months(numbers.mapInArrow(dying_once, numbers.schema), [JANUARY]) == 50_000
+    assert table.read([JANUARY]).count() == 50_000
+
+
 def test_replacing_a_month_leaves_the_files_of_the_others(table, rows):
     february = data_files(f"{table.path}/year=2026/month=2")
     assert table.replace_months(rows(("d", 6, *JANUARY)), [JANUARY]) == 1
