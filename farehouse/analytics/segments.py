@@ -13,7 +13,7 @@ from farehouse.functions.numbers import all_finite
 from farehouse.operators import kmeans
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.sources.literals import literal_rows
-from farehouse.sources.schemas import BIGINT, DOUBLE, INT, STRING, columns
+from farehouse.sources.schemas import BIGINT, DOUBLE, INT, STRING, TRIP_CLUSTERS, columns
 from farehouse.sources.tables import Table
 
 # The segment model: its features, and how k-means is run on them.
@@ -22,6 +22,9 @@ SEGMENT_COUNT = 4
 STARTS = 10
 SEED = 42
 
+# The sweep reports costs, not labels, and costs hardly change once fewer than this share of the trips move.
+SWEEP_TOLERANCE = 0.01
+
 # The upper ends, in miles, of all distance bands but the last.
 BAND_LIMITS = (2, 5, 10)
 
@@ -55,7 +58,7 @@ def publish_segments(lake: Lakehouse, refit: bool = True) -> int:
     if refit:
         save_model(fit_segments(features), lake.segment_model)
     lake.trip_clusters.create()
-    return lake.trip_clusters.overwrite(load_model(lake.segment_model).label(features))
+    return lake.trip_clusters.overwrite(load_model(lake.segment_model).label(features).to(TRIP_CLUSTERS))
 
 
 def save_model(model: kmeans.Model, table: Table) -> None:
@@ -96,7 +99,7 @@ def segment_profiles(features: DataFrame, model: kmeans.Model) -> DataFrame:
 
 def segment_count_sweep(features: DataFrame, up_to: int = 8) -> DataFrame:
     """How much of the variation between trips is explained by 1, 2, ... `up_to` segments."""
-    fits = kmeans.fit(features, FEATURES, range(1, up_to + 1), STARTS, SEED)
+    fits = kmeans.fit(features, FEATURES, range(1, up_to + 1), STARTS, SEED, SWEEP_TOLERANCE)
     costs = literal_rows(features.sparkSession, ((k, fit.size, fit.cost) for k, fit in fits.items()), _SWEEP)
     return costs.withColumn("explained_share", 1 - F.try_divide("within_cost", F.lit(fits[1].cost)))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -116,7 +117,12 @@ class _Assignment:
 
 
 def fit(
-    rows: DataFrame, features: Sequence[str], cluster_counts: Sequence[int], starts: int, seed: int
+    rows: DataFrame,
+    features: Sequence[str],
+    cluster_counts: Sequence[int],
+    starts: int,
+    seed: int,
+    tolerance: float = TOLERANCE,
 ) -> dict[int, Fit]:
     """For each cluster count, the best of `starts` starts on the standardised features.
 
@@ -134,7 +140,8 @@ def fit(
 
     proposals = {count: grid.starting_centers(count, starts, seed) for count in sorted(cluster_counts)}
     tried = iter(_assign(points, [centers for proposed in proposals.values() for centers in proposed]))
-    converged = _converge(points, [_cheapest(next(tried) for _ in proposed) for proposed in proposals.values()])
+    winners = [_cheapest(islice(tried, len(proposed))) for proposed in proposals.values()]
+    converged = _converge(points, winners, tolerance)
 
     fits = {}
     for position, count in enumerate(proposals, 1):
@@ -167,7 +174,7 @@ def _cheapest(assignments: Iterable[_Assignment]) -> _Assignment:
     return min(assignments, key=lambda assignment: assignment.cost)
 
 
-def _converge(points: DataFrame, assignments: Sequence[_Assignment]) -> list[_Assignment]:
+def _converge(points: DataFrame, assignments: Sequence[_Assignment], tolerance: float) -> list[_Assignment]:
     """Iterate each model until it is in order and moving its centers to their means would reassign hardly any row."""
     results = dict(enumerate(assignments))
     unsettled = dict(results)
@@ -180,7 +187,7 @@ def _converge(points: DataFrame, assignments: Sequence[_Assignment]) -> list[_As
         unsettled = {
             model: after
             for (model, before), after in zip(unsettled.items(), following)
-            if after.moved > TOLERANCE * after.size or not before.is_in_order
+            if after.moved > tolerance * after.size or not before.is_in_order
         }
         if not unsettled:
             break
