@@ -1,19 +1,22 @@
 """Row-level changes to monthly tables.
 
-Only the months of a batch are read, and only those in which a stored row gives way are rewritten. A key is
-matched within its month. That is enough for keys that determine their month, as a trip id does.
+The keys that a batch shares with the table are found from the key columns alone. While they are few, no
+stored row is shuffled however large the batch is. Only months in which a stored row gives way are
+rewritten; the others are appended to.
+
+A key is matched within its month. That is enough for keys that determine their month, as a trip id does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.months import MONTH_COLUMNS, months_of
+from farehouse.months import MONTH_COLUMNS, Month, in_months
 from farehouse.operators.dedupe import least_per_key
 from farehouse.operators.lookups import broadcast_if_small
 from farehouse.sources.scratch import temporary_folder
@@ -36,11 +39,12 @@ def upsert(table: MonthlyTable, batch: DataFrame, key: Sequence[str], collisions
         raise ValueError(f"Unknown collision policy {collisions!r}.")
     match = [*key, *MONTH_COLUMNS]
     table.create(batch.schema)
-    with _staged(least_per_key(batch, match) if collisions == "keep_least" else batch) as changes:
-        keys = changes.read().select(*match)
-        if collisions == "error" and (shared := keys.groupBy(*match).count().where("count > 1").first()):
-            raise KeyCollision(f"The batch has several rows for one key: {shared.asDict()}.")
-        _apply(table, changes, keys.distinct() if collisions == "keep_all" else keys)
+    with _staged(least_per_key(batch, match) if collisions == "keep_least" else batch) as (changes, months):
+        if collisions == "error" and (repeated := changes.groupBy(*match).count().where("count > 1").first()):
+            raise KeyCollision(f"The batch has several rows for one key: {repeated.asDict()}.")
+        keys = changes.select(*match).distinct() if collisions == "keep_all" else changes.select(*match)
+        with _staged(_shared_keys(table.read(months), keys)) as (replaced, updated):
+            _apply(table, changes, months, replaced, updated)
 
 
 def upsert_by_precedence(table: MonthlyTable, batch: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> None:
@@ -50,35 +54,43 @@ def upsert_by_precedence(table: MonthlyTable, batch: DataFrame, key: Sequence[st
     """
     match = [*key, *MONTH_COLUMNS]
     table.create(batch.schema)
-    with _staged(least_per_key(batch, match, precedence)) as candidates:
-        offered = candidates.read()
-        rivals = _matching(table.read(candidates.months()), offered.select(*match), "left_semi")
+    with (
+        _staged(least_per_key(batch, match, precedence)) as (offered, months),
+        _staged(_shared_keys(table.read(months), offered.select(*match))) as (contested, contested_months),
+    ):
         # The flag is the last column and null for stored rows, so they win against their own copies.
-        versions = rivals.unionByName(offered.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
-        with _staged(least_per_key(versions, match, precedence).where("_is_new").drop("_is_new")) as changes:
-            _apply(table, changes, changes.read().select(*match))
-
-
-def _apply(table: MonthlyTable, changes: MonthlyTable, keys: DataFrame) -> None:
-    """Put the staged rows in place of the stored ones that have one of their distinct `keys`."""
-    months = set(changes.months())
-    updated = months_of(_matching(table.read(months), keys, "left_semi"))
+        flagged = offered.withColumn("_is_offered", F.lit(True))
+        versions = table.read(contested_months).unionByName(flagged, allowMissingColumns=True)
+        best = least_per_key(_matching(versions, contested, "left_semi"), match, precedence)
+        with _staged(best.where("_is_offered").drop("_is_offered")) as (better, updated):
+            changes = _matching(offered, contested, "left_anti").unionByName(better, allowMissingColumns=True)
+            _apply(table, changes, months, better.select(*match), updated)
+
+
+def _apply(
+    table: MonthlyTable, changes: DataFrame, months: Collection[Month], replaced: DataFrame, updated: Collection[Month]
+) -> None:
+    """Add the `changes`, which lie in `months`, and take out the `replaced` keys, which lie in the `updated` ones."""
     if updated:
-        kept = _matching(table.read(updated), keys, "left_anti")
-        table.replace_months(kept.unionByName(changes.read(updated), allowMissingColumns=True), updated)
-    if extended := months.difference(updated):
-        table.append(changes.read(extended))
+        kept = _matching(table.read(updated), replaced, "left_anti")
+        table.replace_months(kept.unionByName(changes.where(in_months(updated)), allowMissingColumns=True), updated)
+    if extended := set(months).difference(updated):
+        table.append(changes.where(in_months(extended)))
 
 
 @contextmanager
-def _staged(batch: DataFrame) -> Iterator[MonthlyTable]:
-    """Compute the batch once, into a table that tells its months and its size."""
-    with temporary_folder(batch.sparkSession, "batch") as folder:
-        staging = MonthlyTable(batch.sparkSession, f"{folder}/rows")
-        staging.overwrite(batch)
-        yield staging
+def _staged(rows: DataFrame) -> Iterator[tuple[DataFrame, list[Month]]]:
+    """Compute the rows once, learning their months and their size."""
+    with temporary_folder(rows.sparkSession, "batch") as folder:
+        staging = MonthlyTable(rows.sparkSession, f"{folder}/rows")
+        staging.overwrite(rows)
+        yield staging.read(), staging.months()
+
+
+def _shared_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return _matching(stored.select(*keys.columns), keys, "left_semi").distinct()
 
 
-def _matching(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    keys = broadcast_if_small(keys)
-    return stored.join(keys, [stored[name].eqNullSafe(keys[name]) for name in keys.columns], how)
+def _matching(rows: DataFrame, distinct_keys: DataFrame, how: str) -> DataFrame:
+    keys = broadcast_if_small(distinct_keys)
+    return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], how)

@@ -26,7 +26,7 @@ def start_silver(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> Stream
     """Append each distinct valid trip to silver.
 
     This job and `start_quarantine` take disjoint rows, so each has its own state and its own exactly-once
-    commit, and neither can leave the other half done. Both judge by the zone lookup that they started
+    commit, and neither can leave the other half done. Both keep to the zone lookup that they started
     with: let them catch up, and stop them, before a new edition is delivered.
     """
     distinct = first_arrivals(lake.landing.read_stream(settings.files_per_batch), settings.repeat_horizon)
