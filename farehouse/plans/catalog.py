@@ -6,6 +6,7 @@ from farehouse.functions.columns import quoted
 from farehouse.operators.modeling import staging_columns
 from farehouse.plans.gold import STAGING_VIEW
 from farehouse.plans.lakehouse import Lakehouse
+from farehouse.sources import files
 from farehouse.sources.tables import Table
 
 
@@ -28,7 +29,8 @@ def register_tables(lake: Lakehouse, schema: str) -> None:
     that exists is left as it is.
     """
     spark = lake.spark
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {{folder}}", folder=f"{lake.root}/catalog")
+    folder = files.absolute(spark, f"{lake.root}/catalog")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {{folder}}", folder=folder)
     for name, table in named_tables(lake).items():
         qualified = f"{quoted(schema)}.{name}"
         if not spark.catalog.tableExists(qualified):
@@ -51,7 +53,7 @@ def _register(table: Table, qualified: str) -> None:
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_columns)})" if table.partition_columns else ""
     table.spark.sql(
         f"CREATE TABLE {qualified} ({table.schema().toDDL()}) USING parquet {partitioning} LOCATION {{folder}}",
-        folder=table.path,
+        folder=files.absolute(table.spark, table.path),
     )
     _refresh(table, qualified)
 

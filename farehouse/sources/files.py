@@ -30,6 +30,12 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A location with its file system spelled out, which means the same to every session."""
+    store, location = locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is such a file or folder."""
     store, location = locate(spark, path)

@@ -1,6 +1,7 @@
 """The jobs of single layers: bronze, silver, the fact, the daily mart and the catalog."""
 
 from datetime import date
+from os.path import relpath
 from uuid import uuid4
 
 import pytest
@@ -10,6 +11,7 @@ from farehouse.operators.modeling import derive_fact
 from farehouse.operators.rules import TRIP_RULES, Rule
 from farehouse.plans import catalog, gold
 from farehouse.plans.bronze import land_month
+from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.silver import Cleaned, clean_month
 from farehouse.sources import schemas
 from tests.builders import AUGUST, FEBRUARY, JANUARY, data_files, deliver, fares, frame, trip
@@ -92,6 +94,13 @@ def test_refreshing_the_mart_follows_changed_new_and_deleted_months(spark, lake,
     assert values(lake.daily_mart.read(), "pickup_date") == [date(2026, 1, 6), date(2026, 2, 7)]
 
 
+def test_a_lake_with_a_relative_root_is_registered_where_it_is(spark, tmp_path):
+    lake, schema = Lakehouse(spark, relpath(tmp_path / "a lake")), f"lake_{uuid4().hex}"
+    lake.bronze.put_months(frame(spark, [trip()]))
+    catalog.register_tables(lake, schema)
+    assert spark.table(f"{schema}.bronze_trips").count() == 1
+
+
 def test_a_refreshed_catalog_shows_new_months_new_columns_and_deletions(spark, lake):
     schema = f"lake_{uuid4().hex}"
 
