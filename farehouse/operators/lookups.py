@@ -13,13 +13,17 @@ from farehouse.sources import files
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the files behind a projection of stored rows are small enough for it to be broadcast."""
+    paths = lookup.inputFiles()
+    running_bytes = accumulate(files.size(lookup.sparkSession, unquote(path)) for path in paths)
+    return bool(paths) and all(total <= BROADCAST_LIMIT_BYTES for total in running_bytes)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a projection of stored rows for broadcast if the files behind it are small.
 
     A larger lookup, or one whose size no file shows, is left to an ordinary shuffle join, whose hot
     keys adaptive execution splits.
     """
-    paths = lookup.inputFiles()
-    running_bytes = accumulate(files.size(lookup.sparkSession, unquote(path)) for path in paths)
-    is_small = bool(paths) and all(total <= BROADCAST_LIMIT_BYTES for total in running_bytes)
-    return F.broadcast(lookup) if is_small else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup

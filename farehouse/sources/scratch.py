@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ from farehouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes a frame once into a scratch table and returns that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the session names for checkpoints. Only a single-machine session may leave it unset."""
@@ -24,9 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    folder = tempfile.mkdtemp(prefix="farehouse-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="farehouse-")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,6 +63,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors, is unaffected by later changes to the
     inputs, and gives the result a measurable size.
     """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    return _stored_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function like `materialize` whose tables last only until the block ends."""
+    with temporary_folder(spark, purpose) as folder:
+        yield lambda rows: _stored_in(folder, rows)
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.options(**files.PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -41,14 +41,20 @@ def without_automatic_broadcasts(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def _extract(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the extract {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_extract() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _extract("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_extract() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _extract("sf0.01")
 
 
 @pytest.fixture(scope="session")
