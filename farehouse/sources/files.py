@@ -73,8 +73,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return stream.readAllBytes().decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, creating its folder if needed."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder if needed."""
     store, location = locate(spark, path)
     with closing(store.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, creating its folder if needed."""
+    write_bytes(spark, path, text.encode())
