@@ -72,7 +72,7 @@ class PieceCodec:
             else:
                 surfaces.append(model.unknown_surface.encode() if piece.kind == Kind.UNKNOWN else b"")
         self._surfaces = pa.array(surfaces)
-        self._kinds = [piece.kind for piece in model.pieces]
+        self._kinds = np.array([piece.kind for piece in model.pieces], np.uint8)
         self._automaton = ahocorasick.Automaton()
         for text in self._scores:
             self._automaton.add_word(text, text)
@@ -94,12 +94,15 @@ class PieceCodec:
     def decode_all(self, ids: pa.ListArray) -> list[str]:
         """The texts of lists without nulls. Control ids vanish, and each byte that is no UTF-8 becomes U+FFFD."""
         numbers, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(numbers)), b"")
+        # The bytes on either side of a control id do not make a character together.
+        cuts = np.union1d(offsets, np.flatnonzero(self._kinds.take(numbers) == Kind.CONTROL))
+        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, self._surfaces.take(numbers)), b"").to_pylist()
         texts = []
-        for content, (start, end) in zip(joined.to_pylist(), pairwise(offsets)):
+        for (start, end), (first, after) in zip(pairwise(offsets), pairwise(np.searchsorted(cuts, offsets))):
             kinds = (self._kinds[number] for number in numbers[start:end])
             opens_with_piece = next((kind for kind in kinds if kind != Kind.CONTROL), None) == Kind.NORMAL
-            texts.append(_lenient_text(content).removeprefix(self._prefix if opens_with_piece else ""))
+            text = "".join(map(_lenient_text, joined[first:after]))
+            texts.append(text.removeprefix(self._prefix) if opens_with_piece else text)
         return texts
 
     def _encode_word(self, word: str) -> bytes:
