@@ -199,9 +199,8 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
 
 
 def _emissions(counts: np.ndarray) -> np.ndarray:
-    """Smooth over the symbols seen and one more. Symbol 0 says nothing, as the style already tells of no marker."""
-    seen = counts[:, 1:]
-    n_seen = seen.any(axis=2, keepdims=True).sum(axis=1, keepdims=True)
-    logs = np.log((counts + SMOOTHING) / (seen.sum(axis=1, keepdims=True) + SMOOTHING * (n_seen + 1)))
-    logs[:, 0] = 0
-    return logs
+    """A symbol that was never seen says nothing. Nor does symbol 0, as the style already tells of no marker."""
+    telling = counts.any(axis=2, keepdims=True)
+    telling[:, 0] = False
+    smoothed = (counts + SMOOTHING) * telling
+    return np.log(np.divide(smoothed, smoothed.sum(axis=1, keepdims=True), out=np.ones_like(counts), where=telling))
