@@ -63,7 +63,8 @@ def cluster_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four segments by size and by typical distance, fare and duration."""
     features = _stored_features(spark, data_dir)
-    return segments.segment_profiles(features, segments.fit_segments(features))
+    model = segments.fit_segments(features)
+    return segments.segment_profiles(model.label(features), model.scaling)
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

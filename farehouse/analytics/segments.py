@@ -22,9 +22,6 @@ SEGMENT_COUNT = 4
 STARTS = 10
 SEED = 42
 
-# The sweep reports costs, not labels, and costs hardly change once fewer than this share of the trips move.
-SWEEP_TOLERANCE = 0.01
-
 # The upper ends, in miles, of all distance bands but the last.
 BAND_LIMITS = (2, 5, 10)
 
@@ -89,17 +86,16 @@ def with_segment_centers(features: DataFrame, model: kmeans.Model) -> DataFrame:
     )
 
 
-def segment_profiles(features: DataFrame, model: kmeans.Model) -> DataFrame:
+def segment_profiles(labelled: DataFrame, scaling: kmeans.Scaling) -> DataFrame:
     """Each segment's size, its typical trip, and how widely its trips scatter in standardised units."""
-    scatter = sum(F.var_pop(F.col(name) / unit) for name, unit in zip(FEATURES, model.scaling.deviations.tolist()))
-    segments = model.label(features).groupBy("cluster")
-    profiles = segments.agg(*named(**_PROFILE), (F.count("*") * scatter).alias("within_cost"))
+    scatter = sum(F.var_pop(F.col(name) / unit) for name, unit in zip(FEATURES, scaling.deviations.tolist()))
+    profiles = labelled.groupBy("cluster").agg(*named(**_PROFILE), (F.count("*") * scatter).alias("within_cost"))
     return profiles.withColumn("total_trips", F.sum("trip_count").over(Window.partitionBy()))
 
 
 def segment_count_sweep(features: DataFrame, up_to: int = 8) -> DataFrame:
     """How much of the variation between trips is explained by 1, 2, ... `up_to` segments."""
-    fits = kmeans.fit(features, FEATURES, range(1, up_to + 1), STARTS, SEED, SWEEP_TOLERANCE)
+    fits = kmeans.fit(features, FEATURES, range(1, up_to + 1), STARTS, SEED)
     costs = literal_rows(features.sparkSession, ((k, fit.size, fit.cost) for k, fit in fits.items()), _SWEEP)
     return costs.withColumn("explained_share", 1 - F.try_divide("within_cost", F.lit(fits[1].cost)))
 

@@ -7,17 +7,18 @@ number of models, and only a count and a mean per cluster leave the executors.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import double_literal, named
-from farehouse.operators.kmeans_starts import Grid
+
+log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 300
 
@@ -78,11 +79,15 @@ class Model:
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """A fitted model, the number of rows, and their summed squared distances to their cluster's mean."""
+    """A fitted model, the number of rows, and their summed squared distances to their cluster's mean.
+
+    A fit that is not `converged` was still moving after `MAX_ITERATIONS`.
+    """
 
     model: Model
     size: int
     cost: float
+    converged: bool = True
 
 
 @dataclass(frozen=True, eq=False)
@@ -116,38 +121,30 @@ class _Assignment:
         return len(self.occupied) == len(self.centers) and np.array_equal(self.means, self.sorted_means)
 
 
-def fit(
-    rows: DataFrame,
-    features: Sequence[str],
-    cluster_counts: Sequence[int],
-    starts: int,
-    seed: int,
-    tolerance: float = TOLERANCE,
-) -> dict[int, Fit]:
-    """For each cluster count, the best of `starts` starts on the standardised features.
+def fit(rows: DataFrame, features: Sequence[str], counts: Sequence[int], starts: int, seed: int) -> dict[int, Fit]:
+    """For each cluster count, the cheapest fit of `fit_starts`. The cost never rises with the count."""
+    fits, tried = {}, []
+    for count, of_count in fit_starts(rows, features, counts, starts, seed).items():
+        tried += of_count
+        fits[count] = min(tried, key=lambda candidate: candidate.cost)
+    return fits
+
 
-    The starts are proposed from a grid that sums up all rows. They are compared on the rows themselves, and
-    the best is iterated on them until it converges. `rows` is read once per iteration, so it should be stored.
+def fit_starts(
+    rows: DataFrame, features: Sequence[str], counts: Sequence[int], starts: int, seed: int
+) -> dict[int, list[Fit]]:
+    """For each cluster count, `starts` seeded starts on the standardised features, each iterated on all rows.
 
-    Clusters are numbered by ascending mean of the first feature, then of the next. The cost never rises
-    with the count.
+    `rows` is read once per iteration, so it should be stored. Clusters are numbered by ascending mean of the
+    first feature, then of the next. A count's fits do not depend on which other counts are asked for.
     """
     scaling = Scaling.fit(rows, features)
+    seeded = _draw_starts(rows, scaling, max(counts), starts, seed)
+    if not seeded[0].size:
+        return {count: [Fit(Model(scaling, seeded[0]), 0, 0.0)] for count in counts}
     points = scaling.apply(rows).select(*scaling.axes)
-    grid = Grid.of(points)
-    if len(grid.means) == 0:
-        return {count: Fit(Model(scaling, grid.means), 0, 0.0) for count in cluster_counts}
-
-    proposals = {count: grid.starting_centers(count, starts, seed) for count in sorted(cluster_counts)}
-    tried = iter(_assign(points, [centers for proposed in proposals.values() for centers in proposed]))
-    winners = [_cheapest(islice(tried, len(proposed))) for proposed in proposals.values()]
-    converged = _converge(points, winners, tolerance)
-
-    fits = {}
-    for position, count in enumerate(proposals, 1):
-        best = _cheapest(converged[:position])
-        fits[count] = Fit(Model(scaling, best.centers), best.size, best.cost)
-    return fits
+    fits = _converge(points, scaling, [centers[:count] for count in sorted(counts) for centers in seeded])
+    return {count: fits[position * starts : (position + 1) * starts] for position, count in enumerate(sorted(counts))}
 
 
 def refine(rows: DataFrame, features: Sequence[str], initial_cluster: Column, iterations: int) -> DataFrame:
@@ -170,13 +167,32 @@ def refine(rows: DataFrame, features: Sequence[str], initial_cluster: Column, it
     return labelled.withColumn("cluster", F.get(F.lit(numbers.tolist()), "cluster"))
 
 
-def _cheapest(assignments: Iterable[_Assignment]) -> _Assignment:
-    return min(assignments, key=lambda assignment: assignment.cost)
+def _draw_starts(rows: DataFrame, scaling: Scaling, count: int, starts: int, seed: int) -> list[np.ndarray]:
+    """k-means++ on all rows: each pass adds to every start a point, drawn by its squared distance from that start.
 
+    A draw is the least of exponential keys that are hashed from the features, so it does not depend on how the
+    rows are partitioned. A start ends up with fewer than `count` centers if there are no more distinct points.
+    """
+    points = scaling.apply(rows).select(*scaling.axes, F.xxhash64(F.lit(seed), *scaling.features).alias("draw"))
+    chosen = [np.empty((0, len(scaling.axes)))] * starts
+    for step in range(count):
+        if step == 0:
+            weighed = points.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS model", "1D AS start_distance")
+        else:
+            weighed = _under_each_model(points, scaling.axes, {"start": chosen}).where("start_distance > 0")
+        key = f"-ln((shiftrightunsigned(xxhash64(draw, model, {step}), 12) + 0.5D) / {2**52}) / start_distance"
+        winners = weighed.withColumn("key", F.expr(key)).groupBy("model")
+        drawn = winners.agg(*(F.min_by(axis, "key") for axis in scaling.axes)).collect()
+        if not drawn:
+            break
+        for model, *center in drawn:
+            chosen[model] = np.vstack([chosen[model], center])
+    return chosen
 
-def _converge(points: DataFrame, assignments: Sequence[_Assignment], tolerance: float) -> list[_Assignment]:
-    """Iterate each model until it is in order and moving its centers to their means would reassign hardly any row."""
-    results = dict(enumerate(assignments))
+
+def _converge(points: DataFrame, scaling: Scaling, starts: Sequence[np.ndarray]) -> list[Fit]:
+    """Iterate each start until it is in order and moving its centers to their means would reassign hardly any row."""
+    results = dict(enumerate(_assign(points, starts)))
     unsettled = dict(results)
     for _ in range(MAX_ITERATIONS):
         following = _assign(
@@ -187,12 +203,17 @@ def _converge(points: DataFrame, assignments: Sequence[_Assignment], tolerance:
         unsettled = {
             model: after
             for (model, before), after in zip(unsettled.items(), following)
-            if after.moved > tolerance * after.size or not before.is_in_order
+            if after.moved > TOLERANCE * after.size or not before.is_in_order
         }
         if not unsettled:
             break
         results.update(unsettled)
-    return list(results.values())
+    else:
+        log.warning("%d k-means starts did not converge in %d iterations.", len(unsettled), MAX_ITERATIONS)
+    return [
+        Fit(Model(scaling, result.centers), result.size, result.cost, converged=model not in unsettled)
+        for model, result in results.items()
+    ]
 
 
 def _assign(
@@ -200,7 +221,7 @@ def _assign(
 ) -> list[_Assignment]:
     """In one pass, assign every row under each set of centers, counting moves from its `previous` set."""
     center_sets = {"number": models} if previous is None else {"number": models, "former": previous}
-    totals = _under_each_model(points, center_sets).groupBy("model", "number")
+    totals = _under_each_model(points, points.columns, center_sets).groupBy("model", "number")
     totals = totals.agg(
         *named(
             size="count(*)",
@@ -215,16 +236,16 @@ def _assign(
     return [_Assignment.from_totals(centers, clusters[model]) for model, centers in enumerate(models)]
 
 
-def _under_each_model(points: DataFrame, center_sets: Mapping[str, Sequence[np.ndarray]]) -> DataFrame:
+def _under_each_model(
+    points: DataFrame, axes: Sequence[str], center_sets: Mapping[str, Sequence[np.ndarray]]
+) -> DataFrame:
     """Repeat each row per `model`, and add under each name its nearest among that model's centers of that name.
 
     The centers enter as data rather than as constants in the generated code, which is therefore compiled
     once for all iterations. A model with fewer centers repeats its last, and a repeat never wins a tie.
     """
     slots = range(max(len(centers) for models in center_sets.values() for centers in models))
-    fields = {
-        name: [{axis: f"{name}{slot}{axis}" for axis in points.columns} for slot in slots] for name in center_sets
-    }
+    fields = {name: [{axis: f"{name}{slot}{axis}" for axis in axes} for slot in slots] for name in center_sets}
     field_names = ["model", *(field for centers in fields.values() for center in centers for field in center.values())]
 
     def record(model: int, sets: Sequence[np.ndarray]) -> str:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from farehouse.analytics import anomalies, estimates, fares, sampling, zones
+from farehouse.analytics import anomalies, estimates, fares, sampling, segments, zones
 from farehouse.audits import billing, deliveries, loads, rejections
 from farehouse.months import Month
 from farehouse.plans import quality
@@ -73,6 +73,11 @@ VIEWS: dict[str, Callable[[Reading], DataFrame]] = {
     "zone_flow_rank": lambda of: zones.flow_rank(of.star),
     "zone_catchment_groups": lambda of: zones.catchment_groups(of.star),
     "trip_anomaly_scores": lambda of: anomalies.score_trips(of.fact, anomalies.learn_norms(of.fact)),
+    # The segments as last published. They always cover all months.
+    "cluster_scatter_points": lambda of: sampling.sample_trips(of.lake.trip_clusters.read()),
+    "cluster_profiles": lambda of: segments.segment_profiles(
+        of.lake.trip_clusters.read(), segments.load_model(of.lake.segment_model).scaling
+    ),
     # Audits
     "month_reconciliation": lambda of: quality.reconcile(of.lake, of.months),
     "star_schema_tests": lambda of: quality.star_test_results(of.lake, of.months),

@@ -5,7 +5,7 @@ import pytest
 
 from farehouse.analytics import queries, segments
 from farehouse.analytics.segments import BAND_LIMITS
-from farehouse.operators import kmeans, kmeans_starts
+from farehouse.operators import kmeans
 from farehouse.operators.modeling import derive_fact
 from farehouse.sources.literals import literal_rows
 from farehouse.sources.schemas import DOUBLE, columns
@@ -76,6 +76,7 @@ def test_more_segments_never_cost_more_and_beat_slices_by_distance(spark, small_
     assert list(sweep.index) == list(range(1, 9)) and set(sweep.trip_count) == {len(points)}
     assert costs[1] == pytest.approx(points.size) and costs.is_monotonic_decreasing and costs[4] <= cost_to_beat(points)
     assert list(sweep.explained_share) == pytest.approx(list(1 - costs / costs[1]))
+    assert costs[4] == pytest.approx(pandas_frame(queries.cluster_profiles(spark, small_extract)).within_cost.sum())
     for count in range(2, 9):
         assert costs[count] <= within_cost(standardized(points), np.arange(len(points)) * count // len(points))
 
@@ -121,12 +122,25 @@ def test_k_means_on_degenerate_rows(spark, points, labels):
     assert [row.cluster for row in model.label(rows).collect()] == labels
 
 
-def test_a_grid_with_too_many_cells_is_coarsened_and_loses_no_row(spark, monkeypatch):
-    monkeypatch.setattr(kmeans_starts, "MAX_CELLS", 100)
-    points = np.random.default_rng(6).normal(size=(2000, 2))
-    grid = kmeans_starts.Grid.of(literal_rows(spark, points, columns(x=DOUBLE, y=DOUBLE)))
-    assert len(grid.means) <= 100 and grid.weights.sum() == len(points)
-    assert grid.weights @ grid.means == pytest.approx(points.sum(axis=0))
+def test_ten_different_starts_converge_on_the_rows_and_the_cheapest_wins(spark):
+    points = np.random.default_rng(6).normal(size=(300, 2))
+    rows, scaled = literal_rows(spark, points, columns(x=DOUBLE, y=DOUBLE)), standardized(points)
+    fits = kmeans.fit_starts(rows, ["x", "y"], [5], starts=10, seed=1)[5]
+
+    assert len(fits) == 10 and len({round(fit.cost, 6) for fit in fits}) > 5
+    for fit in fits:
+        labels = nearest(scaled, fit.model.centers)
+        assert fit.converged and list(k_means(scaled, labels, iterations=1)) == list(labels)
+        assert (fit.size, fit.cost) == (len(points), pytest.approx(within_cost(scaled, labels)))
+    best = kmeans.fit(rows.coalesce(1), ["x", "y"], [5], starts=10, seed=1)[5]
+    assert best.cost == pytest.approx(min(fit.cost for fit in fits))
+
+
+def test_a_fit_that_is_stopped_early_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    rows = literal_rows(spark, np.random.default_rng(6).normal(size=(300, 2)), columns(x=DOUBLE, y=DOUBLE))
+    assert not kmeans.fit(rows, ["x", "y"], [5], starts=2, seed=1)[5].converged
+    assert "2 k-means starts did not converge" in caplog.text
 
 
 def test_segments_keep_their_meaning_unless_they_are_refitted(spark, lake, zones):

@@ -4,6 +4,7 @@ import pytest
 
 from farehouse.analytics import queries as analytics
 from farehouse.analytics.estimates import refresh_sketches
+from farehouse.analytics.segments import publish_segments
 from farehouse.audits import queries as audits
 from farehouse.operators import lookups
 from farehouse.plans import gold, monthly
@@ -34,6 +35,7 @@ def lake(spark, odd_extract):
     extract = Extract(spark, odd_extract)
     lake = loaded_lake(extract)
     refresh_sketches(lake)
+    publish_segments(lake)
     lake.run_log.append(extract.table("run_history"))
     return lake
 
