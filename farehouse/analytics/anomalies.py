@@ -37,7 +37,7 @@ SIGNALS = {
 TARIFFS = {1: "metered", 2: "flat", 3: "out of town", 4: "out of town"}
 
 ANOMALY_THRESHOLD = 6
-MAX_SCORE = 1000
+NON_FINITE_SCORE = 1000
 
 # In a normal distribution, the 10th and the 90th percentile lie this many deviations apart.
 _DEVIATIONS_BETWEEN_DECILES = 2.563
@@ -62,12 +62,13 @@ def score_trips(fact: DataFrame, norms: DataFrame) -> DataFrame:
     """Every trip with its `anomaly_score`: by how many usual spreads its oddest signal is off.
 
     `main_signal` names that signal and its direction, such as `speed_low`, and so suggests the rule that
-    would catch the trip. A signal that is not even finite scores `MAX_SCORE`.
+    would catch the trip. A signal that is not even finite scores `NON_FINITE_SCORE`.
     """
 
     def finding(name: str, signal: Signal) -> str:
         spread = f"greatest((usual_{name}[2] - usual_{name}[0]) / {_DEVIATIONS_BETWEEN_DECILES}, {signal.min_spread})"
-        score = f"least(abs({name} - usual_{name}[1]) / {spread}, {MAX_SCORE})"
+        spreads = f"abs({name} - usual_{name}[1]) / {spread}"
+        score = f"if({spreads} < double('inf'), {spreads}, {NON_FINITE_SCORE})"
         return f"struct({score} AS score, if({name} < usual_{name}[1], '{name}_low', '{name}_high') AS signal)"
 
     oddest = F.greatest(*(F.expr(finding(name, signal)) for name, signal in SIGNALS.items()))

@@ -15,9 +15,8 @@ from farehouse.functions.columns import named
 from farehouse.reports.star import Star
 from farehouse.sources.scratch import materialize
 
-# Recorded distances are confined to this range, in miles, which also tames NaN and infinity.
-SHORTEST_TRIP = 0.01
-LONGEST_TRIP = 1000
+# The miles that stand in for a distance that is NaN or infinite.
+NON_FINITE_MILES = 1000
 
 # A category's effect is shrunk toward none as though it had this many more ordinary trips.
 PRIOR_TRIPS = 5
@@ -31,7 +30,8 @@ _CATEGORIES = {
 
 def _with_features(star: Star) -> DataFrame:
     trips = star.trips(["pickup_borough", "dropoff_borough"])
-    trips = trips.selectExpr("*", f"ln(greatest(least(trip_distance, {LONGEST_TRIP}), {SHORTEST_TRIP})) AS log_miles")
+    miles = f"if(trip_distance < double('inf'), trip_distance, {NON_FINITE_MILES})"
+    trips = trips.selectExpr("*", f"ln({miles}) AS log_miles")
     return trips.select("trip_id", "trip_duration_minutes", "log_miles", *named(**_CATEGORIES))
 
 
