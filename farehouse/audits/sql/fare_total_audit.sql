@@ -4,7 +4,7 @@ WITH in_cents AS (
         list_transform([
             total_amount, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
             congestion_surcharge, airport_fee, cbd_congestion_fee
-        ], lambda amount: try_cast(round(amount * 100) AS BIGINT)) AS cents
+        ], lambda amount: try_cast(try_cast(amount::VARCHAR AS DECIMAL(30, 2)) * 100 AS BIGINT)) AS cents
     FROM valid_trips
 )
 SELECT

@@ -12,11 +12,13 @@ def all_finite(*columns: str) -> Column:
 
 
 def whole_cents(amount: str) -> Column:
-    """An amount in whole cents, halves away from zero; null unless it is finite.
+    """An amount in whole cents, halves away from zero as it is written in decimal; null unless it is finite.
 
-    `round` would give the same, but takes every value through a decimal string.
+    The double nearest 1.005 lies below it. `round` gets that right through a decimal string, which is slow, so
+    only amounts close to half a cent take that way.
     """
-    cents = F.expr(f"CAST(signum({amount}) AS BIGINT) * floor(abs({amount}) * 100 + 0.5D)")
+    near_half = f"abs({amount} * 100 - rint({amount} * 100)) > 0.49"
+    cents = F.expr(f"try_cast(rint(100 * if({near_half}, round({amount}, 2), {amount})) AS BIGINT)")
     return F.when(all_finite(amount), cents)
 
 

@@ -52,9 +52,10 @@ def test_minutes_count_whole_seconds_on_the_wall_clock(spark):
     ("expression", "cases"),
     [
         (lambda: whole_cents("x"), {0.125: 13, -0.125: -13, 0.29: 29, 0.0: 0, nan: None, -inf: None, None: None}),
+        (lambda: whole_cents("x"), {1.005: 101, -1.005: -101, 0.285: 29, 0.145: 15, 1.00499: 100}),
         (lambda: bin_start("x", 5), {0.0: 0, 4.99: 0, 10.0: 10, -0.1: -5, -5.0: -5, None: None}),
     ],
-    ids=["whole_cents", "bin_start"],
+    ids=["whole_cents", "half cents", "bin_start"],
 )
 def test_numbers(spark, expression, cases):
     rows = literal_rows(spark, ([value] for value in cases), columns(x=DOUBLE))
