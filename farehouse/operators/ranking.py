@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named
 from farehouse.operators.lookups import broadcast_if_small
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import materialize, temporary_tables
 
 # The most values of one group that a single task is asked to sort.
 MAX_SORTED_VALUES = 1_000_000
@@ -48,10 +48,12 @@ def lower_medians(
     brackets = values.groupBy(*group).agg(
         *named(size="count(*)", position="ceil(count(*) / 2)", held="count(*)", low="min(value)", high="max(value)")
     )
-    brackets = materialize(brackets, "brackets")
-    while not brackets.where(f"held > {max_sorted:d} AND low < high").isEmpty():
-        brackets = _narrow(values, brackets, group, _histogram_bucket())
-    return _narrow(values, brackets, group, F.col("value")).selectExpr(*group, "size", "low AS median")
+    with temporary_tables(rows.sparkSession, "brackets") as store:
+        brackets = store(brackets)
+        while not brackets.where(f"held > {max_sorted:d} AND low < high").isEmpty():
+            brackets = store(_narrow(values, brackets, group, _histogram_bucket()))
+        medians = _narrow(values, brackets, group, F.col("value")).selectExpr(*group, "size", "low AS median")
+        return materialize(medians, "medians")
 
 
 def _histogram_bucket() -> Column:
@@ -75,4 +77,4 @@ def _narrow(values: DataFrame, brackets: DataFrame, group: Sequence[str], bucket
     )
     in_lower_buckets = F.sum("held").over(Window.partitionBy(*group).orderBy("bucket")) - F.col("held")
     placed = buckets.withColumn("position", F.col("position") - in_lower_buckets)
-    return materialize(placed.where("position BETWEEN 1 AND held").drop("bucket"), "brackets")
+    return placed.where("position BETWEEN 1 AND held").drop("bucket")
