@@ -20,6 +20,9 @@ DEFAULT_MONTH = 1
 # The source publishes a month's file this many months later.
 PUBLISH_LAG_MONTHS = 4
 
+# The months as the calendar dimension labels them, whatever the machine's locale.
+MONTH_NAMES = "January February March April May June July August September October November December".split()
+
 RAW_FOLDER_FORMAT = "year=%04d/month=%02d"
 
 
@@ -27,6 +30,11 @@ class Month(NamedTuple):
     year: int
     month: int
 
+    @classmethod
+    def numbered(cls, year_month: int | str) -> Month:
+        """The month of a number such as 202601."""
+        return cls(*divmod(int(year_month), 100))
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 
@@ -45,6 +53,21 @@ def in_months(months: Iterable[Month]) -> Column:
     return F.expr(" OR ".join(years) or "false")
 
 
+def in_month_range(first: Month, last: Month) -> Column:
+    """`in_months` for all months from `first` to `last`."""
+    return F.expr(
+        f"(year > {first.year:d} OR year = {first.year:d} AND month >= {first.month:d})"
+        f" AND (year < {last.year:d} OR year = {last.year:d} AND month <= {last.month:d})"
+    )
+
+
+def labelled_months(labels: Iterable[str]) -> list[Month]:
+    """The months of labels such as `January 2026`. Any other text names none."""
+    parts = (str(label).partition(" ") for label in labels)
+    known = ((year, name) for name, _, year in parts if name in MONTH_NAMES and year.isdecimal())
+    return [Month(int(year), MONTH_NAMES.index(name) + 1) for year, name in known]
+
+
 def with_month(rows: DataFrame, month: Month) -> DataFrame:
     """Give all rows one `year` and `month`."""
     return rows.withColumns({name: F.lit(value) for name, value in zip(MONTH_COLUMNS, month)})

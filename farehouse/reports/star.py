@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import source_year_month
 from farehouse.functions.columns import named
 from farehouse.functions.numbers import bin_start
-from farehouse.months import MONTH_COLUMNS, Month
+from farehouse.months import MONTH_COLUMNS, Month, in_month_range, in_months, labelled_months
 from farehouse.operators import modeling
 from farehouse.operators.lookups import broadcast_if_small
 from farehouse.plans.lakehouse import Lakehouse
@@ -80,6 +80,19 @@ def _meets(attribute: Column, choice: Between | Collection[Any]) -> Column:
     return is_listed | attribute.isNull() if None in choice else is_listed
 
 
+def months_selected(selections: Selections) -> Column:
+    """What selections of months imply for `year` and `month`, in a form that a scan can skip files and rows by."""
+    numbers, labels = selections.get("year_month"), selections.get("year_month_label")
+    conditions = []
+    if isinstance(numbers, Between):
+        conditions.append(in_month_range(Month.numbered(numbers.low), Month.numbered(numbers.high)))
+    elif numbers is not None:
+        conditions.append(in_months(Month.numbered(number) for number in numbers if number is not None))
+    if isinstance(labels, Collection) and None not in labels:
+        conditions.append(in_months(labelled_months(labels)))
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 @dataclass(frozen=True)
 class Star:
     """The fact and its dimensions. A dimension is opened only when a report uses one of its attributes."""
@@ -117,7 +130,7 @@ class Star:
         if not measures or not MEASURES.keys() >= set(measures):
             raise ValueError(f"Choose measures from {sorted(MEASURES)}, not {list(measures)}.")
         trips = self.trips([*by, *(where or {})], role)
-        trips = trips.where(selected(where)) if where else trips
+        trips = trips.where(selected(where) & months_selected(where)) if where else trips
         return trips.groupBy(*by).agg(*named(**{name: MEASURES[name] for name in measures}))
 
     def trips(self, attributes: Iterable[str], role: Role = "pickup") -> DataFrame:

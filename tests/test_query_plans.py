@@ -10,7 +10,7 @@ from farehouse.analytics.sampling import sample_by_borough
 from farehouse.operators import cleaning, modeling
 from farehouse.plans import gold, monthly, quality
 from farehouse.plans.silver import current_zones
-from farehouse.reports import dashboard, flows, trends
+from farehouse.reports import dashboard, flows, queries, trends
 from farehouse.reports.star import Between, Star
 from tests.builders import FEBRUARY, JANUARY, empty_lake, frame, trip
 
@@ -70,13 +70,30 @@ def test_a_report_reads_only_the_columns_that_it_shows(lake):
 
 @pytest.mark.parametrize(
     ("selections", "pruning"),
-    [({"year_month": Between(202602, 202603)}, "202602"), ({"year_month_label": ["February 2026"]}, "dynamicpruning")],
+    [
+        ({"year_month": Between(202602, 202603)}, "202602"),
+        ({"year_month_label": ["February 2026"]}, "= 2026"),
+        ({"month_name": ["February"]}, "dynamicpruning"),
+    ],
 )
 def test_a_selection_of_months_prunes_the_fact(lake, selections, pruning):
     scan = fact_scan(Star.from_lake(lake).report(["trip_count"], where=selections))
     assert pruning in re.search(r"PartitionFilters: (.*)", scan)[1]
 
 
+@pytest.mark.parametrize(
+    ("query", "months"),
+    [
+        (queries.month_slicer_cards, "In(source_month, [1,2,3,4,5])"),
+        (queries.revenue_by_month, "LessThanOrEqual(source_month,5)"),
+    ],
+)
+def test_a_selection_of_months_reaches_the_scan_of_an_extract(spark, small_extract, query, months):
+    (scan,) = (section for section in plan(query(spark, small_extract)).split("\n\n") if "raw_trips" in section)
+    pushed = re.search(r"PushedFilters: (.*)", scan)[1]
+    assert "EqualTo(source_year,2026)" in pushed and months in pushed
+
+
 @pytest.mark.parametrize(
     "report",
     [
