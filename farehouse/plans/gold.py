@@ -13,7 +13,6 @@ from farehouse.operators import modeling
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.upsert import Collisions, upsert
 from farehouse.session import concurrently
-from farehouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -137,7 +136,7 @@ def refresh_daily_mart(lake: Lakehouse, changed: Collection[Month]) -> int:
     current = loaded.intersection(months_of(mart)).difference(changed)
     kept = mart.where(in_months(current)).drop(*MONTH_COLUMNS)
     recomputed = modeling.daily_metrics(lake.fact.read(loaded - current))
-    return lake.daily_mart.overwrite(materialize(kept.unionByName(recomputed), "mart"))
+    return lake.daily_mart.overwrite(kept.unionByName(recomputed))
 
 
 def build_silver_daily_metrics(lake: Lakehouse) -> int:

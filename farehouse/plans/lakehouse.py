@@ -10,7 +10,7 @@ from farehouse.operators.modeling import BOROUGH_ORDER
 from farehouse.sources import schemas
 from farehouse.sources.landing import Landing
 from farehouse.sources.scratch import scratch_folder
-from farehouse.sources.tables import MonthlyTable, Table
+from farehouse.sources.tables import DailyTable, MonthlyTable, Table
 
 
 class Lakehouse:
@@ -43,12 +43,14 @@ class Lakehouse:
         self.trip_clusters = Table(spark, f"{root}/analytics/trip_clusters", schemas.TRIP_CLUSTERS)
         self.segment_model = Table(spark, f"{root}/analytics/segment_model")
 
-        self.live_fact = MonthlyTable(spark, f"{root}/live/fact_trips")
+        self.distinct_trips = MonthlyTable(spark, f"{root}/live/distinct_trips", schemas.BRONZE)
+        self.live_fact = DailyTable(spark, f"{root}/live/fact_trips")
         self.live_daily_metrics = MonthlyTable(spark, f"{root}/live/daily_metrics")
         self.live_borough_demand = MonthlyTable(spark, f"{root}/live/borough_demand")
         self.live_vendor_alerts = MonthlyTable(spark, f"{root}/live/vendor_alerts")
 
         self.run_log = Table(spark, f"{root}/operations/run_log", schemas.RUN_LOG)
+        self.test_summaries = MonthlyTable(spark, f"{root}/operations/test_summaries", schemas.TEST_SUMMARIES)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Lakehouse:

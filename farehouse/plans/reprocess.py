@@ -7,36 +7,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.columns import named
+from farehouse.functions.columns import named, quoted
+from farehouse.months import MONTH_COLUMNS
 from farehouse.operators import cleaning
+from farehouse.operators.dedupe import business_columns
 from farehouse.operators.rules import TRIP_RULES, Rule, fails_any
 from farehouse.operators.totals import tally, totals_by_month
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.silver import clean_months, current_zones
 from farehouse.sources.schemas import ZONE_NAMES
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import materialize, temporary_tables
 
 
 def apply_rules(lake: Lakehouse, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
     """Clean every month of bronze under `rules`. Returns per month the rows that left and entered silver.
 
-    The movements come from judging the stored rows by the new rules beforehand, which takes a scan where
-    comparing the old table with the new would take a join.
+    The movements are the difference between the old silver and the new, row by row, so they add up under any
+    rules. Judging the stored rows again would not do: cleaning sees fractions that silver has cut off.
     """
-    months, zones, silver = lake.bronze.months(), current_zones(lake), lake.silver.read()
-    movements = totals_by_month(
-        tally(silver, rows_before="1"),
-        tally(cleaning.failing_trips(silver, zones, rules), rows_deleted="1"),
-        tally(cleaning.valid_trips(lake.quarantine.read(), zones, rules), rows_inserted="1"),
-    )
-    movements = materialize(movements, "rule-change")
-    clean_months(lake, months, rules)
-    return totals_by_month(
-        movements,
-        tally(lake.silver.read(), rows_after="1"),
-        tally(lake.quarantine.read(), quarantined_after="1"),
-        months=months,
-    )
+    months = lake.bronze.months()
+    compared = [name for name in business_columns(lake.silver.read()) if name not in ZONE_NAMES.names]
+    digest = f"unhex(md5(to_json(struct({', '.join(map(quoted, compared))}))))"
+    with temporary_tables(lake.spark, "rule-change") as store:
+        before = store(tally(lake.silver.read(), digest=digest, old="1", new="0"))
+        clean_months(lake, months, rules)
+        both = before.union(tally(lake.silver.read(), digest=digest, old="0", new="1"))
+        rows = both.groupBy(*MONTH_COLUMNS, "digest").agg(*named(old="sum(old)", new="sum(new)"))
+        movements = tally(
+            rows,
+            rows_before="old",
+            rows_deleted="greatest(old - new, 0)",
+            rows_inserted="greatest(new - old, 0)",
+            rows_after="new",
+        )
+        totals = totals_by_month(movements, tally(lake.quarantine.read(), quarantined_after="1"), months=months)
+        return materialize(totals, "movements")
 
 
 def apply_zone_lookup(lake: Lakehouse, revised: DataFrame, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:

@@ -17,7 +17,6 @@ from farehouse.operators.rules import TRIP_RULES, Rule
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.session import concurrently
 from farehouse.sources.landing import with_declared_types
-from farehouse.sources.scratch import materialize
 from farehouse.sources.tables import MonthlyTable
 
 log = logging.getLogger(__name__)
@@ -111,9 +110,5 @@ def migrate_legacy_tables(lake: Lakehouse, zones: DataFrame, rules: Sequence[Rul
 def _migrate(table: MonthlyTable, newer_column: str, upgrade: Callable[[DataFrame], DataFrame]) -> None:
     if table.has_column(newer_column):
         return
-    upgraded = upgrade(with_declared_types(table.read()))
-    if not table.months():
-        # An unpartitioned table cannot be swapped month by month while it is being read.
-        upgraded = materialize(upgraded, "migration")
-    migrated = table.overwrite(upgraded)
+    migrated = table.overwrite(upgrade(with_declared_types(table.read())))
     log.info("Migrated %d rows of %s to the present schema.", migrated, table.path)

@@ -5,6 +5,7 @@ These go through Hadoop's file system, so they reach the same stores, with the s
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from fnmatch import fnmatchcase
@@ -81,5 +82,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, creating its folder if needed."""
-    write_bytes(spark, path, text.encode())
+    """Write a small text file under another name and then rename it, so that a crash cannot leave it cut short."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_bytes(spark, draft, text.encode())
+    (store, source), (_, target) = locate(spark, draft), locate(spark, path)
+    if not store.rename(source, target):
+        # HDFS renames onto an existing file only through this other interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(store.getUri(), store.getConf()).rename(source, target, options)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from farehouse.months import MONTH_COLUMNS, Month, with_month
 from farehouse.sources import files, schemas
-from farehouse.sources.tables import month_folders
+from farehouse.sources.schemas import STRING
+from farehouse.sources.tables import file_stream, month_folders
 
 RAW_FILES = "*.parquet"
 
@@ -27,6 +30,18 @@ class MissingDelivery(FileNotFoundError):
     """The month has no raw files: it is not published yet, or is no month at all."""
 
 
+class UnexpectedLayout(ValueError):
+    """A delivered file lacks a column that is needed, or has one that would be lost."""
+
+
+def require_all_columns_read(trips: DataFrame) -> None:
+    """Refuse trips if a `source_file` has columns that they were read without. Only file footers are opened."""
+    if paths := [unquote(row.source_file) for row in trips.select("source_file").distinct().collect()]:
+        delivered = trips.sparkSession.read.option("mergeSchema", True).parquet(*paths).columns
+        if lost := sorted({name.lower() for name in delivered} - {name.lower() for name in trips.columns}):
+            raise UnexpectedLayout(f"Arriving files have the undeclared columns {lost}; add them to the layout.")
+
+
 def stamp_lineage(scanned: DataFrame) -> DataFrame:
     """Record on every row of a file scan, batch or streaming, when it was read and from which file."""
     return scanned.selectExpr("*", "current_timestamp() AS ingestion_timestamp", "_metadata.file_path AS source_file")
@@ -83,14 +98,10 @@ class Landing:
         reader = self.spark.read.schema(schemas.DELIVERED_TRIP).option("pathGlobFilter", RAW_FILES)
         return reader.parquet(self.trips_path)
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Bronze rows from the raw files as they arrive, each file once."""
-        files.make_folder(self.spark, self.trips_path)
-        reader = self.spark.readStream.schema(schemas.DELIVERED_TRIP).option("pathGlobFilter", RAW_FILES)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default a stream skips files that are a week older than its newest, as those of a backfill can be.
-        return stamp_lineage(reader.option("maxFileAge", "36500d").parquet(self.trips_path))
+    def read_stream(self, layout: StructType = schemas.RAW_TRIP, files_per_batch: int | None = None) -> DataFrame:
+        """Bronze rows from the raw files as they arrive. A column of `layout` that a file lacks is null."""
+        schema = schemas.joined(layout, schemas.MONTH)
+        return stamp_lineage(file_stream(self.spark, self.trips_path, schema, files_per_batch))
 
     def deliver_lookup(self, name: str, rows: DataFrame, quote_all: bool = False) -> None:
         """Publish a new edition of a lookup list as CSV with a header.
@@ -100,13 +111,18 @@ class Landing:
         rows.write.mode("overwrite").options(**CSV_DIALECT, quoteAll=quote_all).csv(self.lookup_path(name))
 
     def read_lookup(self, name: str, keep_empty_text: bool = False) -> DataFrame:
-        """A lookup list with its declared types. A malformed line fails the job instead of losing a code.
+        """A lookup list with its declared columns, which are found by the header in any order and case.
 
-        Placeholders such as `N/A` stay text. A missing value is null, and so is `""` unless
-        `keep_empty_text` is set.
+        A missing column or a malformed line fails the job instead of losing a code. Placeholders such as `N/A`
+        stay text. A missing value is null, and so is `""` unless `keep_empty_text` is set.
         """
-        reader = self.spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
+        path, declared = self.lookup_path(name), schemas.LOOKUPS[name]
+        reader = self.spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
         if keep_empty_text:
             # Spark reads `""` as null for as long as its null marker is the empty text.
             reader = reader.option("nullValue", "\0")
-        return reader.csv(self.lookup_path(name), schema=schemas.LOOKUPS[name])
+        header = [column.lower() for column in reader.csv(path).columns]
+        if missing := [column for column in declared.names if column not in header]:
+            raise UnexpectedLayout(f"The header of {path} lacks {missing}.")
+        fields = [declared[column] if column in declared.names else StructField(column, STRING) for column in header]
+        return reader.csv(path, schema=StructType(fields)).select(*declared.names)

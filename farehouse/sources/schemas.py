@@ -121,6 +121,10 @@ RUN_LOG = joined(
     columns(run_status=STRING, processing_time_seconds=DOUBLE),
 )
 
+TEST_SUMMARIES = joined(
+    columns(column_name=STRING, test_name=STRING, value=STRING, amount=BIGINT, fact_version=STRING), MONTH
+)
+
 TRIP_CLUSTERS = columns(
     trip_id=STRING, trip_distance=DOUBLE, fare_amount=DOUBLE, trip_duration_minutes=DOUBLE, cluster=INT
 )

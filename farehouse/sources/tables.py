@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import secrets
 import threading
@@ -16,6 +17,7 @@ from farehouse.functions.columns import named
 from farehouse.months import MONTH_COLUMNS, Month, in_months, with_month
 from farehouse.sources import files
 from farehouse.sources.literals import literal_rows
+from farehouse.sources.scratch import temporary_tables
 
 SCHEMA_FILE = "_schema.json"
 
@@ -33,6 +35,14 @@ def month_folders(spark: SparkSession, root: str, file_pattern: str) -> list[Mon
     )
 
 
+def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    """The rows of the Parquet files below a folder as they arrive, each file once."""
+    files.make_folder(spark, folder)
+    # By default a stream skips files that are a week older than its newest, as those of a backfill can be.
+    reader = spark.readStream.schema(schema).options(pathGlobFilter="*.parquet", maxFileAge="36500d")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+
+
 class Table:
     """A table that is replaced or appended to as a whole.
 
@@ -77,12 +87,33 @@ class Table:
             if not self.exists():
                 self._store_schema(schema or self.schema())
 
+    def widen(self, schema: StructType) -> StructType:
+        """Append those of the given columns that the table lacks to its schema, and return that."""
+        with self._schema_lock:
+            exists = self.exists()
+            known = self.schema() if exists or self.declared else StructType()
+            known_names = {name.lower() for name in known.names}
+            added = [field for field in schema.toNullable() if field.name.lower() not in known_names]
+            widened = StructType([*known, *added])
+            if added or not exists:
+                self._store_schema(widened)
+        return widened
+
     def read(self) -> DataFrame:
         return self._scan([self.path] if self.exists() else [])
 
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of a table that is only appended to, as they come."""
+        return file_stream(self.spark, self.path, self.schema(), files_per_batch)
+
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the table's rows and its schema. Returns the number of rows written."""
-        written = self._write_counted(rows, "overwrite")
+        """Replace the table's rows and its schema. Returns the number of rows written.
+
+        The new rows are computed in full before the old are touched. So a rebuild that fails on its input
+        changes nothing, and `rows` may be derived from the table itself.
+        """
+        with temporary_tables(self.spark, "rebuild") as store:
+            written = self._write_counted(store(rows) if self._has_files() else rows, "overwrite")
         self._store_schema(rows.schema)
         return written
 
@@ -103,16 +134,7 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Append the batch's new columns to the table's schema, and give the batch that schema."""
-        with self._schema_lock:
-            exists = self.exists()
-            known = self.schema() if exists or self.declared else StructType()
-            known_names = {name.lower() for name in known.names}
-            added = [field for field in rows.schema.toNullable() if field.name.lower() not in known_names]
-            widened = StructType([*known, *added])
-            conformed = rows.to(widened)
-            if added or not exists:
-                self._store_schema(widened)
-        return conformed
+        return rows.to(self.widen(rows.schema))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self.schema()
@@ -134,7 +156,31 @@ class Table:
         writer.partitionBy(*self.partition_columns).parquet(self.path)
 
 
-class MonthlyTable(Table):
+class PartitionedTable(Table):
+    """A table with a folder for each partition, which is named by its values of `partition_columns`."""
+
+    def read_partitions(self, partitions: Collection[tuple]) -> DataFrame:
+        """Some partitions, without so much as listing the others' files."""
+        return self._scan([self._folder(values) for values in sorted(set(partitions)) if self._has_rows(values)])
+
+    def put_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of whichever partitions they belong to."""
+        self._write(self._conform(rows), "overwrite", "dynamic")
+
+    def _folder(self, partition: tuple) -> str:
+        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_columns, partition))])
+
+    def _has_rows(self, partition: tuple) -> bool:
+        return any(files.names(self.spark, self._folder(partition), files.DATA_FILES))
+
+
+class DailyTable(PartitionedTable):
+    """A table of trips with a partition for each pickup date, so that correcting one rewrites a day at most."""
+
+    partition_columns = (*MONTH_COLUMNS, "pickup_date")
+
+
+class MonthlyTable(PartitionedTable):
     """A table partitioned by `year` and `month`, whose months are read and replaced independently."""
 
     partition_columns = MONTH_COLUMNS
@@ -144,12 +190,12 @@ class MonthlyTable(Table):
         return month_folders(self.spark, self.path, files.DATA_FILES)
 
     def read(self, months: Collection[Month] | None = None) -> DataFrame:
-        """The whole table, or some months of it without so much as listing the others' files."""
+        """The whole table, or some months of it."""
         if months is None:
             return super().read()
         if self.is_streamed():
             return super().read().where(in_months(months))
-        return self._scan([self._folder(month) for month in sorted(set(months)) if self._has_month(month)])
+        return self.read_partitions(months)
 
     def put_months(self, rows: DataFrame) -> list[Month]:
         """Make `rows` the whole content of whichever months they belong to, and return those months."""
@@ -185,16 +231,15 @@ class MonthlyTable(Table):
     def empty_month(self, month: Month) -> None:
         """Overwrite one month with no rows. Emptying a month that is absent changes nothing."""
         self._require_batch_table()
-        if self._has_month(month):
+        if self._has_rows(month):
             # Only a partitioned write of no rows leaves no file; a plain one would leave an empty file.
             nothing = literal_rows(self.spark, [], self.schema()).write.partitionBy(*MONTH_COLUMNS)
             nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(month))
 
-    def _folder(self, month: Month) -> str:
-        return f"{self.path}/year={month.year:d}/month={month.month:d}"
-
-    def _has_month(self, month: Month) -> bool:
-        return any(files.names(self.spark, self._folder(month), files.DATA_FILES))
+    def version(self, month: Month) -> str:
+        """A digest that changes whenever a month is written to, because Spark names every file anew."""
+        names = sorted(path.rpartition("/")[2] for path in self.read_partitions([month]).inputFiles())
+        return hashlib.sha256(" ".join(names).encode()).hexdigest()
 
     def _swap_in(self, rows: DataFrame, allowed: Collection[Month] | None = None) -> tuple[int, set[Month]]:
         """Overwrite the months that `rows` has, unless one is not `allowed`. Returns the row count and those months.

@@ -1,5 +1,6 @@
 """The jobs of single layers: bronze, silver, the fact, the daily mart and the catalog."""
 
+import re
 from datetime import date
 from os.path import relpath
 from uuid import uuid4
@@ -12,6 +13,7 @@ from farehouse.operators.rules import TRIP_RULES, Rule
 from farehouse.plans import catalog, gold
 from farehouse.plans.bronze import land_month
 from farehouse.plans.lakehouse import Lakehouse
+from farehouse.plans.reprocess import apply_rules
 from farehouse.plans.silver import Cleaned, clean_month
 from farehouse.sources import schemas
 from tests.builders import AUGUST, FEBRUARY, JANUARY, data_files, deliver, fares, frame, trip
@@ -118,3 +120,31 @@ def test_a_refreshed_catalog_shows_new_months_new_columns_and_deletions(spark, l
     lake.silver.empty_month(JANUARY)
     catalog.refresh_tables(lake, schema)
     assert_same_rows(spark.table(f"{schema}.staging_trips").select("fare_amount", "dispatch_note"), [(2.0, "late")])
+
+
+def test_movements_add_up_under_a_rule_on_a_fraction_that_silver_cuts_off(lake):
+    deliver(lake.landing, JANUARY, [trip(passenger_count=riders) for riders in (1.0, 1.5, 2.5)] + fares(JANUARY, -1))
+    land_month(lake)
+    clean_month(lake)
+    whole_riders = [Rule("fractional_riders", "passenger_count = floor(passenger_count)")]
+
+    assert_same_rows(apply_rules(lake, whole_riders), [(*JANUARY, 3, 2, 1, 2, 2)])
+    assert_same_rows(apply_rules(lake, whole_riders), [(*JANUARY, 2, 0, 0, 2, 2)])
+
+
+def test_the_daily_metrics_show_their_first_31_days_in_order_and_count_all(lake, put_silver, capsys):
+    put_silver([trip(month, day) for month in (FEBRUARY, JANUARY) for day in range(20, 0, -1)])
+
+    assert gold.build_silver_daily_metrics(lake) == 40
+    days = [f"{month}-{day:02d}" for month in (JANUARY, FEBRUARY) for day in range(1, 21)]
+    assert re.findall(r"\d{4}-\d\d-\d\d", capsys.readouterr().out) == days[:31]
+
+
+def test_a_failed_rebuild_leaves_the_old_dimension_readable(lake):
+    gold.build_dim_location(lake)
+    with open(lake.landing.lookup_path("zone_lookup"), "a") as file:
+        file.write("four,Corvane,Deliberately broken,Inner\n")
+
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        gold.build_dim_location(lake)
+    assert values(lake.dim_location.read(), "location_id") == [1, 2, 3, 264]

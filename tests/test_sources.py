@@ -100,3 +100,18 @@ def test_concurrent_jobs_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
     assert ended == [3]
+
+
+def test_lookup_columns_are_found_by_their_header(lake):
+    with open(lake.landing.lookup_path("zone_lookup"), "w") as file:
+        file.write("Zone_Name,remark,LocationID,service_zone,Borough\nOld Quay,new,1,Inner,Corvane\n")
+    zones = lake.landing.read_lookup("zone_lookup")
+    assert zones.schema == schemas.ZONE_LOOKUP
+    assert_same_rows(zones, [(1, "Corvane", "Old Quay", "Inner")])
+
+
+def test_a_lookup_without_a_declared_column_is_refused(lake):
+    with open(lake.landing.lookup_path("zone_lookup"), "w") as file:
+        file.write("locationid,district,zone_name,service_zone\n1,Corvane,Old Quay,Inner\n")
+    with pytest.raises(ValueError, match=r"lacks \['borough'\]"):
+        lake.landing.read_lookup("zone_lookup")
