@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farehouse.analytics import estimates, segments
 from farehouse.months import DEFAULT_MONTH, DEFAULT_YEAR, MONTH_COLUMNS, Month
@@ -21,24 +22,14 @@ from farehouse.session import build_session
 from farehouse.sources import schemas
 from farehouse.sources.extract import Extract
 from farehouse.sources.landing import MissingDelivery
-from farehouse.streaming import layers, metrics
-from farehouse.streaming.sinks import StreamSettings, await_all
+from farehouse.streaming.jobs import JOBS, run_streams
+from farehouse.streaming.sinks import StreamSettings
 from farehouse.views import VIEWS, Reading
 
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 100
 
-STREAMS = {
-    "bronze": layers.start_bronze,
-    "silver": layers.start_silver,
-    "quarantine": layers.start_quarantine,
-    "fact": layers.start_fact_upsert,
-    "daily-metrics": metrics.start_daily_metrics,
-    "borough-demand": metrics.start_borough_demand,
-    "vendor-alerts": metrics.start_vendor_alerts,
-}
-
 
 def deliver(lake: Lakehouse, args: Namespace) -> None:
     """Put the raw trips and the lookups of an extract into the landing area."""
@@ -58,7 +49,7 @@ def run(lake: Lakehouse, args: Namespace) -> None:
 def backfill(lake: Lakehouse, args: Namespace) -> None:
     """Load the months that a Parquet table of triggers asks for, then bring the star schema up to date."""
     runs = monthly.serve_requests(lake, lake.spark.read.schema(schemas.RUN_REQUESTS).parquet(args.requests))
-    gold.refresh_star(lake, [done.month for done in runs if done.succeeded])
+    gold.refresh_star(lake, sorted({done.month for done in runs if done.succeeded}))
     _require_success(runs)
 
 
@@ -129,8 +120,8 @@ def show(lake: Lakehouse, args: Namespace) -> None:
 
 def stream(lake: Lakehouse, args: Namespace) -> None:
     """Run streaming jobs on the arriving files, until they have caught up or at an interval for good."""
-    settings = StreamSettings(args.every, args.files_per_batch, args.state_partitions, args.repeat_horizon)
-    await_all([STREAMS[name](lake, settings) for name in args.jobs])
+    layout = schemas.joined(schemas.RAW_TRIP, *map(StructType.fromDDL, args.column))
+    run_streams(lake, args.jobs, StreamSettings(args.every, args.files_per_batch, args.state_partitions, layout))
 
 
 def _require_success(runs: Sequence[monthly.Run]) -> None:
@@ -217,11 +208,11 @@ def _parser() -> ArgumentParser:
     with_output(with_month(command(show))).add_argument("view", choices=VIEWS, metavar="view", help=", ".join(VIEWS))
 
     options = command(stream)
-    options.add_argument("jobs", nargs="+", choices=STREAMS)
+    options.add_argument("jobs", nargs="+", choices=JOBS)
     options.add_argument("--every", help="a trigger interval, such as '1 minute'")
     options.add_argument("--files-per-batch", type=int)
     options.add_argument("--state-partitions", type=int)
-    options.add_argument("--repeat-horizon", help="how long a row is remembered, such as '90 days'")
+    options.add_argument("--column", action="append", default=[], help="one more raw column, such as 'note string'")
     return parser
 
 

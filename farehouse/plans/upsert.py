@@ -1,26 +1,25 @@
-"""Row-level changes to monthly tables.
+"""Row-level changes to partitioned tables.
 
-The keys that a batch shares with the table are found from the key columns alone. While they are few, no
-stored row is shuffled however large the batch is. Only months in which a stored row gives way are
-rewritten; the others are appended to.
+The keys that a batch shares with the table are found from the key columns alone, in the partitions that the
+batch touches. While they are few, no stored row is shuffled however large the batch is. Only partitions in which
+a stored row gives way are rewritten; the others are appended to.
 
-A key is matched within its month. That is enough for keys that determine their month, as a trip id does.
+A key is matched within its partition. That is enough for keys that determine it, as a trip id does its day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
-from typing import Literal, get_args
+from collections.abc import Collection, Sequence
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.months import MONTH_COLUMNS, Month, in_months
+from farehouse.functions.columns import quoted
 from farehouse.operators.dedupe import least_per_key
 from farehouse.operators.lookups import broadcast_if_small
-from farehouse.sources.scratch import temporary_folder
-from farehouse.sources.tables import MonthlyTable
+from farehouse.sources.scratch import Store, temporary_tables
+from farehouse.sources.tables import PartitionedTable
 
 Collisions = Literal["keep_least", "keep_all", "error"]
 
@@ -29,7 +28,21 @@ class KeyCollision(ValueError):
     """Several rows of one batch have the same key."""
 
 
-def upsert(table: MonthlyTable, batch: DataFrame, key: Sequence[str], collisions: Collisions = "keep_least") -> None:
+class _Staged(NamedTuple):
+    """Rows that have been computed once, and the table's partitions in which they lie."""
+
+    rows: DataFrame
+    partitions: set[tuple]
+
+    @classmethod
+    def of(cls, rows: DataFrame, table: PartitionedTable, store: Store) -> _Staged:
+        stored = store(rows)
+        return cls(stored, set(map(tuple, stored.select(*table.partition_columns).distinct().collect())))
+
+
+def upsert(
+    table: PartitionedTable, batch: DataFrame, key: Sequence[str], collisions: Collisions = "keep_least"
+) -> None:
     """Let the batch's rows replace all stored rows with their key, insert the rest, and delete nothing.
 
     `collisions` decides about batch rows that share a key: keep the least by all columns in order, keep
@@ -37,60 +50,70 @@ def upsert(table: MonthlyTable, batch: DataFrame, key: Sequence[str], collisions
     """
     if collisions not in get_args(Collisions):
         raise ValueError(f"Unknown collision policy {collisions!r}.")
-    match = [*key, *MONTH_COLUMNS]
+    match = [*key, *table.partition_columns]
     table.create(batch.schema)
-    with _staged(least_per_key(batch, match) if collisions == "keep_least" else batch) as (changes, months):
-        if collisions == "error" and (repeated := changes.groupBy(*match).count().where("count > 1").first()):
+    with temporary_tables(table.spark, "batch") as store:
+        changes = _Staged.of(least_per_key(batch, match) if collisions == "keep_least" else batch, table, store)
+        keys = changes.rows.select(*match)
+        if collisions == "error" and (repeated := keys.groupBy(*match).count().where("count > 1").first()):
             raise KeyCollision(f"The batch has several rows for one key: {repeated.asDict()}.")
-        keys = changes.select(*match).distinct() if collisions == "keep_all" else changes.select(*match)
-        with _staged(_shared_keys(table.read(months), keys)) as (replaced, updated):
-            _apply(table, changes, months, replaced, updated)
+        shared = _shared_keys(table, changes.partitions, keys.distinct() if collisions == "keep_all" else keys)
+        _apply(table, changes, _Staged.of(shared, table, store))
 
 
-def upsert_by_precedence(table: MonthlyTable, batch: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> None:
+def upsert_by_precedence(
+    table: PartitionedTable, batch: DataFrame, key: Sequence[str], precedence: Sequence[str]
+) -> None:
     """Keep per key the least version by `precedence`, whether it is stored already or in the batch.
 
     Taking the least is commutative and idempotent, so batches may come in any order and more than once.
     """
-    match = [*key, *MONTH_COLUMNS]
+    match = [*key, *table.partition_columns]
     table.create(batch.schema)
-    with (
-        _staged(least_per_key(batch, match, precedence)) as (offered, months),
-        _staged(_shared_keys(table.read(months), offered.select(*match))) as (contested, contested_months),
-    ):
+    with temporary_tables(table.spark, "batch") as store:
+        offered = _Staged.of(least_per_key(batch, match, precedence), table, store)
+        contested = _Staged.of(_shared_keys(table, offered.partitions, offered.rows.select(*match)), table, store)
         # The flag is the last column and null for stored rows, so they win against their own copies.
-        flagged = offered.withColumn("_is_offered", F.lit(True))
-        versions = table.read(contested_months).unionByName(flagged, allowMissingColumns=True)
-        best = least_per_key(_matching(versions, contested, "left_semi"), match, precedence)
-        with _staged(best.where("_is_offered").drop("_is_offered")) as (better, updated):
-            changes = _matching(offered, contested, "left_anti").unionByName(better, allowMissingColumns=True)
-            _apply(table, changes, months, better.select(*match), updated)
+        flagged = offered.rows.withColumn("_is_offered", F.lit(True))
+        versions = table.read_partitions(contested.partitions).unionByName(flagged, allowMissingColumns=True)
+        best = least_per_key(_matching(versions, contested.rows, "left_semi"), match, precedence)
+        better = _Staged.of(best.where("_is_offered").drop("_is_offered"), table, store)
+        inserted = _matching(offered.rows, contested.rows, "left_anti")
+        changes = offered._replace(rows=inserted.unionByName(better.rows, allowMissingColumns=True))
+        _apply(table, changes, better._replace(rows=better.rows.select(*match)))
 
 
-def _apply(
-    table: MonthlyTable, changes: DataFrame, months: Collection[Month], replaced: DataFrame, updated: Collection[Month]
-) -> None:
-    """Add the `changes`, which lie in `months`, and take out the `replaced` keys, which lie in the `updated` ones."""
-    if updated:
-        kept = _matching(table.read(updated), replaced, "left_anti")
-        table.replace_months(kept.unionByName(changes.where(in_months(updated)), allowMissingColumns=True), updated)
-    if extended := set(months).difference(updated):
-        table.append(changes.where(in_months(extended)))
+def insert_missing(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) -> None:
+    """Append those rows of a batch, which has one per key, whose key the table lacks. No file is rewritten.
+
+    A batch that comes again, even after only some of its files were committed, adds just what is still missing.
+    """
+    table.widen(batch.schema)
+    with temporary_tables(table.spark, "batch") as store:
+        offered = _Staged.of(batch, table, store)
+        known = store(_shared_keys(table, offered.partitions, offered.rows.select(*map(quoted, key))))
+        table.append(_matching(offered.rows, known, "left_anti"))
+
 
+def _apply(table: PartitionedTable, changes: _Staged, replaced_keys: _Staged) -> None:
+    def changes_in(partitions: Collection[tuple]) -> DataFrame:
+        """Gathered by partition, or else each task would write a small file into each."""
+        names = [" ".join(map(str, partition)) for partition in partitions]
+        chosen = changes.rows.where(F.concat_ws(" ", *table.partition_columns).isin(names))
+        return chosen.hint("rebalance", *table.partition_columns)
 
-@contextmanager
-def _staged(rows: DataFrame) -> Iterator[tuple[DataFrame, list[Month]]]:
-    """Compute the rows once, learning their months and their size."""
-    with temporary_folder(rows.sparkSession, "batch") as folder:
-        staging = MonthlyTable(rows.sparkSession, f"{folder}/rows")
-        staging.overwrite(rows)
-        yield staging.read(), staging.months()
+    if updated := replaced_keys.partitions:
+        kept = _matching(table.read_partitions(updated), replaced_keys.rows, "left_anti")
+        table.put_partitions(kept.unionByName(changes_in(updated), allowMissingColumns=True))
+    if extended := changes.partitions - updated:
+        table.append(changes_in(extended))
 
 
-def _shared_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return _matching(stored.select(*keys.columns), keys, "left_semi").distinct()
+def _shared_keys(table: PartitionedTable, partitions: Collection[tuple], keys: DataFrame) -> DataFrame:
+    stored = table.read_partitions(partitions).select(*map(quoted, keys.columns))
+    return _matching(stored, keys, "left_semi").distinct()
 
 
 def _matching(rows: DataFrame, distinct_keys: DataFrame, how: str) -> DataFrame:
-    keys = broadcast_if_small(distinct_keys)
-    return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], how)
+    equal = " AND ".join(f"given.{name} <=> wanted.{name}" for name in map(quoted, distinct_keys.columns))
+    return rows.alias("given").join(broadcast_if_small(distinct_keys).alias("wanted"), F.expr(equal), how)

@@ -1,45 +1,35 @@
-"""Telling a row's first arrival from its repeats."""
+"""Reading arriving files without losing a column, and removing their repeats once for all other streams."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.sources.schemas import DELIVERED_TRIP, DOUBLE
+from farehouse.operators.dedupe import business_columns, drop_repeats
+from farehouse.plans.lakehouse import Lakehouse
+from farehouse.plans.upsert import insert_missing
+from farehouse.sources.landing import require_all_columns_read
+from farehouse.sources.tables import PartitionedTable
+from farehouse.streaming.sinks import CATCH_UP, StreamSettings, merge_into, start_query
 
 
-def first_arrivals(trips: DataFrame, repeat_horizon: str | None = None) -> DataFrame:
-    """Drop the rows that have arrived before, in this batch or an earlier one.
+def start_distinct_trips(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
+    """Append each row to the table of distinct trips when it first arrives.
 
-    There is no watermark on the pickup: trips come weeks late and clocks are wrong by years, so one row
-    from the future would make all others late. By default a row is remembered for good, on disk and
-    spread evenly by its content. A `repeat_horizon` such as "90 days" bounds that state by forgetting a
-    row this long after it *arrived*; no trip is lost, but a repeat that comes even later counts again.
+    Copies within a batch collapse before their shuffle, and what is left is compared with the stored rows of
+    the batch's months. That table is the only state, so there is no watermark and no trip is ever too late.
     """
-    key = DELIVERED_TRIP.names
-    # State compares rows by their bytes. Adding zero turns -0.0 into 0.0, as grouping does in a batch.
-    doubles = (field.name for field in DELIVERED_TRIP if field.dataType == DOUBLE)
-    trips = _collapse_nearby_copies(trips.withColumns({name: F.expr(f"{name} + 0") for name in doubles}), key)
-    if repeat_horizon is None:
-        return trips.dropDuplicates(key)
-    return trips.withWatermark("ingestion_timestamp", repeat_horizon).dropDuplicatesWithinWatermark(key)
-
+    arrivals = lake.landing.read_stream(settings.layout, settings.files_per_batch)
+    return merge_into(lake.distinct_trips, arrivals, _add_first_arrivals, settings)
 
-def _collapse_nearby_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key of every Arrow batch, in the task that reads it.
 
-    On a stream, `dropDuplicates` combines nothing before its shuffle, so a meter that sends one record
-    millions of times would keep a single task busy with all of them.
-    """
+def start_layout_check(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
+    """Fail on a file with undeclared columns, on behalf of bronze, whose file sink cannot look at its batches."""
+    arrivals = lake.landing.read_stream(settings.layout, settings.files_per_batch)
+    writer = arrivals.writeStream.foreachBatch(lambda batch, _: require_all_columns_read(batch))
+    return start_query(lake.spark, writer, f"{lake.bronze.path}_layout", settings)
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return rows.mapInArrow(first_copies, rows.schema)
+def _add_first_arrivals(table: PartitionedTable, batch: DataFrame) -> None:
+    require_all_columns_read(batch)
+    insert_missing(table, drop_repeats(batch), business_columns(batch))

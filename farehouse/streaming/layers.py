@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.operators import cleaning, modeling
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.silver import current_zones
 from farehouse.plans.upsert import upsert_by_precedence
-from farehouse.streaming.arrivals import first_arrivals
-from farehouse.streaming.sinks import CATCH_UP, StreamSettings, append_to, merge_into
+from farehouse.sources.landing import require_all_columns_read
+from farehouse.streaming.sinks import CATCH_UP, StreamSettings, append_to, start_query
 
 # Which version of a trip is current: a reissued one before a first one, then the least by these columns.
 VERSION_PRECEDENCE = ("delivery_rank", "payment_type_id", "extra", "tolls_amount")
@@ -19,37 +18,47 @@ VERSION_PRECEDENCE = ("delivery_rank", "payment_type_id", "extra", "tolls_amount
 
 def start_bronze(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Land every row of each arriving file exactly once. The job keeps no state and does not shuffle."""
-    return append_to(lake.bronze, lake.landing.read_stream(settings.files_per_batch), settings)
+    return append_to(lake.bronze, lake.landing.read_stream(settings.layout, settings.files_per_batch), settings)
 
 
 def start_silver(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
-    """Append each distinct valid trip to silver.
+    """Append each valid row of the distinct trips to silver.
 
-    This job and `start_quarantine` take disjoint rows, so each has its own state and its own exactly-once
+    This job and `start_quarantine` keep no state and take disjoint rows, so each has its own exactly-once
     commit, and neither can leave the other half done. Both keep to the zone lookup that they started
     with: let them catch up, and stop them, before a new edition is delivered.
     """
-    distinct = first_arrivals(lake.landing.read_stream(settings.files_per_batch), settings.repeat_horizon)
+    distinct = lake.distinct_trips.read_stream(settings.files_per_batch)
     return append_to(lake.silver, cleaning.as_silver(cleaning.valid_trips(distinct, current_zones(lake))), settings)
 
 
 def start_quarantine(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
-    """Append each distinct row that `start_silver` leaves out to quarantine. Only those rows are shuffled."""
-    failing = cleaning.failing_trips(lake.landing.read_stream(settings.files_per_batch), current_zones(lake))
-    distinct = first_arrivals(failing, settings.repeat_horizon)
-    return append_to(lake.quarantine, cleaning.as_quarantine(distinct), settings)
+    """Append each distinct row that `start_silver` leaves out to quarantine."""
+    failing = cleaning.failing_trips(lake.distinct_trips.read_stream(settings.files_per_batch), current_zones(lake))
+    return append_to(lake.quarantine, cleaning.as_quarantine(failing), settings)
 
 
 def start_fact_upsert(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Keep one current row per trip id in the live fact, from first deliveries and the lake's corrections.
 
     Nothing is ever deleted. The table is the only state: a stored row gives way just to a version that takes
-    precedence, so a correction may overtake the row it corrects and a replayed batch changes nothing.
+    precedence, so a correction may overtake the row it corrects and a replayed batch changes nothing. A batch
+    reads only the days that it touches, and rewrites only those in which a row gives way.
     """
-    first, reissued = (area.read_stream(settings.files_per_batch) for area in (lake.landing, lake.corrections))
+    areas = lake.landing, lake.corrections
+    first, reissued = (area.read_stream(settings.layout, settings.files_per_batch) for area in areas)
     deliveries = first.selectExpr("*", "'first' AS delivery", "2 AS delivery_rank").unionByName(
         reissued.selectExpr("*", "'reissue' AS delivery", "1 AS delivery_rank")
     )
     valid = cleaning.as_silver(cleaning.valid_trips(deliveries, current_zones(lake)))
-    keep_current = partial(upsert_by_precedence, key=["trip_id"], precedence=VERSION_PRECEDENCE)
-    return merge_into(lake.live_fact, modeling.fact_rows(modeling.staging_rows(valid)), keep_current, settings)
+
+    def keep_current(batch: DataFrame, _: int) -> None:
+        require_all_columns_read(batch)
+        upsert_by_precedence(lake.live_fact, _as_fact(batch), ["trip_id"], VERSION_PRECEDENCE)
+
+    lake.live_fact.widen(_as_fact(valid).schema)
+    return start_query(lake.spark, valid.writeStream.foreachBatch(keep_current), lake.live_fact.path, settings)
+
+
+def _as_fact(silver: DataFrame) -> DataFrame:
+    return modeling.fact_rows(modeling.staging_rows(silver))

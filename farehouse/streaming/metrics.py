@@ -1,6 +1,6 @@
 """Live metrics. Each batch upserts the groups it changed, so a late trip corrects its day however old.
 
-The state of an aggregation is one row per group, which the calendar bounds.
+They read the table of distinct trips, so their only state is one row per group, which the calendar bounds.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.silver import current_zones
 from farehouse.plans.upsert import upsert
 from farehouse.sources.tables import MonthlyTable
-from farehouse.streaming.arrivals import first_arrivals
 from farehouse.streaming.sinks import CATCH_UP, StreamSettings, merge_into
 
 DEMAND_WINDOW = "60 minutes"
@@ -70,8 +69,7 @@ def start_vendor_alerts(lake: Lakehouse, settings: StreamSettings = CATCH_UP) ->
 
 def _dated_arrivals(lake: Lakehouse, settings: StreamSettings) -> DataFrame:
     """The distinct rows whose pickup lies in their source month. No other can be trusted to name a day."""
-    trips = lake.landing.read_stream(settings.files_per_batch).drop("source_file")
-    return first_arrivals(trips.where(PICKUP_IN_SOURCE_MONTH.demand), settings.repeat_horizon)
+    return lake.distinct_trips.read_stream(settings.files_per_batch).where(PICKUP_IN_SOURCE_MONTH.demand)
 
 
 def _valid_arrivals(lake: Lakehouse, settings: StreamSettings) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from farehouse.sources.files import PARQUET_OPTIONS
-from farehouse.sources.tables import MonthlyTable
+from farehouse.sources.schemas import RAW_TRIP
+from farehouse.sources.tables import MonthlyTable, PartitionedTable
 
 # Unless the session says otherwise, state lives in RocksDB, off the heap, and a batch checkpoints only its changes.
 STATE_SETTINGS = {
@@ -29,21 +31,18 @@ class StreamSettings:
     `every` is the trigger interval, such as "1 minute"; without it the job catches up and stops.
     `files_per_batch` spreads a backlog over several batches.
     `state_partitions` overrides the session's shuffle partitions, and is fixed by the first start.
-    `repeat_horizon` is described at `arrivals.first_arrivals`.
+    `layout` declares the columns of the raw files. A file with more stops the job until they are added here.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
     state_partitions: int | None = None
-    repeat_horizon: str | None = None
+    layout: StructType = field(default_factory=lambda: RAW_TRIP)
 
 
 CATCH_UP = StreamSettings()
 
-
-def checkpoint_folder(table: MonthlyTable) -> str:
-    """Where the stream that feeds a table keeps its progress: beside the table, on the same storage."""
-    return f"{table.path}_checkpoint"
+Merge = Callable[[PartitionedTable, DataFrame], None]
 
 
 def append_to(table: MonthlyTable, rows: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -55,37 +54,26 @@ def append_to(table: MonthlyTable, rows: DataFrame, settings: StreamSettings) ->
     if table.months() and not table.is_streamed():
         raise RuntimeError(f"The table {table.path} holds rows of batch jobs, which a stream would hide.")
     table.create(rows.schema)
+    table.widen(rows.schema)
     writer = rows.writeStream.format("parquet").options(**PARQUET_OPTIONS, path=table.path)
-    return _start(table, writer.partitionBy(*table.partition_columns), settings)
+    return start_query(table.spark, writer.partitionBy(*table.partition_columns), table.path, settings)
 
 
-def merge_into(
-    table: MonthlyTable, rows: DataFrame, merge: Callable[[MonthlyTable, DataFrame], None], settings: StreamSettings
-) -> StreamingQuery:
+def merge_into(table: PartitionedTable, rows: DataFrame, merge: Merge, settings: StreamSettings) -> StreamingQuery:
     """Apply each batch's new and changed rows to a table with `merge`, which must bear getting a batch twice."""
-    table.create(rows.schema)
+    table.widen(rows.schema)
     writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge(table, batch))
-    return _start(table, writer, settings)
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    try:
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        for query in queries:
-            query.stop()
+    return start_query(table.spark, writer, table.path, settings)
 
 
-def _start(table: MonthlyTable, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+def start_query(spark: SparkSession, writer: DataStreamWriter, path: str, settings: StreamSettings) -> StreamingQuery:
+    """Start a stream that keeps its progress beside `path`, on the same storage."""
     trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
-    overrides = {key: table.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    overrides = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
     if settings.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    with _overridden(table.spark, overrides):
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint_folder(table)).start()
+    with _overridden(spark, overrides):
+        return writer.trigger(**trigger).option("checkpointLocation", f"{path}_checkpoint").start()
 
 
 @contextmanager

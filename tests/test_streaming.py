@@ -11,16 +11,17 @@ from pyspark.errors import StreamingQueryException
 from farehouse.operators.cleaning import quarantine_rows, silver_rows
 from farehouse.operators.dedupe import without_lineage
 from farehouse.plans.bronze import land_month
-from farehouse.streaming import layers, metrics
-from farehouse.streaming.sinks import CATCH_UP, await_all
-from tests.builders import AUGUST, FEBRUARY, JANUARY, deliver, fares, frame, trip
+from farehouse.sources.extract import Extract
+from farehouse.sources.schemas import RAW_TRIP, STRING, columns, joined
+from farehouse.streaming import arrivals, layers, metrics
+from farehouse.streaming.jobs import run_streams
+from farehouse.streaming.sinks import CATCH_UP
+from tests.builders import AUGUST, FEBRUARY, JANUARY, data_files, deliver, fares, frame, trip
 from tests.compare import assert_same_rows, values
 
 
 def catch_up(lake, *jobs, settings=CATCH_UP):
-    queries = [start(lake, settings) for start in jobs]
-    await_all(queries)
-    return queries
+    return run_streams(lake, jobs, settings)
 
 
 def crash_after(monkeypatch, module, name):
@@ -35,12 +36,12 @@ def crash_after(monkeypatch, module, name):
 
 
 def test_bronze_gets_each_file_once_even_if_it_starts_before_the_first(lake):
-    catch_up(lake, layers.start_bronze)
+    catch_up(lake, "bronze")
     deliver(lake.landing, JANUARY, fares(JANUARY, 1, 1, -2), "a")
-    catch_up(lake, layers.start_bronze)
+    catch_up(lake, "bronze")
     deliver(lake.landing, JANUARY, fares(JANUARY, 1), "b")
     deliver(lake.landing, AUGUST, fares(AUGUST, 3), "c")
-    catch_up(lake, layers.start_bronze, settings=replace(CATCH_UP, files_per_batch=1))
+    catch_up(lake, "bronze", settings=replace(CATCH_UP, files_per_batch=1))
 
     assert [Path(file).stem for file in values(lake.bronze.read([JANUARY]), "source_file")] == ["a", "a", "a", "b"]
     assert values(lake.bronze.read([AUGUST]), "fare_amount") == [3]
@@ -66,13 +67,12 @@ def test_a_stream_refuses_a_table_of_batch_jobs(lake):
 
 def test_a_batch_job_refuses_the_table_of_a_stream(lake):
     deliver(lake.landing, JANUARY, [trip()])
-    catch_up(lake, layers.start_bronze)
+    catch_up(lake, "bronze")
     with pytest.raises(RuntimeError, match="belongs to a stream"):
         land_month(lake)
 
 
-@pytest.mark.parametrize("repeat_horizon", [None, "30 days"])
-def test_routed_rows_equal_the_batch_result_though_every_row_comes_again(spark, lake, zones, repeat_horizon):
+def test_routed_rows_equal_the_batch_result_though_every_row_comes_again(spark, lake, zones):
     first = [
         trip(extra=0.0),
         trip(trip_distance=nan),
@@ -82,33 +82,62 @@ def test_routed_rows_equal_the_batch_result_though_every_row_comes_again(spark,
         trip(pickup=datetime(2099, 1, 1)),
     ]
     second = [*first, trip(extra=-0.0), trip(day=1), trip(day=1), trip(fare_amount=-1.0)]
-    settings = replace(CATCH_UP, repeat_horizon=repeat_horizon)
     for file, trips in enumerate([first, second]):
         deliver(lake.landing, JANUARY, trips, str(file))
-        catch_up(lake, layers.start_silver, layers.start_quarantine, settings=settings)
+        catch_up(lake, "silver", "quarantine")
 
     delivered = frame(spark, first + second)
     assert_same_rows(without_lineage(lake.silver.read()), silver_rows(delivered, zones))
     assert_same_rows(without_lineage(lake.quarantine.read()), quarantine_rows(delivered, zones))
 
 
-def test_copies_of_one_row_collapse_before_they_reach_the_state(lake):
-    deliver(lake.landing, JANUARY, [trip()] * 30_000)
-    (query,) = catch_up(lake, layers.start_silver)
-    assert lake.silver.read().count() == 1
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+def test_a_wider_layout_equals_the_batch_result(spark, lake, odd_extract):
+    extract = Extract(spark, odd_extract)
+    delivered = extract.trips("extended_trips")
+    trips = delivered.union(delivered.fillna({"dispatch_note": "differs only here"}))
+    lake.landing.deliver_lookup("zone_lookup", extract.zones())
+    lake.landing.deliver_trips(trips)
+
+    catch_up(lake, "silver", "quarantine", settings=replace(CATCH_UP, layout=trips.drop("year", "month").schema))
+
+    assert_same_rows(without_lineage(lake.silver.read()), silver_rows(trips, extract.zones()))
+    assert_same_rows(without_lineage(lake.quarantine.read()), quarantine_rows(trips, extract.zones()))
+
+
+@pytest.mark.parametrize(("job", "table"), [("bronze", "bronze"), ("silver", "silver"), ("fact", "live_fact")])
+def test_a_file_with_an_undeclared_column_waits_until_it_is_declared(lake, job, table):
+    deliver(lake.landing, JANUARY, [trip(day=1)], "narrow")
+    catch_up(lake, job)
+    deliver(lake.landing, JANUARY, [trip(day=2)], "wide", note=["new"])
+    with pytest.raises(StreamingQueryException, match=r"undeclared columns \['note'\]"):
+        catch_up(lake, job)
+
+    catch_up(lake, job, settings=replace(CATCH_UP, layout=joined(RAW_TRIP, columns(note=STRING))))
+    assert values(getattr(lake, table).read(), "note") == [None, "new"]
+
+
+def test_repeats_are_removed_once_also_in_a_replayed_batch_and_no_job_keeps_state_per_trip(lake, monkeypatch):
+    deliver(lake.landing, JANUARY, fares(JANUARY, *range(50)) + [trip()] * 30_000)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_after(patch, arrivals, "insert_missing")
+        catch_up(lake, "silver")
+    silver, daily = catch_up(lake, "silver", "daily-metrics")
+
+    assert lake.distinct_trips.read().count() == lake.silver.read().count() == 50
+    assert not silver.lastProgress.stateOperators
+    assert [state.numRowsUpdated for state in daily.lastProgress.stateOperators] == [1]
 
 
 def test_late_trips_correct_their_day_and_a_replayed_batch_counts_once(lake, monkeypatch):
     deliver(lake.landing, JANUARY, [trip(JANUARY, fare_amount=1.0)], "early")
     deliver(lake.landing, FEBRUARY, [trip(FEBRUARY)])
-    catch_up(lake, metrics.start_daily_metrics)
+    catch_up(lake, "daily-metrics")
 
     deliver(lake.landing, JANUARY, fares(JANUARY, 1, 3), "late")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after(patch, metrics, "upsert")
-        catch_up(lake, metrics.start_daily_metrics)
-    catch_up(lake, metrics.start_daily_metrics)
+        catch_up(lake, "daily-metrics")
+    catch_up(lake, "daily-metrics")
 
     days = lake.live_daily_metrics.read().select("pickup_date", "trip_count", "avg_fare")
     assert_same_rows(days, [(date(2026, 1, 5), 2, 2.0), (date(2026, 2, 5), 1, 10.0)])
@@ -117,7 +146,7 @@ def test_late_trips_correct_their_day_and_a_replayed_batch_counts_once(lake, mon
 def test_a_trip_falls_into_four_windows_also_across_the_turn_of_a_month(lake):
     for file in range(2):
         deliver(lake.landing, JANUARY, [trip(pickup=datetime(2026, 1, 1), pulocationid=3, vendorid=file)], str(file))
-        catch_up(lake, metrics.start_borough_demand)
+        catch_up(lake, "borough-demand")
 
     starts = [*(datetime(2025, 12, 31, 23, minute) for minute in (15, 30, 45)), datetime(2026, 1, 1)]
     demand = lake.live_borough_demand.read().select("window_start", "borough", "trip_count")
@@ -127,24 +156,36 @@ def test_a_trip_falls_into_four_windows_also_across_the_turn_of_a_month(lake):
 def test_later_rows_clear_an_alert(lake):
     for file, amounts, is_alert in [("a", (1, 2, 3, -1, -2), True), ("b", (-1, 4, 5, 6, 7, 8), False)]:
         deliver(lake.landing, JANUARY, fares(JANUARY, *amounts), file)
-        catch_up(lake, metrics.start_vendor_alerts)
+        catch_up(lake, "vendor-alerts")
         assert values(lake.live_vendor_alerts.read(), "is_alert") == [is_alert]
 
 
 def test_a_correction_wins_even_if_it_arrives_first_and_a_batch_is_replayed(lake, monkeypatch):
     deliver(lake.corrections, JANUARY, [trip(day=1, extra=9.0)])
-    catch_up(lake, layers.start_fact_upsert)
+    catch_up(lake, "fact")
 
     deliver(lake.landing, JANUARY, [trip(day=1, extra=1.0), trip(day=2, extra=3.0), trip(day=2, extra=2.0)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after(patch, layers, "upsert_by_precedence")
-        catch_up(lake, layers.start_fact_upsert)
-    catch_up(lake, layers.start_fact_upsert)
+        catch_up(lake, "fact")
+    catch_up(lake, "fact")
 
     assert_same_rows(lake.live_fact.read().select("delivery", "extra"), [("reissue", 9.0), ("first", 2.0)])
 
 
+def test_a_correction_rewrites_its_day_and_no_other(lake):
+    deliver(lake.landing, JANUARY, [trip(day=day, vendorid=vendor) for day in (1, 2, 3) for vendor in (1, 2)])
+    catch_up(lake, "fact")
+    before = data_files(lake.live_fact.path)
+
+    deliver(lake.corrections, JANUARY, [trip(day=2, extra=9.0)])
+    catch_up(lake, "fact")
+
+    assert {file.parent.name for file in before ^ data_files(lake.live_fact.path)} == {"pickup_date=2026-01-02"}
+    assert values(lake.live_fact.read(), "extra") == [0, 0, 0, 0, 0, 9]
+
+
 def test_starting_a_stream_leaves_the_sessions_settings_alone(spark, lake):
     before = spark.conf.getAll
-    catch_up(lake, layers.start_bronze, settings=replace(CATCH_UP, state_partitions=7))
+    catch_up(lake, "bronze", settings=replace(CATCH_UP, state_partitions=7))
     assert spark.conf.getAll == before
