@@ -35,6 +35,14 @@ class DatasetTest(ABC):
     def failures(self, models: Models) -> DataFrame:
         """One row per failure, holding at least the tested column."""
 
+    def evidence(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+        """The columns `parts` and a `value`, whose counts decide the test whatever the other models hold."""
+        return self.failures({self.model: rows}).selectExpr(*parts, "string(NULL) AS value")
+
+    def failing_part(self, summary: DataFrame, models: Models) -> DataFrame:
+        """The rows of a summary whose amounts are failures."""
+        return summary
+
 
 @dataclass(frozen=True)
 class NotNull(DatasetTest):
@@ -56,6 +64,10 @@ class Unique(DatasetTest):
         filled = models[self.model].where(f"{self.column} IS NOT NULL")
         return filled.groupBy(self.column).count().where("count > 1")
 
+    def evidence(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+        counted = rows.where(f"{self.column} IS NOT NULL").groupBy(*parts, self.column).count()
+        return counted.where("count > 1").selectExpr(*parts, "string(NULL) AS value")
+
 
 @dataclass(frozen=True)
 class Relationship(DatasetTest):
@@ -69,6 +81,13 @@ class Relationship(DatasetTest):
         keys = broadcast_if_small(models[self.parent]).selectExpr(f"{self.parent_column} AS {self.column}")
         return models[self.model].where(f"{self.column} IS NOT NULL").join(keys, self.column, "left_anti")
 
+    def evidence(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
+        return rows.where(f"{self.column} IS NOT NULL").selectExpr(*parts, f"string({self.column}) AS value")
+
+    def failing_part(self, summary: DataFrame, models: Models) -> DataFrame:
+        keys = broadcast_if_small(models[self.parent]).selectExpr(f"string({self.parent_column}) AS value")
+        return summary.join(keys, "value", "left_anti")
+
 
 @dataclass(frozen=True)
 class ExpressionIsTrue(DatasetTest):
@@ -81,20 +100,30 @@ class ExpressionIsTrue(DatasetTest):
         return models[self.model].where(f"NOT ({self.expression})")
 
 
-def _all_failures(models: Models, tests: Sequence[DatasetTest]) -> DataFrame:
+def summarize(rows: DataFrame, tests: Sequence[DatasetTest], parts: Sequence[str]) -> DataFrame:
+    """A few counts that stand in for each part of a model in its tests. Equal keys must lie in the same part."""
     labelled = (
-        test.failures(models).select(*map(F.lit, test.label), F.col(test.column).cast("string"))
+        test.evidence(rows, parts).withColumns({"column_name": F.lit(test.column), "test_name": F.lit(test.name)})
         for test in tests
     )
-    return reduce(DataFrame.union, labelled).toDF(*TEST_LABEL.names, "failing_value")
+    evidence = reduce(DataFrame.union, labelled)
+    return evidence.groupBy(*evidence.columns).agg(*named(amount="count(*)"))
 
 
-def run_tests(models: Models, tests: Sequence[DatasetTest]) -> DataFrame:
+def run_tests(models: Models, tests: Sequence[DatasetTest], summaries: Models | None = None) -> DataFrame:
     """One row per test with its `failures` and whether it `passed`.
 
-    The tests form a single plan in which each reads only its own column, and none can stop another.
+    The tests form a single plan in which each reads only its own column, and none can stop another. A model
+    that has the `summaries` of all its parts is not read at all.
     """
-    failures = _all_failures(models, tests).selectExpr(*TEST_LABEL.names, "1 AS failures")
+
+    def amounts(test: DatasetTest) -> DataFrame:
+        if test.model not in (summaries or {}):
+            return test.failures(models).select(*map(F.lit, test.label), F.lit(1))
+        own = summaries[test.model].where((F.col("column_name") == test.column) & (F.col("test_name") == test.name))
+        return test.failing_part(own, models).select(*map(F.lit, test.label), "amount")
+
+    failures = reduce(DataFrame.union, map(amounts, tests)).toDF(*TEST_LABEL.names, "failures")
     declared = literal_rows(failures.sparkSession, (test.label for test in tests), TEST_LABEL).coalesce(1)
     return (
         failures.union(declared.selectExpr("*", "0"))
@@ -105,5 +134,8 @@ def run_tests(models: Models, tests: Sequence[DatasetTest]) -> DataFrame:
 
 def failing_values(models: Models, tests: Sequence[DatasetTest]) -> DataFrame:
     """The values behind the counts of `run_tests`: one row per test and value, with its `failures`."""
-    failures = _all_failures(models, tests)
+    labelled = (
+        test.failures(models).select(*map(F.lit, test.label), F.col(test.column).cast("string")) for test in tests
+    )
+    failures = reduce(DataFrame.union, labelled).toDF(*TEST_LABEL.names, "failing_value")
     return failures.groupBy(*failures.columns).agg(*named(failures="count(*)"))

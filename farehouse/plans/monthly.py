@@ -12,7 +12,6 @@ from enum import StrEnum
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farehouse.months import MONTH_COLUMNS, Month, resolve_month, resolve_requests
 from farehouse.operators.rules import TRIP_RULES, Rule
@@ -32,7 +31,7 @@ T = TypeVar("T")
 class Scope(StrEnum):
     """How much of gold a run brings up to date once its month is in the fact."""
 
-    # Rebuild the dimensions and the whole daily mart, and test the whole fact.
+    # Rebuild the dimensions and the whole daily mart, and judge the tests of all months.
     ALL = "all"
     # Rebuild the dimensions, but refresh and test that month only, so that history adds nothing to the cost.
     MONTH = "month"
@@ -116,19 +115,18 @@ def _load(lake: Lakehouse, month: Month, options: RunOptions) -> None:
 
 
 def serve_requests(lake: Lakehouse, requests: DataFrame, options: RunOptions = BACKFILL_RUN) -> list[Run]:
-    """Run the months that a table of triggers asks for, and return one `Run` per month.
+    """Run the month of every trigger, by logical date and then run id, and return one `Run` for each.
 
-    Triggers are served by logical date, then run id. Loading a month twice changes nothing, so its first
-    trigger also answers the later ones. A month without files fails, changes nothing and stops no other.
+    A month that is asked for again is loaded again, and so picks up files that have changed meanwhile. A month
+    without files fails, changes nothing and stops no other request.
     """
-    months = resolve_requests(requests).groupBy(*MONTH_COLUMNS)
-    first_triggers = months.agg(F.min(F.struct("logical_date", "run_id")).alias("trigger"))
+    triggers = resolve_requests(requests).orderBy("logical_date", "run_id").select("run_id", *MONTH_COLUMNS)
     runs = []
-    for year, month, trigger in sorted(first_triggers.collect(), key=lambda row: row.trigger):
+    for run_id, year, month in triggers.collect():
         try:
-            runs.append(run_month(lake, year, month, run_id=trigger.run_id, options=options))
+            runs.append(run_month(lake, year, month, run_id=run_id, options=options))
         except MissingDelivery as missing:
-            runs.append(Run(trigger.run_id, Month(year, month), FAILED, 0.0, str(missing)))
+            runs.append(Run(run_id, Month(year, month), FAILED, 0.0, str(missing)))
     return runs
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.months import Month
+from farehouse.months import MONTH_COLUMNS, Month, in_months
 from farehouse.operators import dataset_tests
 from farehouse.operators.dataset_tests import ExpressionIsTrue, NotNull, Relationship, Unique
 from farehouse.operators.dedupe import without_lineage
@@ -89,14 +90,16 @@ def require_loaded(lake: Lakehouse, month: Month) -> None:
 def star_test_results(lake: Lakehouse, months: Collection[Month] | None = None) -> DataFrame:
     """The outcome of every dataset test on the stored star schema, for the whole fact or some months of it.
 
-    A trip id determines its month, so testing months apart misses no repeated id.
+    The fact is judged from stored summaries of its months, so only months that have changed since are read. A
+    trip id determines its month, so testing months apart misses no repeated id.
     """
-    return dataset_tests.run_tests(_tested_models(lake, months), STAR_TESTS)
+    summaries = {"fact_trips": _current_summaries(lake, months)}
+    return dataset_tests.run_tests(_dimensions(lake), STAR_TESTS, summaries)
 
 
 def star_test_failures(lake: Lakehouse, months: Collection[Month] | None = None) -> DataFrame:
     """The ids and codes that make dataset tests fail."""
-    return dataset_tests.failing_values(_tested_models(lake, months), STAR_TESTS)
+    return dataset_tests.failing_values({"fact_trips": lake.fact.read(months), **_dimensions(lake)}, STAR_TESTS)
 
 
 def require_star_tests_pass(lake: Lakehouse, months: Collection[Month] | None = None) -> None:
@@ -109,6 +112,18 @@ def require_star_tests_pass(lake: Lakehouse, months: Collection[Month] | None =
         raise QualityFailure(f"Dataset tests failed: {'; '.join(failed)}.")
 
 
-def _tested_models(lake: Lakehouse, months: Collection[Month] | None) -> dict[str, DataFrame]:
-    dimensions = {name: table.read() for name, table in lake.dimensions.items()}
-    return {"fact_trips": lake.fact.read(months), **dimensions}
+def _dimensions(lake: Lakehouse) -> dict[str, DataFrame]:
+    return {name: table.read() for name, table in lake.dimensions.items()}
+
+
+def _current_summaries(lake: Lakehouse, months: Collection[Month] | None) -> DataFrame:
+    """The test summaries of those of `months` that the fact has, renewed where the month's files are others now."""
+    versions = {month: lake.fact.version(month) for month in lake.fact.months() if months is None or month in months}
+    stored = lake.test_summaries.read(versions).select("fact_version").distinct()
+    summarized = {row.fact_version for row in stored.collect()}
+    if stale := [month for month, version in versions.items() if version not in summarized]:
+        tests = [test for test in STAR_TESTS if test.model == "fact_trips"]
+        summaries = dataset_tests.summarize(lake.fact.read(stale), tests, MONTH_COLUMNS)
+        version = F.coalesce(*(F.when(in_months([month]), versions[month]) for month in stale))
+        lake.test_summaries.replace_months(summaries.withColumn("fact_version", version), stale)
+    return lake.test_summaries.read(versions)

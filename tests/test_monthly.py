@@ -4,7 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
-from farehouse.plans import monthly, quality
+from farehouse.operators import dataset_tests
+from farehouse.plans import gold, monthly, quality
 from farehouse.plans.monthly import BACKFILL_RUN, RunOptions, Scope, remove_month, run_month, serve_requests
 from farehouse.plans.run_log import FAILED, SUCCESS
 from farehouse.sources import schemas
@@ -64,6 +65,35 @@ def test_a_failed_test_undoes_nothing_and_haunts_only_runs_that_test_all_months(
     assert values(lake.daily_mart.read(), "trip_count") == [1, 1]
 
 
+def test_all_months_are_judged_but_only_changed_ones_are_read(spark, lake, zones, monkeypatch):
+    months_read, summarize = [], dataset_tests.summarize
+
+    def recording(rows, *arguments):
+        months_read.extend({file.split("/")[-2] for file in rows.inputFiles()})
+        return summarize(rows, *arguments)
+
+    def failures():
+        months_read.clear()
+        return {row.column_name: row.failures for row in quality.star_test_results(lake).collect() if not row.passed}
+
+    monkeypatch.setattr(dataset_tests, "summarize", recording)
+    monthly.load_history(lake, frame(spark, [trip(JANUARY, payment_type=code) for code in (1, 9)]), zones)
+    gold.build_dimensions(lake)
+    assert (failures(), months_read) == ({"trip_id": 1, "payment_type_id": 1}, ["month=1"])
+
+    monthly.load_history(lake, frame(spark, [trip(FEBRUARY)]), zones)
+    assert (failures(), months_read) == ({"trip_id": 1, "payment_type_id": 1}, ["month=2"])
+
+    lake.dim_payment_type.overwrite(literal_rows(spark, [(9, "App")], schemas.PAYMENT_TYPES))
+    assert (failures(), months_read) == ({"trip_id": 1, "payment_type_id": 2}, [])
+
+    remove_month(lake, *JANUARY)
+    assert (failures(), months_read) == ({"payment_type_id": 1}, [])
+
+    gold.upsert_trips(lake, lake.fact.read().replace(1, 9, "payment_type_id"))
+    assert (failures(), months_read) == ({}, ["month=2"])
+
+
 def test_a_step_is_tried_three_times_and_a_stopped_run_can_be_restarted(lake, monkeypatch):
     deliver(lake.landing, JANUARY, fares(JANUARY, 1, -2))
     monkeypatch.setattr(lake.quarantine, "replace_months", failing_at_first(5, lake.quarantine.replace_months))
@@ -94,9 +124,9 @@ def test_a_month_without_files_changes_nothing(lake):
     assert not any(table.exists() for table in (*lake.layers.values(), lake.run_log))
 
 
-def test_requests_are_served_in_order_once_per_month_and_past_a_missing_one(spark, lake):
+def test_every_request_is_served_in_order_and_a_repeat_changes_nothing(spark, lake):
     for month in (AUGUST, JANUARY):
-        deliver(lake.landing, month, [trip(month)])
+        deliver(lake.landing, month, fares(month, 1, 1, -2))
     requests = [
         ("backfill", datetime(2026, 7, 1), *AUGUST),
         ("mistyped", datetime(2026, 9, 1), 2026, 13),
@@ -107,9 +137,11 @@ def test_requests_are_served_in_order_once_per_month_and_past_a_missing_one(spar
 
     runs = serve_requests(lake, literal_rows(spark, requests, schemas.RUN_REQUESTS))
 
-    assert [run.run_id for run in runs] == ["scheduled", "unpublished", "backfill", "mistyped"]
-    assert [run.status for run in runs] == [SUCCESS, FAILED, SUCCESS, FAILED]
+    assert [run.run_id for run in runs] == ["scheduled", "unpublished", "backfill", "again", "mistyped"]
+    assert [run.status for run in runs] == [SUCCESS, FAILED, SUCCESS, SUCCESS, FAILED]
+    assert values(lake.run_log.read(), "run_id") == ["again", "backfill", "scheduled"]
     assert lake.fact.months() == [AUGUST, JANUARY]
+    assert_same_rows(quality.layer_counts(lake, [AUGUST, JANUARY]), [(*AUGUST, 3, 1, 1, 1), (*JANUARY, 3, 1, 1, 1)])
 
 
 def test_a_removed_month_can_be_loaded_again_from_its_raw_files(spark, lake, zones):
