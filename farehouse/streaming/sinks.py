@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from farehouse.session import overridden
 from farehouse.sources.files import PARQUET_OPTIONS
 from farehouse.sources.schemas import RAW_TRIP
 from farehouse.sources.tables import MonthlyTable, PartitionedTable
@@ -72,21 +72,6 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, path: str, settin
     overrides = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
     if settings.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    with _overridden(spark, overrides):
+    # A query copies its session's settings as it starts, so the caller's can be put back at once.
+    with overridden(spark, overrides):
         return writer.trigger(**trigger).option("checkpointLocation", f"{path}_checkpoint").start()
-
-
-@contextmanager
-def _overridden(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    """A query copies its session's settings as it starts, so the caller's can be put back at once."""
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    try:
-        for key, value in overrides.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
