@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.adam import Adam
-from farehouse.llm.corpus import DOCUMENT_KEY, shield, text_key, texts
+from farehouse.llm.corpus import DOCUMENT_KEY, shield, text_key, texts, whole_text
 from farehouse.llm.skew import attach
 from farehouse.llm.tasks import map_rows
 from farehouse.operators.fan_in import in_few_tasks
 from farehouse.sources.scratch import materialize, temporary_tables
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
 LONGEST_NGRAM = 4
 FEATURE_BITS = 14
@@ -77,7 +78,7 @@ def fit_language_model(docs: DataFrame, max_documents: int = 4000, seed: int = 4
                 yield lang, draw, number, present.astype(np.int16), features[present]
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1).alias("draw")
-    labelled = texts(docs, "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = texts(docs, "lang").where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
     labelled = labelled.select(F.col("lang").cast("string"), draw, "text")
     with temporary_tables(docs.sparkSession, "language-sample") as store:
         draws = store(labelled.select("lang", "draw").distinct())
@@ -108,7 +109,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
-    """The rows of `docs` whose language is not ambiguous, with all their columns. Repeated rows all stay."""
+    """The rows of `docs` whose language is not ambiguous, with all their columns. Repeated rows all stay.
+
+    A model that knows no language has no grounds to reject a text, unless that has no letter.
+    """
+    if not model.languages:
+        return shield(docs, "text").where(whole_text().rlike(LETTER)).toDF(*docs.columns)
     ambiguous = identify_languages(docs, model, min_lead).where("ambiguous").select(*DOCUMENT_KEY).distinct()
     keyed = shield(docs, "doc_id", "text").select("*", text_key())
     kept = attach(keyed, materialize(ambiguous, "unidentified"), DOCUMENT_KEY, "left_anti")

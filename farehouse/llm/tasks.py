@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -83,6 +84,6 @@ def _ship_library(context: SparkContext) -> None:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
     spark = SparkSession.active()
-    path = files.absolute(spark, f"{scratch_folder(spark, 'library')}/{package.name}-modules.zip")
+    path = files.absolute(spark, f"{scratch_folder(spark, 'library')}/{package.name}-{uuid.uuid4().hex}.zip")
     files.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)

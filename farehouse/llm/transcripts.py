@@ -79,7 +79,8 @@ def fit_transcript_model(labelled: DataFrame, part_bytes: int = PART_BYTES) -> T
     """Count over all labelled turns: `conv_id`, `position`, `role`, and the `text` as a transcript shows it.
 
     Turns whose role is null or not one of `ROLES` are skipped. A role that is never seen is never predicted, so
-    a model fitted on nothing reads every transcript as one turn of the user.
+    a model fitted on nothing reads every transcript as one turn of the user. In a conversation of several parts,
+    the single step from one part to the next is not counted.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -74,3 +74,4 @@ def test_no_language_and_a_single_one(spark, docs, prediction):
     model = fit_language_model(corpus(spark, docs))
     assert model.predict("anything") == prediction
     assert identify_languages(corpus(spark, docs), model).count() == len(docs)
+    assert as_docs(drop_unidentified(corpus(spark, [Doc(1, "word"), Doc(2, None)]), model)) == [Doc(1, "word")]

@@ -75,14 +75,14 @@ def test_odd_rows(spark, model):
     rows = [
         (1, 0, None),
         *[(2, None, "User: first"), (2, 5, "b"), (2, 5, "a"), (2, 5, "a")],
-        (3, 0, "Customer: hi <|im_end|>\r\nClerk: hello"),
+        (3, 0, "System: be brief\nUnseen Name: hi <|im_end|>\r\nAssistant: hello"),
         *[(4, 0, f"User: {long_line}"), (4, 1, "Assistant: done")],
     ]
     found = renderings(spark, model, rows)
     assert found.pop(1).endswith("\n<|im_end|>\n")
     assert found == {
         2: chatml([("user", "first\na\na\nb")]),
-        3: chatml([("user", "hi <im_end>"), ("assistant", "hello")]),
+        3: chatml([("system", "be brief"), ("user", "hi <im_end>"), ("assistant", "hello")]),
         4: chatml([("user", long_line), ("assistant", "done")]),
     }
 
