@@ -6,6 +6,8 @@ Each stage takes the session, what the stage before it kept, and the input folde
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.llm.exact_dedup import drop_exact_copies
@@ -14,13 +16,14 @@ from farehouse.llm.mixing import mix_sources
 from farehouse.llm.queries import MIX_RECIPE, documents
 from farehouse.llm.simhash import drop_near_copies
 from farehouse.llm.tokenization import encode_documents
+from farehouse.session import build_session
 from farehouse.sources.scratch import materialize, temporary_tables
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, then drop texts that are null, have no letter or are ambiguous.
 
-    If no row has a label, no language is known and nothing stays.
+    If no row has a label, no language is known, and every text with a letter stays.
     """
     return drop_unidentified(docs, fit_language_model(docs))
 
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in leading:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), "corpus")
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
