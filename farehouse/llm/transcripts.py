@@ -46,6 +46,9 @@ LINE_BREAK = re.compile(r"\r?\n")
 N_FEATURES, N_SYMBOLS = 5, 4096
 SMOOTHING = 0.1
 
+# How much of each feature's distribution is that of all states together. So a shape never outweighs a marker.
+POOLED_SHARES = (0.001, 0.001, 0.5, 0.5, 0.5)
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 CONTROL_TOKENS = re.compile(r"<\|(im_start|im_end)\|>")
 
@@ -201,7 +204,9 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
 
 def _emissions(counts: np.ndarray) -> np.ndarray:
     """A symbol that was never seen says nothing. Nor does symbol 0, as the style already tells of no marker."""
-    telling = counts.any(axis=2, keepdims=True)
-    telling[:, 0] = False
-    smoothed = (counts + SMOOTHING) * telling
-    return np.log(np.divide(smoothed, smoothed.sum(axis=1, keepdims=True), out=np.ones_like(counts), where=telling))
+    counts[:, 0] = 0
+    pooled = counts.sum(axis=2, keepdims=True)
+    pooled /= np.maximum(pooled.sum(axis=1, keepdims=True), 1)
+    own = (counts + SMOOTHING * pooled) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
+    blended = own + np.reshape(POOLED_SHARES, (-1, 1, 1)) * (pooled - own)
+    return np.log(np.where(pooled > 0, blended, 1))
