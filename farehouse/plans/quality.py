@@ -90,11 +90,14 @@ def require_loaded(lake: Lakehouse, month: Month) -> None:
 def star_test_results(lake: Lakehouse, months: Collection[Month] | None = None) -> DataFrame:
     """The outcome of every dataset test on the stored star schema, for the whole fact or some months of it.
 
-    The fact is judged from stored summaries of its months, so only months that have changed since are read. A
-    trip id determines its month, so testing months apart misses no repeated id.
+    A trip id determines its month, so testing months apart misses no repeated id.
     """
-    summaries = {"fact_trips": _current_summaries(lake, months)}
-    return dataset_tests.run_tests(_dimensions(lake), STAR_TESTS, summaries)
+    return dataset_tests.run_tests({"fact_trips": lake.fact.read(months), **_dimensions(lake)}, STAR_TESTS)
+
+
+def incremental_test_results(lake: Lakehouse, months: Collection[Month] | None = None) -> DataFrame:
+    """`star_test_results` from stored summaries of the fact's months. Only months that have changed are read."""
+    return dataset_tests.run_tests(_dimensions(lake), STAR_TESTS, {"fact_trips": _current_summaries(lake, months)})
 
 
 def star_test_failures(lake: Lakehouse, months: Collection[Month] | None = None) -> DataFrame:
@@ -106,7 +109,7 @@ def require_star_tests_pass(lake: Lakehouse, months: Collection[Month] | None =
     """Run all dataset tests, then raise `QualityFailure` naming those that failed, if any did."""
     failed = sorted(
         f"{test.test_name} on {test.model_name}.{test.column_name} ({test.failures} failures)"
-        for test in star_test_results(lake, months).where("NOT passed").collect()
+        for test in incremental_test_results(lake, months).where("NOT passed").collect()
     )
     if failed:
         raise QualityFailure(f"Dataset tests failed: {'; '.join(failed)}.")

@@ -14,7 +14,7 @@ from farehouse.operators.dedupe import business_columns
 from farehouse.operators.rules import TRIP_RULES, Rule, fails_any
 from farehouse.operators.totals import tally, totals_by_month
 from farehouse.plans.lakehouse import Lakehouse
-from farehouse.plans.silver import clean_months, current_zones
+from farehouse.plans.silver import clean_months
 from farehouse.sources.schemas import ZONE_NAMES
 from farehouse.sources.scratch import materialize, temporary_tables
 

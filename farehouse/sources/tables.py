@@ -104,7 +104,10 @@ class Table:
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of a table that is only appended to, as they come."""
-        return file_stream(self.spark, self.path, self.schema(), files_per_batch)
+        schema = self.schema()
+        # Batches bring the partition columns last, even if there were no folders yet when the stream started.
+        as_scanned = StructType(sorted(schema, key=lambda field: field.name in self.partition_columns))
+        return file_stream(self.spark, self.path, as_scanned, files_per_batch).to(schema)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table's rows and its schema. Returns the number of rows written.
@@ -238,8 +241,7 @@ class MonthlyTable(PartitionedTable):
 
     def version(self, month: Month) -> str:
         """A digest that changes whenever a month is written to, because Spark names every file anew."""
-        names = sorted(path.rpartition("/")[2] for path in self.read_partitions([month]).inputFiles())
-        return hashlib.sha256(" ".join(names).encode()).hexdigest()
+        return hashlib.sha256(" ".join(sorted(self.read_partitions([month]).inputFiles())).encode()).hexdigest()
 
     def _swap_in(self, rows: DataFrame, allowed: Collection[Month] | None = None) -> tuple[int, set[Month]]:
         """Overwrite the months that `rows` has, unless one is not `allowed`. Returns the row count and those months.

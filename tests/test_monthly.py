@@ -74,7 +74,9 @@ def test_all_months_are_judged_but_only_changed_ones_are_read(spark, lake, zones
 
     def failures():
         months_read.clear()
-        return {row.column_name: row.failures for row in quality.star_test_results(lake).collect() if not row.passed}
+        results = quality.incremental_test_results(lake).collect()
+        assert_same_rows(results, quality.star_test_results(lake))
+        return {row.column_name: row.failures for row in results if not row.passed}
 
     monkeypatch.setattr(dataset_tests, "summarize", recording)
     monthly.load_history(lake, frame(spark, [trip(JANUARY, payment_type=code) for code in (1, 9)]), zones)

@@ -58,6 +58,19 @@ def test_a_running_stream_picks_up_months_that_appear_later(lake):
     assert values(lake.bronze.read(), "month") == [1, 2]
 
 
+def test_running_streams_feed_each_other_though_both_start_before_the_first_file(spark, lake, zones):
+    settings = replace(CATCH_UP, every="200 milliseconds")
+    queries = [start(lake, settings) for start in (arrivals.start_distinct_trips, layers.start_silver)]
+    try:
+        lake.landing.deliver_trips(frame(spark, [trip(), trip()]))
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert_same_rows(without_lineage(lake.silver.read()), silver_rows(frame(spark, [trip()]), zones))
+
+
 def test_a_stream_refuses_a_table_of_batch_jobs(lake):
     deliver(lake.landing, JANUARY, [trip()])
     land_month(lake)
