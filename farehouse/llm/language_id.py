@@ -14,8 +14,7 @@ from functools import cache
 from math import ceil, log2
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farehouse.llm.adam import Adam
@@ -31,6 +30,7 @@ LETTER = r"\p{L}"
 LONGEST_NGRAM = 4
 FEATURE_BITS = 14
 GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
+SPARSE_FEATURE = np.dtype([("column", np.uint16), ("value", np.float16)])
 
 # Besides its whole text, a training document gives excerpts of these lengths, which teach the model short texts.
 EXCERPT_CHARS = (12, 40, 160)
@@ -75,7 +75,7 @@ def fit_language_model(docs: DataFrame, max_documents: int = 4000, seed: int = 4
         for number, example in enumerate([text, *excerpts]):
             if (features := ngram_features(example)) is not None:
                 present = np.flatnonzero(features)
-                yield lang, draw, number, present.astype(np.int16), features[present]
+                yield lang, draw, number, np.rec.fromarrays([present, features[present]], SPARSE_FEATURE).tobytes()
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1).alias("draw")
     labelled = texts(docs, "lang").where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
@@ -87,9 +87,8 @@ def fit_language_model(docs: DataFrame, max_documents: int = 4000, seed: int = 4
         ranked = in_few_tasks(sized).orderBy(F.expr("double(draw) * count"), "lang")
         chosen = store(ranked.limit(max_documents).drop("count"))
         sample = attach(labelled, chosen, ["lang", "draw"], "inner").distinct()
-        schema = "lang string, draw long, number int, present array<short>, values array<float>"
-        table = map_rows(sample, examples, schema).toArrow()
-    return _fit(table.sort_by([(name, "ascending") for name in ("lang", "draw", "number")]), seed)
+        gathered = map_rows(sample, examples, "lang string, draw long, number int, features binary").collect()
+    return _fit(sorted(gathered), seed)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
@@ -154,10 +153,10 @@ def _letters() -> np.ndarray:
     return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
 
 
-def _fit(examples: pa.Table, seed: int) -> LanguageModel:
+def _fit(examples: list[Row], seed: int) -> LanguageModel:
     random = np.random.default_rng(seed)
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    present, values = examples["present"].to_numpy(), examples["values"].to_numpy()
+    languages, labels = np.unique(np.array([example.lang for example in examples], object), return_inverse=True)
+    sparse = [np.frombuffer(example.features, SPARSE_FEATURE) for example in examples]
     codewords = make_codewords(len(languages), random).astype(np.float32)
     weights = np.zeros((codewords.shape[1], 1 << FEATURE_BITS), np.float32)
     if len(languages) < 2:
@@ -166,7 +165,7 @@ def _fit(examples: pa.Table, seed: int) -> LanguageModel:
     def features_of(rows: np.ndarray) -> np.ndarray:
         features = np.zeros((len(rows), weights.shape[1]), np.float32)
         for dense, row in zip(features, rows):
-            dense[present[row]] = values[row]
+            dense[sparse[row]["column"]] = sparse[row]["value"]
         return features
 
     optimiser = Adam(weights, floor=1e-4)
@@ -176,7 +175,7 @@ def _fit(examples: pa.Table, seed: int) -> LanguageModel:
         errors = (np.tanh(features @ weights.T / 2) - codewords[labels[rows]]) / 2
         optimiser.step(errors.T @ features / len(rows), LEARNING_RATE * (1 - step / TRAINING_STEPS))
 
-    margins = np.array([weights[:, columns] @ shares for columns, shares in zip(present, values)])
+    margins = np.array([weights[:, features["column"]] @ features["value"] for features in sparse])
     right = np.ones(codewords.shape)
     np.add.at(right, labels, margins * codewords[labels] > 0)
     # Codewords differ in half of their bits, so with this sum a difference in loss is about a log of odds.

@@ -26,7 +26,7 @@ from farehouse.llm.piece_model import SPACE_MARK, Kind, PieceModel, parse_model
 WORDS = re.compile(r" *[^ \n]+| +|\n")
 UNDECODABLE_BYTES = re.compile(r"[\udc80-\udcff]")
 
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED_KEY = 48
 
 

@@ -1,4 +1,8 @@
-"""Running Python inside Spark tasks, on Arrow batches of a bounded size."""
+"""Running Python inside Spark tasks, on Arrow batches of a bounded size.
+
+Buffers on both sides are a multiple of a batch, and lie outside the executor's heap. So a session that has not
+chosen a size for its Arrow batches is given a smaller one than Spark's 64 MB. That changes no result.
+"""
 
 from __future__ import annotations
 
@@ -18,30 +22,37 @@ from pyspark.sql.types import StructType
 from farehouse.sources import files
 from farehouse.sources.scratch import scratch_folder
 
-# Working arrays are a multiple of their input, so larger batches are halved. A single row is never cut.
-MAX_BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 1024 * 1024
+
+# Work that is `row_wise` gains nothing from large batches, so they are halved further. A row is never cut.
+ROW_WISE_BYTES = 1024 * 1024
 
 # One list, NumPy array or Arrow array for each column of a result.
 Columns = Sequence[Sequence]
 
 
 def map_partitions(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str, row_wise: bool = False
 ) -> DataFrame:
     """Give `work` the batches of each partition, and make rows of the columns that it yields."""
     fields = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(part for batch in batches for part in _bounded(batch)):
+        if row_wise:
+            batches = (part for batch in batches for part in _halved(batch))
+        for columns in work(batch for batch in batches if batch.num_rows):
             if columns:
                 yield pa.record_batch(list(columns), schema=fields)
 
     return rows.mapInArrow(run, schema)
 
 
-def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, row_wise: bool = False
+) -> DataFrame:
     """Make rows of the columns that `work` returns for each batch."""
-    return map_partitions(rows, lambda batches: map(work, batches), schema)
+    return map_partitions(rows, lambda batches: map(work, batches), schema, row_wise)
 
 
 def map_rows(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -51,7 +62,7 @@ def map_rows(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str)
         inputs = zip(*(column.to_pylist() for column in batch.columns))
         return list(zip(*(made for values in inputs for made in work(*values))))
 
-    return map_batches(rows, run, schema)
+    return map_batches(rows, run, schema, row_wise=True)
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -60,16 +71,19 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], s
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(list(work(group)), schema=fields), schema)
 
 
-def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    if batch.num_rows > 1 and batch.nbytes > MAX_BATCH_BYTES:
-        yield from _bounded(batch[: batch.num_rows // 2])
-        yield from _bounded(batch[batch.num_rows // 2 :])
-    elif batch.num_rows:
+def _halved(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    if batch.num_rows > 1 and batch.nbytes > ROW_WISE_BYTES:
+        yield from _halved(batch[: batch.num_rows // 2])
+        yield from _halved(batch[batch.num_rows // 2 :])
+    else:
         yield batch
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    _ship_library(rows.sparkSession.sparkContext)
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark.sparkContext)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

@@ -32,7 +32,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     def encode(batch: pa.RecordBatch) -> Columns:
         return batch["doc_id"], codec_of(tokenizer.value).encode_all(batch["text"])
 
-    encoded = map_batches(texts(docs), encode, "doc_id long, ids array<int>")
+    encoded = map_batches(texts(docs), encode, "doc_id long, ids array<int>", row_wise=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -54,4 +54,4 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None, keep: Se
         return *kept, codec_of(tokenizer.value).decode_all(numbers)
 
     schema = rows.select(*keep, F.lit(None).cast("string").alias("text")).schema.toNullable().toDDL()
-    return map_batches(rows.select(*keep, known.alias("known_ids")), decode, schema)
+    return map_batches(rows.select(*keep, known.alias("known_ids")), decode, schema, row_wise=True)

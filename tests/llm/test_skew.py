@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.components import connected_components, stars
 from farehouse.llm.skew import attach, running_total
-from farehouse.llm.tasks import map_rows
+from farehouse.llm.tasks import map_batches, map_rows
 from farehouse.sources.scratch import temporary_tables
 from tests.compare import assert_same_rows, values
 from tests.llm import brute_force
 
-pytestmark = pytest.mark.usefixtures("spark")
-
 
 @pytest.fixture
 def store(spark):
@@ -62,3 +60,9 @@ def test_a_task_that_dies_halfway_neither_loses_nor_doubles_a_row(spark, store):
         yield (number,)
 
     assert values(store(map_rows(spark.range(20), dying, "id long")), "id") == list(range(20))
+
+
+def test_python_gets_bounded_batches_of_long_texts(spark):
+    rows = spark.range(40, numPartitions=1).selectExpr("repeat(string(id % 10), 1000000) AS text")
+    sizes = values(map_batches(rows, lambda batch: [[batch.num_rows]], "n_rows long"), "n_rows")
+    assert sum(sizes) == 40 and max(sizes) <= 9
