@@ -74,7 +74,7 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces)
         self._kinds = np.array([piece.kind for piece in model.pieces], np.uint8)
         self._automaton = ahocorasick.Automaton()
-        for text in self._scores:
+        for text in [text for text in self._scores if len(text) > 1] or self._scores:
             self._automaton.add_word(text, text)
         self._automaton.make_automaton()
         self._histories = Memo(self._history)
@@ -106,19 +106,17 @@ class PieceCodec:
         return texts
 
     def _encode_word(self, word: str) -> bytes:
-        # last[n] is the last piece of word[:n], and empty after a character that the model lacks.
-        last, compatible = [""] * (len(word) + 1), self._compatible
+        # last[n] is the last piece of word[:n]. Where no longer one fits, that can only be the character itself.
+        last, compatible, settled = ["", *word], self._compatible, -1
         for end, piece in self._automaton.iter(word):
-            if not last[end + 1] and compatible[last[end + 1 - len(piece)], piece]:
-                last[end + 1] = piece
+            if end != settled and compatible[last[end + 1 - len(piece)], piece]:
+                last[end + 1], settled = piece, end
         ids, end = [], len(word)
         while end:
-            if piece := last[end]:
-                ids.append(self._piece_ids[piece])
-            else:
-                ids.append(b"".join(self._byte_ids[byte] for byte in word[end - 1].encode()))
-            end -= len(piece) or 1
-        return b"".join(reversed(ids))
+            piece = last[end]
+            ids.append(self._piece_ids.get(piece) or b"".join(self._byte_ids[byte] for byte in piece.encode()))
+            end -= len(piece)
+        return b"".join(ids[::-1])
 
     def _history(self, piece: str) -> list[Merge]:
         """The merges that make a piece from its characters, then one that never happens. Empty if none do."""
