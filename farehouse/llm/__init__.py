@@ -2,7 +2,7 @@
 
 The operators read *documents*: rows with `doc_id` and `text`. Unless one says otherwise:
 
-- a null text counts as empty, and every text is read whole;
+- a null text counts as empty, bytes that are no UTF-8 count as U+FFFD, and every text is read whole;
 - a null or repeated `doc_id` is carried along, and each input row gives one result row;
 - other columns are ignored whatever their names, and functions that return documents keep them as they are;
 - an empty table gives an empty result with the usual columns.

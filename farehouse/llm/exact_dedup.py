@@ -22,6 +22,8 @@ def find_exact_copies(docs: DataFrame, hash_bits: int = 128) -> DataFrame:
 
     Only hashes are shuffled to find the groups. The texts of groups with several rows are then compared, each
     task sending one copy of a text. Should two different texts share a hash, rows are matched by their bytes.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     normalised = F.regexp_replace("text", IRREGULAR_BLANKS, " ").alias("normalised")
     hashed = texts(docs).select("doc_id", text_key(), normalised).withColumn("text_sha256", F.sha2("normalised", 256))

@@ -96,6 +96,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     Only the text is read, all of it. A prediction is ambiguous if its score leads the next by less than
     `min_lead`. A text that is null or has no letter is `und` and ambiguous, with the score 0.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -56,6 +56,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Documents are taken whole, so a source misses its target by at most half of the one at the edge of its
     sample. Null is a source like any other, and a null text has size 0. Keys depend on the seed, the id and
     the text alone: reruns agree, and repeated rows are taken or left together.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     drawn = materialize(_drawn(docs, recipe).select("doc_id", "origin", "size", "key"), "mix-keys")
     return _with_copies(drawn, _budgets(drawn, recipe)).selectExpr(

@@ -40,6 +40,8 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.75, min_texts: int = 3,
 
     Frequencies are counted over all rows, repeated ones included. A text without identifiers is returned as it
     is, and a null text as empty.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     keyed = texts(docs).select("*", text_key())
     with temporary_tables(docs.sparkSession, "sanitise") as store:

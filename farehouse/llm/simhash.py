@@ -51,6 +51,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     if that id repeats. Null and wordless texts have the fingerprint 0, which is linked like any other.
 
     Documents with one fingerprint are a single node of the search, however many they are.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
 
     def fingerprints(batch: pa.RecordBatch) -> Columns:

@@ -26,6 +26,8 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     """Per row: `doc_id`, the `ids` of its whole text and their number, `n_tokens`. Null and empty texts have none.
 
     Characters that the model lacks are spelled in bytes, and `<s>` or `</s>` in a text is ordinary text.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     tokenizer = share_tokenizer(docs.sparkSession, model_path)
 

@@ -118,6 +118,8 @@ def parse_transcripts(
 
     How the lines are divided into rows plays no part. Null positions come first, equal ones are ordered by text,
     repeated rows are repeated lines, a null text is an empty line, and rows without an id are one conversation.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     spark = transcripts.sparkSession
     shared = spark.sparkContext.broadcast(model)

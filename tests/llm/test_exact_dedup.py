@@ -28,3 +28,12 @@ def test_one_row_of_each_text_stays_with_its_columns(spark):
     staying = [Doc(1, None), Doc(3, "a\tb"), Doc(3, "c"), Doc(None, "d")]
     going = [Doc(2, ""), Doc(3, "a\tb"), Doc(4, "a b"), Doc(None, "c"), Doc(None, "d")]
     assert_same_rows(as_docs(drop_exact_copies(corpus(spark, going + staying))), staying)
+
+
+def test_an_empty_corpus(spark):
+    assert find_exact_copies(corpus(spark, [])).collect() == []
+
+
+def test_bytes_that_are_no_utf8_are_read_as_replacement_characters(spark):
+    docs = spark.sql("SELECT * FROM VALUES (1, string(X'61FF')), (2, 'a\ufffd') AS corrupted_on_purpose(doc_id, text)")
+    assert_same_rows(find_exact_copies(docs).select("doc_id", "keep_id"), [(1, 1), (2, 1)])

@@ -46,6 +46,16 @@ def test_documents_are_drawn_in_proportion_to_their_quality_and_unlisted_sources
     assert sum(number % 2 for number in taken) / len(taken) == pytest.approx(0.79, abs=0.06)
 
 
+def test_a_volume_beyond_reach_takes_every_source_to_its_limit(spark):
+    docs = [Doc(1, "a b", source="x"), Doc(2, "c d e", source=None)]
+    plan = plan_mix(corpus(spark, docs), Recipe({"x": 1, None: 9}, volume=10))
+    assert_same_rows(plan.select("doc_id", "target", "taken"), [(1, 6.0, 6), (2, 9.0, 9)])
+
+
+def test_an_empty_corpus(spark):
+    assert plan_mix(corpus(spark, []), queries.MIX_RECIPE).collect() == []
+
+
 @pytest.mark.parametrize("weights", [(), (1, -1)])
 def test_a_recipe_needs_sound_weights(weights):
     with pytest.raises(ValueError):

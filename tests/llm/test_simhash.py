@@ -66,3 +66,7 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     staying = [Doc(1, None), Doc(3, text), Doc(None, prose(2, 50))]
     going = [Doc(2, " "), Doc(3, text), Doc(4, f"{text.upper()} more"), Doc(None, text)]
     assert_same_rows(as_docs(drop_near_copies(corpus(spark, going + staying))), staying)
+
+
+def test_an_empty_corpus(spark):
+    assert find_near_copies(corpus(spark, [])).collect() == []
