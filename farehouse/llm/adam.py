@@ -15,14 +15,22 @@ class Adam:
         self.weights = weights
         self.floor = floor
         self.steps = 0
-        self._mean = np.zeros_like(weights)
-        self._square = np.zeros_like(weights)
+        self._sum = np.zeros_like(weights)
+        self._sum_of_squares = np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
+        """Take one step. `gradient` is used as working space."""
         self.steps += 1
-        # The offset keeps the averages of idle weights from decaying into denormal numbers, which are very slow.
-        gradient = gradient + 1e-15
-        self._mean += (1 - MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - SQUARE_DECAY) * (gradient * gradient - self._square)
-        unbiased = (1 - SQUARE_DECAY**self.steps) ** 0.5 / (1 - MEAN_DECAY**self.steps)
-        self.weights -= rate * unbiased * self._mean / (np.sqrt(self._square) + self.floor)
+        # The offset keeps the sums of idle weights from decaying into denormal numbers, which are very slow.
+        gradient += 1e-15
+        self._sum *= MEAN_DECAY
+        self._sum += gradient
+        self._sum_of_squares *= SQUARE_DECAY
+        self._sum_of_squares += np.square(gradient, out=gradient)
+
+        terms, square_terms = ((1 - decay**self.steps) / (1 - decay) for decay in (MEAN_DECAY, SQUARE_DECAY))
+        move = np.sqrt(self._sum_of_squares, out=gradient)
+        move += self.floor * square_terms**0.5
+        np.divide(self._sum, move, out=move)
+        move *= rate * square_terms**0.5 / terms
+        self.weights -= move

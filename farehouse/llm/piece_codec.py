@@ -58,16 +58,17 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel):
         self.size = len(model.pieces)
+        self.id_type = np.min_scalar_type(self.size)
         self._prefix = " " if model.dummy_prefix else ""
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == Kind.NORMAL}
         self._piece_ids, self._byte_ids, surfaces = {}, {}, []
         for number, piece in enumerate(model.pieces):
             if piece.kind == Kind.NORMAL:
-                self._piece_ids[piece.text] = np.int32(number).tobytes()
+                self._piece_ids[piece.text] = self.id_type.type(number).tobytes()
                 surfaces.append(piece.text.encode())
             elif piece.kind == Kind.BYTE:
                 byte = int(piece.text.strip("<>"), 16)
-                self._byte_ids[byte] = np.int32(number).tobytes()
+                self._byte_ids[byte] = self.id_type.type(number).tobytes()
                 surfaces.append(bytes([byte]))
             else:
                 surfaces.append(model.unknown_surface.encode() if piece.kind == Kind.UNKNOWN else b"")
@@ -82,14 +83,14 @@ class PieceCodec:
         self._words = Memo(self._encode_word)
 
     def encode(self, text: str, remember: bool = True) -> bytes:
-        """The ids as packed 32-bit integers. Turn `remember` off for words that are unlikely to come again."""
+        """The ids, packed as `id_type`. Turn `remember` off for words that are unlikely to come again."""
         words = WORDS.findall(self._prefix + text.replace(SPACE_MARK, " ")) if text else ()
         return b"".join(map(self._words.__getitem__ if remember else self._encode_word, words))
 
-    def encode_all(self, texts: pa.Array, remember: bool = True) -> pa.ListArray:
-        encoded = [self.encode(text, remember) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        encoded = [self.encode(text) for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, encoded)]) // self.id_type.itemsize
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), self.id_type).astype(np.int32))
 
     def decode_all(self, ids: pa.ListArray) -> list[str]:
         """The texts of lists without nulls. Control ids vanish, and each byte that is no UTF-8 becomes U+FFFD."""

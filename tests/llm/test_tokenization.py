@@ -30,14 +30,14 @@ def codec():
     return codec_of(read_model_file())
 
 
-def unpacked(ids):
-    return np.frombuffer(ids, np.int32).tolist()
+def ids_of(codec, text):
+    return np.frombuffer(codec.encode(text), codec.id_type).tolist()
 
 
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(RUNS | st.text(max_size=5), max_size=8).map("".join))
 def test_any_text_gets_the_librarys_ids(codec, library, text):
-    assert unpacked(codec.encode(text)) == library.encode(text)
+    assert ids_of(codec, text) == library.encode(text)
 
 
 def test_pieces_glued_together_get_the_librarys_ids(codec, library):
@@ -60,8 +60,8 @@ def test_the_table_equals_merging_with_tied_scores_and_unreachable_pieces(scores
     while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
         _, at = min(merges)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    encoded = PieceCodec(PieceModel(pieces, dummy_prefix=False, unknown_surface="?")).encode(text)
-    assert [pieces[number].text for number in unpacked(encoded)] == symbols
+    codec = PieceCodec(PieceModel(pieces, dummy_prefix=False, unknown_surface="?"))
+    assert [pieces[number].text for number in ids_of(codec, text)] == symbols
 
 
 def test_a_stored_corpus_has_the_librarys_digests(spark, medium_extract, library):
