@@ -27,6 +27,7 @@ from farehouse.llm.fragments import MAX_WINDOW_BYTES, Fragments, cut_fragments
 from farehouse.llm.run_length_index import RunLengthIndex
 from farehouse.llm.skew import attach, join_on
 from farehouse.llm.tasks import Columns, map_batches, map_groups, map_rows
+from farehouse.session import overridden
 from farehouse.sources.scratch import Store, materialize, temporary_tables
 
 # Anchor lengths as shares of a window. Fragments of a crowded anchor are cut again by the next, longer one.
@@ -34,6 +35,9 @@ ANCHOR_SHARES = (0.32, 0.64, 0.9, 1)
 MAX_FRAGMENTS_PER_ANCHOR = 1000
 FRAGMENTS_PER_SHARD = 2000
 
+# Each step ends in a stored table. Its shuffle files can then go at once, not at some later garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 LAST_ID = 2**63 - 1
 RANGES = "doc_id long, text_key long, start int, end int"
 
@@ -51,7 +55,7 @@ def remove_repeated_passages(
     if not 1 <= window_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"A window must have from 1 to {MAX_WINDOW_BYTES} bytes.")
     keyed = texts(docs).select("doc_id", text_key(), F.col("text").cast("binary"))
-    with temporary_tables(docs.sparkSession, "passages") as store:
+    with overridden(docs.sparkSession, FREE_SHUFFLE_FILES), temporary_tables(docs.sparkSession, "passages") as store:
         suspects = store(_as_bounds(_suspect_ranges(keyed, window_bytes), "suspect"))
         passages = attach(keyed, suspects, DOCUMENT_KEY, "inner").withColumn("offset", F.lit(0))
         fragments = _spread_fragments(passages, window_bytes, max_per_anchor, store)
