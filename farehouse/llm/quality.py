@@ -19,10 +19,11 @@ RULES = {
     "few_words": "n_words < 10",
     "repeated_passages": "100 * n_repeat_words > 20 * n_words",
     "symbols": "100 * n_symbols > 10 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "100 * n_dup_lines > 30 * n_lines AND 100 * dup_line_chars > 20 * word_chars",
     "word_length": "word_chars NOT BETWEEN 2 * n_words AND 15 * n_words",
     "few_letters": "100 * n_letters < 40 * word_chars",
     "capitals": "100 * n_capitals > 50 * n_letters",
+    "stutter": "100 * n_stutters > 30 * n_words",
 }
 
 
@@ -43,20 +44,24 @@ class Policy:
 
 
 BASE_POLICY = Policy(1, ("few_words", "repeated_passages"))
-PROSE_POLICY = Policy(2, (*BASE_POLICY.rules, "symbols", "repeated_lines", "word_length", "few_letters", "capitals"))
+PROSE_POLICY = Policy(
+    2, (*BASE_POLICY.rules, "symbols", "repeated_lines", "word_length", "few_letters", "capitals", "stutter")
+)
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
     """A stored table with `doc_id`, the measurements and the `failure_bits` of every row. Nothing is shuffled.
 
     `word_chars` counts the code points in words. `n_lines` counts lines with a word, and `n_dup_lines` those
-    equal to an earlier one. `n_repeat_words` counts the words of all five-word windows that occur more than once.
+    equal to an earlier one. `n_repeat_words` counts the words of all five-word windows that occur more than once,
+    and `n_stutters` the words that equal the one before.
+
     A null, empty or blank text measures 0 throughout and fails `few_words` only.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     # A generator's output cannot be inlined into the lambdas below, which would split the text for every word.
     parts = F.inline(F.array(F.struct(F.regexp_extract_all("text", F.lit(WORD), 0), lines))).alias("words", "lines")
-    word_chars = F.length(F.array_join("words", ""))
+    word_chars = _characters(F.col("words"))
     measurements = {
         "n_words": F.size("words"),
         "word_chars": word_chars,
@@ -64,6 +69,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
+        "dup_line_chars": _characters(F.col("lines")) - _characters(F.array_distinct("lines")),
+        "n_stutters": F.size(F.filter("words", lambda word, at: word == F.get("words", at - 1))),
         "n_letters": word_chars - _occurrences(rf"[^\p{{L}}\p{{M}}{BLANKS}]"),
         "n_capitals": _occurrences(r"\p{Lu}"),
     }
@@ -104,6 +111,10 @@ def ablate(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
     )
 
 
+def _characters(strings: Column) -> Column:
+    return F.length(F.array_join(strings, ""))
+
+
 def _occurrences(pattern: str) -> Column:
     return F.regexp_count("text", F.lit(pattern))
 

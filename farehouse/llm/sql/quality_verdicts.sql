@@ -33,6 +33,8 @@ measured AS (
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(n_covered, 0) AS n_repeat_words,
         len(lines) AS n_lines,
+        coalesce(length(array_to_string(lines, '')) - length(array_to_string(list_distinct(lines), '')), 0) AS dup_chars,
+        len(list_filter(list_zip(words, words[2:]), lambda pair: pair[1] = pair[2])) AS n_stutters,
         length(regexp_replace(content, '[^\p{L}\p{M}]', '', 'g')) AS n_letters,
         len(regexp_extract_all(content, '\p{Lu}')) AS n_capitals
     FROM parted LEFT JOIN covered USING (row_id)
@@ -43,10 +45,11 @@ judged AS (
         1 * (n_words < 10)::BIGINT
         + 2 * (100 * n_repeat_words > 20 * n_words)::BIGINT
         + 4 * (100 * n_symbols > 10 * n_words)::BIGINT
-        + 8 * (100 * n_dup_lines > 30 * n_lines)::BIGINT
+        + 8 * (100 * n_dup_lines > 30 * n_lines AND 100 * dup_chars > 20 * word_chars)::BIGINT
         + 16 * (word_chars NOT BETWEEN 2 * n_words AND 15 * n_words)::BIGINT
         + 32 * (100 * n_letters < 40 * word_chars)::BIGINT
-        + 64 * (100 * n_capitals > 50 * n_letters)::BIGINT AS failure_bits
+        + 64 * (100 * n_capitals > 50 * n_letters)::BIGINT
+        + 128 * (100 * n_stutters > 30 * n_words)::BIGINT AS failure_bits
     FROM measured
 )
 SELECT

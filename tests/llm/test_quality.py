@@ -15,10 +15,11 @@ FAULTY = {
     "few_words": prose(1, 9),
     "repeated_passages": f"{prose(2, 6)} {prose(3, 30)} {prose(2, 6)}",
     "symbols": prose(4, 30).replace(" ", " | "),
-    "repeated_lines": f"{prose(5, 40)}\nmenu\nmenu\nmenu",
+    "repeated_lines": "\nreturn to the overview\n".join(prose(50 + number, 6) for number in range(6)),
     "word_length": " ".join(prose(number, 6).replace(" ", "") for number in range(12)),
     "few_letters": " ".join(str(number) for number in range(1000, 1020)),
     "capitals": prose(6, 30).upper(),
+    "stutter": " ".join(f"{word} {word}" for word in prose(8, 10).split()),
 }
 DOCS = [Doc(100 + number, text) for number, text in enumerate([*FAULTY.values(), prose(7, 30)])]
 
