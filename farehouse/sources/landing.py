@@ -113,8 +113,8 @@ class Landing:
     def read_lookup(self, name: str, keep_empty_text: bool = False) -> DataFrame:
         """A lookup list with its declared columns, which are found by the header in any order and case.
 
-        A missing column or a malformed line fails the job instead of losing a code. Placeholders such as `N/A`
-        stay text. A missing value is null, and so is `""` unless `keep_empty_text` is set.
+        A missing column, a malformed line or an empty key fails the job instead of losing a code. Placeholders such
+        as `N/A` stay text. Any other missing value is null, and so is `""` unless `keep_empty_text` is set.
         """
         path, declared = self.lookup_path(name), schemas.LOOKUPS[name]
         reader = self.spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
@@ -125,4 +125,6 @@ class Landing:
         if missing := [column for column in declared.names if column not in header]:
             raise UnexpectedLayout(f"The header of {path} lacks {missing}.")
         fields = [declared[column] if column in declared.names else StructField(column, STRING) for column in header]
-        return reader.csv(path, schema=StructType(fields)).select(*declared.names)
+        key, *others = declared.names
+        filled_key = F.coalesce(key, F.raise_error(f"A line of {path} has no {key}.")).alias(key)
+        return reader.csv(path, schema=StructType(fields)).select(filled_key, *others)

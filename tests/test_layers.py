@@ -140,11 +140,14 @@ def test_the_daily_metrics_show_their_first_31_days_in_order_and_count_all(lake,
     assert re.findall(r"\d{4}-\d\d-\d\d", capsys.readouterr().out) == days[:31]
 
 
-def test_a_failed_rebuild_leaves_the_old_dimension_readable(lake):
+@pytest.mark.parametrize(
+    ("key", "cause"), [("four", "MALFORMED_RECORD"), ("4.5", "MALFORMED_RECORD"), ("", "has no locationid")]
+)
+def test_a_failed_rebuild_leaves_the_old_dimension_readable(lake, key, cause):
     gold.build_dim_location(lake)
     with open(lake.landing.lookup_path("zone_lookup"), "a") as file:
-        file.write("four,Corvane,Deliberately broken,Inner\n")
+        file.write(f"{key},Corvane,Deliberately broken,Inner\n")
 
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match=cause):
         gold.build_dim_location(lake)
     assert values(lake.dim_location.read(), "location_id") == [1, 2, 3, 264]
