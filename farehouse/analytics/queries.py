@@ -54,6 +54,13 @@ def trip_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.trip_clusters.read()
 
 
+def cluster_report_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter points, trend line and segment profiles, as read from the published cluster table."""
+    lake = lake_with_fact(Extract(spark, data_dir))
+    segments.publish_segments(lake)
+    return segments.report_page(lake.trip_clusters.read())
+
+
 def cluster_scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the scatter chart by segment: the trips of `trip_sample`, labelled by a fit on all trips."""
     features = materialize(segments.trip_features(Star.from_extract(spark, data_dir).fact), "features")

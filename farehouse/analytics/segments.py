@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.analytics.fares import fare_distance_trend
 from farehouse.functions.columns import named
 from farehouse.functions.numbers import all_finite
 from farehouse.operators import kmeans
@@ -93,6 +94,20 @@ def segment_profiles(labelled: DataFrame, scaling: kmeans.Scaling) -> DataFrame:
     return profiles.withColumn("total_trips", F.sum("trip_count").over(Window.partitionBy()))
 
 
+def report_page(labelled: DataFrame) -> DataFrame:
+    """The report's page on segments, from the published trips alone: nothing is clustered again or sampled.
+
+    One row per segment, distance and fare, with the trips at that point, the fare that the trend line over all
+    trips gives there (null unless distances differ), and the segment's profile. The profiles are one row per
+    segment, so they are broadcast and only the counted points are shuffled.
+    """
+    line = fare_distance_trend(labelled).first()
+    trend_fare = (F.col("trip_distance") * F.lit(line.slope) + F.lit(line.intercept)).alias("trend_fare")
+    profiles = labelled.groupBy("cluster").agg(*named(**_PROFILE)).withColumnRenamed("trip_count", "cluster_trips")
+    points = labelled.groupBy("cluster", "trip_distance", "fare_amount").agg(*named(point_trips="count(*)"))
+    return points.select("*", trend_fare).join(F.broadcast(profiles), "cluster")
+
+
 def segment_count_sweep(features: DataFrame, up_to: int = 8) -> DataFrame:
     """How much of the variation between trips is explained by 1, 2, ... `up_to` segments."""
     fits = kmeans.fit(features, FEATURES, range(1, up_to + 1), STARTS, SEED)

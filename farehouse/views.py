@@ -74,6 +74,7 @@ VIEWS: dict[str, Callable[[Reading], DataFrame]] = {
     "zone_catchment_groups": lambda of: zones.catchment_groups(of.star),
     "trip_anomaly_scores": lambda of: anomalies.score_trips(of.fact, anomalies.learn_norms(of.fact)),
     # The segments as last published. They always cover all months.
+    "cluster_report_page": lambda of: segments.report_page(of.lake.trip_clusters.read()),
     "cluster_scatter_points": lambda of: sampling.sample_trips(of.lake.trip_clusters.read()),
     "cluster_profiles": lambda of: segments.segment_profiles(
         of.lake.trip_clusters.read(), segments.load_model(of.lake.segment_model).scaling

@@ -8,7 +8,7 @@ from farehouse.analytics.segments import BAND_LIMITS
 from farehouse.operators import kmeans
 from farehouse.operators.modeling import derive_fact
 from farehouse.sources.literals import literal_rows
-from farehouse.sources.schemas import DOUBLE, columns
+from farehouse.sources.schemas import DOUBLE, TRIP_CLUSTERS, columns
 from tests.brute_force import cluster_means, k_means, nearest, standardized, within_cost
 from tests.builders import FEBRUARY, JANUARY, frame, trip
 from tests.compare import assert_same_rows, layer_frame, pandas_frame, values
@@ -154,3 +154,22 @@ def test_segments_keep_their_meaning_unless_they_are_refitted(spark, lake, zones
 
     assert segments.publish_segments(lake, refit=False) == 7
     assert values(lake.trip_clusters.read(), "cluster") == [0, 1, 1, 2, 3, 3, 3]
+
+
+def test_the_report_page_follows_the_published_table_and_weighs_every_row(spark, lake):
+    def page_of(*rows):
+        lake.trip_clusters.overwrite(literal_rows(spark, [("same id", *row) for row in rows], TRIP_CLUSTERS))
+        return segments.report_page(lake.trip_clusters.read())
+
+    trend = np.poly1d(np.polyfit([1, 1, 4, 10], [5, 5, 11, 40], 1))
+    assert_same_rows(
+        page_of((1.0, 5.0, 4.0, 0), (1.0, 5.0, 6.0, 0), (4.0, 11.0, 14.0, 0), (10.0, 40.0, 30.0, 1)),
+        [
+            (0, 1.0, 5.0, 2, trend(1), 3, 2.0, 7.0, 8.0),
+            (0, 4.0, 11.0, 1, trend(4), 3, 2.0, 7.0, 8.0),
+            (1, 10.0, 40.0, 1, trend(10), 1, 10.0, 40.0, 30.0),
+        ],
+    )
+    without_line = page_of((2.0, 9.0, 7.0, 0))
+    assert_same_rows(without_line, [(0, 2.0, 9.0, 1, None, 1, 2.0, 9.0, 7.0)])
+    assert without_line.schema["trend_fare"].dataType == DOUBLE and page_of().isEmpty()
