@@ -59,7 +59,7 @@ class PieceCodec:
     def __init__(self, model: PieceModel):
         self.size = len(model.pieces)
         self.id_type = np.min_scalar_type(self.size)
-        self._prefix = " " if model.dummy_prefix else ""
+        self.prefix = " " if model.dummy_prefix else ""
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == Kind.NORMAL}
         self._piece_ids, self._byte_ids, surfaces = {}, {}, []
         for number, piece in enumerate(model.pieces):
@@ -74,18 +74,27 @@ class PieceCodec:
                 surfaces.append(model.unknown_surface.encode() if piece.kind == Kind.UNKNOWN else b"")
         self._surfaces = pa.array(surfaces)
         self._kinds = np.array([piece.kind for piece in model.pieces], np.uint8)
+        # An automaton cannot be empty, so a model without merges lists its characters.
+        self.merged_pieces = [text for text in self._scores if len(text) > 1] or list(self._scores)
         self._automaton = ahocorasick.Automaton()
-        for text in [text for text in self._scores if len(text) > 1] or self._scores:
+        for text in self.merged_pieces:
             self._automaton.add_word(text, text)
         self._automaton.make_automaton()
         self._histories = Memo(self._history)
-        self._compatible = Memo(self._is_compatible)
+        self._compatible = Memo(self.is_compatible)
         self._words = Memo(self._encode_word)
 
-    def encode(self, text: str, remember: bool = True) -> bytes:
-        """The ids, packed as `id_type`. Turn `remember` off for words that are unlikely to come again."""
-        words = WORDS.findall(self._prefix + text.replace(SPACE_MARK, " ")) if text else ()
-        return b"".join(map(self._words.__getitem__ if remember else self._encode_word, words))
+    def normalised(self, text: str) -> str:
+        """What the pieces of a text spell."""
+        return self.prefix + text.replace(SPACE_MARK, " ") if text else ""
+
+    def ids_of(self, symbol: str) -> bytes:
+        """The packed id of a piece, or the ids of the bytes of a character that is none."""
+        return self._piece_ids.get(symbol) or b"".join(self._byte_ids[byte] for byte in symbol.encode())
+
+    def encode(self, text: str) -> bytes:
+        """The ids, packed as `id_type`."""
+        return b"".join(map(self._words.__getitem__, WORDS.findall(self.normalised(text))))
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         encoded = [self.encode(text) for text in texts.to_pylist()]
@@ -103,7 +112,7 @@ class PieceCodec:
             kinds = (self._kinds[number] for number in numbers[start:end])
             opens_with_piece = next((kind for kind in kinds if kind != Kind.CONTROL), None) == Kind.NORMAL
             text = "".join(map(_lenient_text, joined[first:after]))
-            texts.append(text.removeprefix(self._prefix) if opens_with_piece else text)
+            texts.append(text.removeprefix(self.prefix) if opens_with_piece else text)
         return texts
 
     def _encode_word(self, word: str) -> bytes:
@@ -115,7 +124,7 @@ class PieceCodec:
         ids, end = [], len(word)
         while end:
             piece = last[end]
-            ids.append(self._piece_ids.get(piece) or b"".join(self._byte_ids[byte] for byte in piece.encode()))
+            ids.append(self.ids_of(piece))
             end -= len(piece)
         return b"".join(ids[::-1])
 
@@ -131,7 +140,7 @@ class PieceCodec:
             merges.append(Merge(best, symbols[0], symbols[-1]))
         return [*merges, Merge(-inf, piece, piece)]
 
-    def _is_compatible(self, pair: tuple[str, str]) -> bool:
+    def is_compatible(self, pair: tuple[str, str]) -> bool:
         """Interleave both histories, best score first and leftmost on ties, and see if the seam ever comes first."""
         left, right = pair
         if not (left and self._histories[right]):
