@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -25,6 +25,9 @@ MAX_ITERATIONS = 300
 # A fit has converged when all but this share of the rows are nearest their own cluster's mean.
 TOLERANCE = 0.002
 
+# While many rows still move, centers are pushed beyond their means by this share of the means' last step.
+MOMENTUM = 0.75
+
 
 @dataclass(frozen=True, eq=False)
 class Scaling:
@@ -115,10 +118,44 @@ class _Assignment:
     def sorted_means(self) -> np.ndarray:
         return np.array(sorted(self.means.tolist()))
 
+    @property
+    def is_full(self) -> bool:
+        return len(self.occupied) == len(self.centers)
+
     @property
     def is_in_order(self) -> bool:
         """Whether the clusters are numbered by their means, with no number skipped."""
-        return len(self.occupied) == len(self.centers) and np.array_equal(self.means, self.sorted_means)
+        return self.is_full and np.array_equal(self.means, self.sorted_means)
+
+
+@dataclass(frozen=True, eq=False)
+class _Descent:
+    """How far one start has come: its `latest` assignment, and the `push` that its next centers get, if any.
+
+    On heavy-tailed features the means creep the same way for dozens of passes, and pushing them saves about half
+    of those. A push is kept only if it lowers the cost, and convergence is judged on plain steps alone.
+    """
+
+    latest: _Assignment
+    push: np.ndarray | None = None
+    was_pushed: bool = False
+    converged: bool = False
+
+    @property
+    def next_centers(self) -> np.ndarray:
+        return self.latest.sorted_means if self.push is None else self.latest.sorted_means + self.push
+
+    def advanced(self, after: _Assignment) -> _Descent:
+        """The state once the rows have been assigned to `next_centers`."""
+        before, pushed = self.latest, self.push is not None
+        is_calm = after.moved * (1 - MOMENTUM if pushed else 1) <= TOLERANCE * after.size
+        if pushed and not (after.moved and after.cost < before.cost and after.is_full):
+            return replace(self, push=None)
+        if is_calm and before.is_in_order and not (pushed or self.was_pushed):
+            return replace(self, converged=True)
+        if is_calm or not after.is_in_order:
+            return _Descent(after, was_pushed=pushed)
+        return _Descent(after, MOMENTUM * (after.means - before.sorted_means), was_pushed=pushed)
 
 
 def fit(rows: DataFrame, features: Sequence[str], counts: Sequence[int], starts: int, seed: int) -> dict[int, Fit]:
@@ -192,27 +229,24 @@ def _draw_starts(rows: DataFrame, scaling: Scaling, count: int, starts: int, see
 
 def _converge(points: DataFrame, scaling: Scaling, starts: Sequence[np.ndarray]) -> list[Fit]:
     """Iterate each start until it is in order and moving its centers to their means would reassign hardly any row."""
-    results = dict(enumerate(_assign(points, starts)))
-    unsettled = dict(results)
+    descents = [_Descent(assignment) for assignment in _assign(points, starts)]
+    unsettled = range(len(descents))
     for _ in range(MAX_ITERATIONS):
         following = _assign(
             points,
-            [assignment.sorted_means for assignment in unsettled.values()],
-            previous=[assignment.centers for assignment in unsettled.values()],
+            [descents[model].next_centers for model in unsettled],
+            previous=[descents[model].latest.centers for model in unsettled],
         )
-        unsettled = {
-            model: after
-            for (model, before), after in zip(unsettled.items(), following)
-            if after.moved > TOLERANCE * after.size or not before.is_in_order
-        }
+        for model, after in zip(unsettled, following):
+            descents[model] = descents[model].advanced(after)
+        unsettled = [model for model in unsettled if not descents[model].converged]
         if not unsettled:
             break
-        results.update(unsettled)
     else:
         log.warning("%d k-means starts did not converge in %d iterations.", len(unsettled), MAX_ITERATIONS)
     return [
-        Fit(Model(scaling, result.centers), result.size, result.cost, converged=model not in unsettled)
-        for model, result in results.items()
+        Fit(Model(scaling, descent.latest.centers), descent.latest.size, descent.latest.cost, descent.converged)
+        for descent in descents
     ]
 
 

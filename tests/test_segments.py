@@ -136,6 +136,30 @@ def test_ten_different_starts_converge_on_the_rows_and_the_cheapest_wins(spark):
     assert best.cost == pytest.approx(min(fit.cost for fit in fits))
 
 
+def test_heavy_tails_take_fewer_passes_than_plain_iteration_and_end_as_settled(spark, monkeypatch):
+    points = np.random.default_rng(3).lognormal(0, 0.8, (20_000, 1))
+    rows, scaled = spark.createDataFrame(points.tolist(), "x double").coalesce(1).cache(), standardized(points)
+    assign, tried = kmeans._assign, []
+
+    def recorded(points, models, previous=None):
+        tried.append(models[0])
+        return assign(points, models, previous)
+
+    def plain_passes(centers):
+        labels, passes = nearest(scaled, centers), 2
+        while np.mean((following := k_means(scaled, labels, iterations=1)) != labels) > kmeans.TOLERANCE:
+            labels, passes = following, passes + 1
+        return passes, within_cost(scaled, labels)
+
+    monkeypatch.setattr(kmeans, "_assign", recorded)
+    fit = kmeans.fit(rows, ["x"], [4], starts=1, seed=1)[4]
+    rows.unpersist()
+
+    passes, cost = plain_passes(tried[0])
+    assert len(tried) < 0.75 * passes and fit.cost <= 1.001 * cost
+    assert fit.converged and plain_passes(fit.model.centers) == (2, pytest.approx(fit.cost))
+
+
 def test_a_fit_that_is_stopped_early_says_so(spark, monkeypatch, caplog):
     monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
     rows = literal_rows(spark, np.random.default_rng(6).normal(size=(300, 2)), columns(x=DOUBLE, y=DOUBLE))
