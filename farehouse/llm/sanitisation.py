@@ -30,13 +30,13 @@ TERM = re.compile(r"\w{3,}")
 TERMS_AT_ONCE = 500_000
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.75, min_texts: int = 3, reach: int = 8) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.75, reach: int = 8) -> DataFrame:
     """Per row: `doc_id`, its `spans` (`kind`, `start`, `end` in code points, by start) and the sanitised `text`.
 
     Identifiers become `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`. A term co-occurs with one if it is among the
-    `reach` terms on either side. If it does so in `min_texts` different texts, so that mere copies prove
-    nothing, and discloses more than `max_disclosure`, it is replaced throughout those texts: by its stem, or
-    by `[REDACTED]` if the stem discloses too much as well. These spans are of the kind `term`.
+    `reach` terms on either side. If it discloses more than `max_disclosure`, be it in a single text, it is
+    replaced throughout the texts in which it does so: by its stem, or by `[REDACTED]` if the stem discloses too
+    much as well. These spans are of the kind `term`.
 
     Frequencies are counted over all rows, repeated ones included. A text without identifiers is returned as it
     is, and a null text as empty.
@@ -46,7 +46,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.75, min_texts: int = 3,
     keyed = texts(docs).select("*", text_key())
     with temporary_tables(docs.sparkSession, "sanitise") as store:
         sightings = store(_sightings(keyed, reach))
-        measured = _disclosures(keyed, sightings, min_texts, store)
+        measured = _disclosures(keyed, sightings, store)
         telling = store(measured.where(F.col("disclosure") > max_disclosure).select("entity", "term", "n_texts"))
         exposed = attach(sightings, telling, ["entity", "term"], "inner", weight="n_texts", spread=["text_key"])
         per_text = exposed.groupBy("text_key").agg(*named(telling="collect_set(term)", n_rows="max(n_rows)"))
@@ -77,10 +77,9 @@ def _sightings(keyed: DataFrame, reach: int) -> DataFrame:
     return found.groupBy(*found.columns).agg(*named(n_rows="count(*)"))
 
 
-def _disclosures(keyed: DataFrame, sightings: DataFrame, min_texts: int, store: Store) -> DataFrame:
-    """Each pair of entity and term with enough evidence. An entity in every document has nothing to disclose."""
-    counted = sightings.groupBy("entity", "term").agg(*named(n_both="sum(n_rows)", n_texts="count(*)"))
-    pairs = store(counted.where(F.col("n_texts") >= min_texts))
+def _disclosures(keyed: DataFrame, sightings: DataFrame, store: Store) -> DataFrame:
+    """Each pair of entity and term, however rare. An entity in every document has nothing to disclose."""
+    pairs = store(sightings.groupBy("entity", "term").agg(*named(n_both="sum(n_rows)", n_texts="count(*)")))
     entities = store(pairs.groupBy("entity").agg(*named(n_entity="max(n_both)", n_terms="count(*)")))
     partial_counts = map_partitions(keyed.select("text"), _count_terms, "term string, n_rows long")
     frequencies = partial_counts.groupBy("term").agg(*named(n_term="sum(n_rows)"))

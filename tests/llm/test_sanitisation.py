@@ -49,7 +49,16 @@ def test_disclosing_terms_are_generalised_or_removed_and_common_ones_stay(spark,
 
     assert found[:200] == clean
     assert found[200:204] == [f"[REDACTED] of Ma*{'!' * number} write the [EMAIL]" for number in range(4)]
-    assert found[204:] == ["Quentin has [PHONE]"] * 5
+    assert found[204:] == ["[REDACTED] ha* [PHONE]"] * 5
+
+
+def test_a_name_beside_an_identifier_in_a_single_text_is_removed(spark):
+    clean = [f"write the mail {prose(number, 12)}" for number in range(200)]
+    docs = [Doc(number, text) for number, text in enumerate([*clean, "write Zwicky the mail Z.W@example.org"])]
+
+    found = [row.text for row in sanitise(corpus(spark, docs)).orderBy("doc_id").collect()]
+
+    assert found == [*clean, "write [REDACTED] the mail [EMAIL]"]
 
 
 def test_odd_rows_are_left_alone_and_overlapping_identifiers_vanish_whole(spark):
