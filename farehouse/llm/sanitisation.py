@@ -8,7 +8,6 @@ mutual information over the entity's information content: 0 if they are independ
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -30,13 +29,13 @@ TERM = re.compile(r"\w{3,}")
 TERMS_AT_ONCE = 500_000
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.75, reach: int = 8) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.75) -> DataFrame:
     """Per row: `doc_id`, its `spans` (`kind`, `start`, `end` in code points, by start) and the sanitised `text`.
 
-    Identifiers become `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`. A term co-occurs with one if it is among the
-    `reach` terms on either side. If it discloses more than `max_disclosure`, be it in a single text, it is
-    replaced throughout the texts in which it does so: by its stem, or by `[REDACTED]` if the stem discloses too
-    much as well. These spans are of the kind `term`.
+    Identifiers become `[EMAIL]`, `[IP]`, `[CARD]` or `[PHONE]`. A term co-occurs with one if they share a text,
+    however far apart. If it discloses more than `max_disclosure`, be it in a single text, it is replaced in every
+    text that mentions the identifier: by its stem, or by `[REDACTED]` if the stem discloses too much as well.
+    These spans are of the kind `term`.
 
     Frequencies are counted over all rows, repeated ones included. A text without identifiers is returned as it
     is, and a null text as empty.
@@ -45,7 +44,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.75, reach: int = 8) -> D
     """
     keyed = texts(docs).select("*", text_key())
     with temporary_tables(docs.sparkSession, "sanitise") as store:
-        sightings = store(_sightings(keyed, reach))
+        sightings = _sightings(store(_contents(keyed)), store)
         measured = _disclosures(keyed, sightings, store)
         telling = store(measured.where(F.col("disclosure") > max_disclosure).select("entity", "term", "n_texts"))
         exposed = attach(sightings, telling, ["entity", "term"], "inner", weight="n_texts", spread=["text_key"])
@@ -56,39 +55,47 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.75, reach: int = 8) -> D
     return map_rows(marked.select("doc_id", "text", "telling"), _rewrite, schema)
 
 
-def _sightings(keyed: DataFrame, reach: int) -> DataFrame:
-    """The terms and stems near each entity of each distinct text. A null `term` stands for the entity itself.
+def _contents(keyed: DataFrame) -> DataFrame:
+    """The `entities` of each distinct text that has any, and all its `terms` and their stems.
 
     Entities are hashed, so scratch tables never hold one in the clear.
     """
 
-    def near_entities(key: int, text: str) -> Iterator[tuple]:
+    def read(key: int, text: str) -> Iterator[tuple]:
         if spans := find_identifiers(text):
-            terms = list(TERM.finditer(_blanked(text, spans)))
-            seen = set()
-            for span in spans:
-                entity = xxh64_intdigest(canonical_value(text, span).encode()) >> 1
-                at = bisect_left(terms, span.start, key=lambda term: term.start())
-                nearby = _with_stems(term[0] for term in terms[max(at - reach, 0) : at + reach])
-                seen.update((key, entity, term) for term in (None, *nearby))
-            yield from seen
-
-    found = map_rows(keyed.select("text_key", "text"), near_entities, "text_key long, entity long, term string")
+            entities = {xxh64_intdigest(canonical_value(text, span).encode()) >> 1 for span in spans}
+            yield key, sorted(entities), sorted(_with_stems(TERM.findall(_blanked(text, spans))))
+
+    found = map_rows(keyed.select("text_key", "text"), read, "text_key long, entities array<long>, terms array<string>")
     return found.groupBy(*found.columns).agg(*named(n_rows="count(*)"))
 
 
+def _sightings(contents: DataFrame, store: Store) -> DataFrame:
+    """Each entity of each distinct text beside each of that text's terms. `n_entity` rows mention the entity.
+
+    Entities that occur in the very same texts are disclosed by the same terms, so one stands for them all. That
+    spares a directory of addresses the product of its addresses and its terms.
+    """
+    mentions = contents.selectExpr("text_key", "n_rows", "explode(entities) AS entity")
+    entities = mentions.groupBy("entity").agg(*named(n_entity="sum(n_rows)", texts_key="bit_xor(text_key)"))
+    standing = store(entities.groupBy("texts_key", "n_entity").agg(*named(entity="min(entity)")).drop("texts_key"))
+    mentions = attach(mentions, standing, ["entity"], "inner", weight="n_entity", spread=["text_key"])
+    with_terms = mentions.join(contents.select("text_key", "terms"), "text_key")
+    return with_terms.select(*mentions.columns, F.explode("terms").alias("term"))
+
+
 def _disclosures(keyed: DataFrame, sightings: DataFrame, store: Store) -> DataFrame:
     """Each pair of entity and term, however rare. An entity in every document has nothing to disclose."""
-    pairs = store(sightings.groupBy("entity", "term").agg(*named(n_both="sum(n_rows)", n_texts="count(*)")))
-    entities = store(pairs.groupBy("entity").agg(*named(n_entity="max(n_both)", n_terms="count(*)")))
+    counts = named(n_both="sum(n_rows)", n_texts="count(*)")
+    pairs = store(sightings.groupBy("entity", "n_entity", "term").agg(*counts))
     partial_counts = map_partitions(keyed.select("text"), _count_terms, "term string, n_rows long")
     frequencies = partial_counts.groupBy("term").agg(*named(n_term="sum(n_rows)"))
     terms = store(frequencies.join(pairs.groupBy("term").agg(*named(n_entities="count(*)")), "term"))
     pairs = attach(pairs, terms, ["term"], "inner", weight="n_entities", spread=["entity"])
-    pairs = attach(pairs, entities, ["entity"], weight="n_terms", spread=["term"])
     information = F.log(F.lit(keyed.count()) / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    return pairs.withColumn("disclosure", F.try_divide(mutual_information, information))
+    # Rounded, or the error of the logarithms would lift a disclosure that equals the threshold above it.
+    return pairs.withColumn("disclosure", F.round(F.try_divide(mutual_information, information), 12))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -61,6 +61,26 @@ def test_a_name_beside_an_identifier_in_a_single_text_is_removed(spark):
     assert found == [*clean, "write [REDACTED] the mail [EMAIL]"]
 
 
+def test_a_name_is_removed_however_far_it_stands_from_its_identifier(spark, as_on_a_cluster):
+    body = "write the mail " * 20
+    clean = [f"{body}{prose(number, 12)}" for number in range(200)]
+    always_far = [f"Zwicky {body}{'!' * number} Z.W@example.org 10.0.0.1" for number in range(4)]
+    once_near = ["Quentin +1 202 555 0100", *(f"+1 (202) 555-0100 {body * number}Quentin" for number in range(1, 5))]
+    docs = [Doc(number, text) for number, text in enumerate([*clean, "Zwicky", *always_far, *once_near])]
+
+    found = [row.text for row in sanitise(corpus(spark, docs)).orderBy("doc_id").collect()]
+
+    assert found[:201] == [*clean, "Zwicky"]
+    assert found[201:205] == [f"[REDACTED] {body}{'!' * number} [EMAIL] [IP]" for number in range(4)]
+    assert found[205:] == ["[REDACTED] [PHONE]", *(f"[PHONE] {body * number}[REDACTED]" for number in range(1, 5))]
+
+
+def test_a_term_that_discloses_exactly_as_much_as_allowed_stays(spark):
+    text = "CASE WHEN id = 0 THEN 'Zwicky Z.W@example.org' WHEN id < 10 THEN 'Zwicky' END AS text"
+    docs = spark.range(10_000).selectExpr("id AS doc_id", text)
+    assert sanitise(docs).where("doc_id = 0").first().text == "Zwicky [EMAIL]"
+
+
 def test_odd_rows_are_left_alone_and_overlapping_identifiers_vanish_whole(spark):
     overlapping = Doc(None, "😀 +10.20.30.40 555 0100, 10.0.0.1@example.org")
     found = sanitise(corpus(spark, [*ODD_DOCS, overlapping])).selectExpr("doc_id", "spans.kind", "spans.start", "text")
