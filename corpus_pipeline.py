@@ -9,13 +9,14 @@ from __future__ import annotations
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.llm.exact_dedup import drop_exact_copies
 from farehouse.llm.language_id import drop_unidentified, fit_language_model
 from farehouse.llm.mixing import mix_sources
 from farehouse.llm.queries import MIX_RECIPE, documents
 from farehouse.llm.simhash import drop_near_copies
-from farehouse.llm.tokenization import encode_documents
+from farehouse.llm.tokenization import round_trip_documents
 from farehouse.session import build_session
 from farehouse.sources.scratch import materialize, temporary_tables
 
@@ -44,8 +45,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `ids` and `n_tokens` for every row of the mix. A null text has no ids."""
-    return encode_documents(docs)
+    """`doc_id`, `ids` and `n_tokens` for every row of the mix. A null text has no ids.
+
+    The ids are decoded again, and `decoded_sha256` is the digest of the text that they spell.
+    """
+    return round_trip_documents(docs).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 STAGES = [

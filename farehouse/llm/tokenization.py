@@ -57,3 +57,19 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None, keep: Se
 
     schema = rows.select(*keep, F.lit(None).cast("string").alias("text")).schema.toNullable().toDDL()
     return map_batches(rows.select(*keep, known.alias("known_ids")), decode, schema, row_wise=True)
+
+
+def round_trip_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Per row, the columns of `encode_documents` and the `text` that its `ids` spell.
+
+    One Python worker does both, so a task holds the model once and the ids are handed to Spark once.
+    """
+    tokenizer = share_tokenizer(docs.sparkSession, model_path)
+
+    def round_trip(batch: pa.RecordBatch) -> Columns:
+        codec = codec_of(tokenizer.value)
+        ids = codec.encode_all(batch["text"])
+        return batch["doc_id"], ids, codec.decode_all(ids)
+
+    rows = map_batches(texts(docs), round_trip, "doc_id long, ids array<int>, text string", row_wise=True)
+    return rows.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "text")

@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
 from collections import Counter
+from hashlib import sha256
 
 from sentencepiece import SentencePieceProcessor
 
@@ -34,6 +35,16 @@ def test_each_stage_takes_out_its_own_kind_and_keeps_clean_documents(spark):
     assert_same_rows([row[:1] for row in results["tokenize"]], [doc[:1] for doc in results["mix"]])
 
 
+def test_the_last_stage_decodes_the_ids_of_every_row(spark):
+    library = SentencePieceProcessor(model_proto=read_model_file())
+    encoded = [(doc.doc_id, library.encode(doc.text or "")) for doc in ODD_DOCS]
+    expected = [(doc_id, ids, len(ids), sha256(library.decode(ids).encode()).hexdigest()) for doc_id, ids in encoded]
+
+    found = corpus_pipeline.tokenize(spark, corpus(spark, ODD_DOCS), "")
+
+    assert_same_rows(found.select("doc_id", "ids", "n_tokens", "decoded_sha256"), expected)
+
+
 def test_an_empty_corpus_passes_every_stage(spark):
     assert list(staged(spark, []).values()) == [[]] * 5
 
