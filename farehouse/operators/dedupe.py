@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named, quoted
+from farehouse.operators.sieve import Sieve
 from farehouse.sources.schemas import LINEAGE
 
 # The column in which `count_copies` says how many delivered rows a distinct row stands for.
@@ -38,17 +40,24 @@ def drop_repeats(trips: DataFrame) -> DataFrame:
     return count_copies(trips).drop(COPIES)
 
 
-def least_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
+def unrepeated(rows: DataFrame, repeats: Sieve) -> DataFrame:
+    """The rows that pass a sieve of repeats, as grouping by its key would leave them: with no negative zero in it."""
+    floats = [(name, kind) for name, kind in rows.dtypes if name in repeats.key.names and kind in ("float", "double")]
+    return repeats.passed(rows).withColumns({name: F.expr(f"{quoted(name)} + {kind}(0)") for name, kind in floats})
+
+
+def least_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), **totals: str) -> DataFrame:
     """One row per key: the least by `precedence`, then by all other columns in order, nulls first.
 
-    The order is total, so retried tasks and reruns always pick the same row.
+    The order is total, so retried tasks and reruns always pick the same row. `totals` are further columns, given as
+    SQL aggregates over all rows of the key.
     """
-    return _least_and_count(rows, key, precedence).drop(COPIES)
+    return _least_and_count(rows, key, precedence, **totals).drop(COPIES)
 
 
-def _least_and_count(rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = ()) -> DataFrame:
-    aggregates = {COPIES: "count(*)"}
+def _least_and_count(rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), **totals: str) -> DataFrame:
+    aggregates = {**totals, COPIES: "count(*)"}
     if compared := [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in key]:
         aggregates["_least"] = f"min(struct({', '.join(map(quoted, compared))}))"
     restored = [quoted(name) if name in key else f"_least.{quoted(name)}" for name in rows.columns]
-    return rows.groupBy(*map(quoted, key)).agg(*named(**aggregates)).selectExpr(*restored, COPIES)
+    return rows.groupBy(*map(quoted, key)).agg(*named(**aggregates)).selectExpr(*restored, *totals, COPIES)

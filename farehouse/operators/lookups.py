@@ -13,11 +13,11 @@ from farehouse.sources import files
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
-def is_small(lookup: DataFrame) -> bool:
-    """Whether the files behind a projection of stored rows are small enough for it to be broadcast."""
+def is_small(lookup: DataFrame, limit: int | None = None) -> bool:
+    """Whether the files behind a projection of stored rows are within `limit` bytes, or else fit a broadcast."""
     paths = lookup.inputFiles()
     running_bytes = accumulate(files.size(lookup.sparkSession, unquote(path)) for path in paths)
-    return bool(paths) and all(total <= BROADCAST_LIMIT_BYTES for total in running_bytes)
+    return bool(paths) and all(total <= (limit or BROADCAST_LIMIT_BYTES) for total in running_bytes)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

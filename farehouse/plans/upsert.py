@@ -1,8 +1,8 @@
 """Row-level changes to partitioned tables.
 
 The keys that a batch shares with the table are found from the key columns alone, in the partitions that the
-batch touches. While they are few, no stored row is shuffled however large the batch is. Only partitions in which
-a stored row gives way are rewritten; the others are appended to.
+batch touches. A sieve keeps the rows that have no rival for their key out of every join and aggregation. Only
+partitions in which a stored row gives way are rewritten; the others are appended to.
 
 A key is matched within its partition. That is enough for keys that determine it, as a trip id does its day.
 """
@@ -16,13 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import quoted
-from farehouse.operators.dedupe import least_per_key
-from farehouse.operators.lookups import broadcast_if_small
+from farehouse.operators.dedupe import least_per_key, unrepeated
+from farehouse.operators.lookups import broadcast_if_small, is_small
+from farehouse.operators.sieve import Sieve
 from farehouse.sources.scratch import Store, temporary_tables
 from farehouse.sources.tables import PartitionedTable
 
 Collisions = Literal["keep_least", "keep_all", "error"]
 
+# A batch up to this size is gathered by partition, or else each task would write a tiny file into each.
+GATHER_LIMIT_BYTES = 128 * 1024 * 1024
+
 
 class KeyCollision(ValueError):
     """Several rows of one batch have the same key."""
@@ -37,7 +41,7 @@ class _Staged(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame, table: PartitionedTable, store: Store) -> _Staged:
         stored = store(rows)
-        return cls(stored, set(map(tuple, stored.select(*table.partition_columns).distinct().collect())))
+        return cls(stored, _partitions_of(stored, table))
 
 
 def upsert(
@@ -58,7 +62,7 @@ def upsert(
         if collisions == "error" and (repeated := keys.groupBy(*match).count().where("count > 1").first()):
             raise KeyCollision(f"The batch has several rows for one key: {repeated.asDict()}.")
         shared = _shared_keys(table, changes.partitions, keys.distinct() if collisions == "keep_all" else keys)
-        _apply(table, changes, _Staged.of(shared, table, store))
+        _apply(table, changes, changes.rows, _Staged.of(shared, table, store), store)
 
 
 def upsert_by_precedence(
@@ -71,16 +75,16 @@ def upsert_by_precedence(
     match = [*key, *table.partition_columns]
     table.create(batch.schema)
     with temporary_tables(table.spark, "batch") as store:
-        offered = _Staged.of(least_per_key(batch, match, precedence), table, store)
-        contested = _Staged.of(_shared_keys(table, offered.partitions, offered.rows.select(*match)), table, store)
+        offered = _Staged.of(batch, table, store)
         # The flag is the last column and null for stored rows, so they win against their own copies.
         flagged = offered.rows.withColumn("_is_offered", F.lit(True))
-        versions = table.read_partitions(contested.partitions).unionByName(flagged, allowMissingColumns=True)
-        best = least_per_key(_matching(versions, contested.rows, "left_semi"), match, precedence)
-        better = _Staged.of(best.where("_is_offered").drop("_is_offered"), table, store)
-        inserted = _matching(offered.rows, contested.rows, "left_anti")
-        changes = offered._replace(rows=inserted.unionByName(better.rows, allowMissingColumns=True))
-        _apply(table, changes, better._replace(rows=better.rows.select(*match)))
+        versions = table.read_partitions(offered.partitions).unionByName(flagged, allowMissingColumns=True)
+        contested = Sieve.of_repeats(versions.select(*match), store)
+        best = least_per_key(contested.caught(versions), match, precedence, _replaces="bool_or(_is_offered IS NULL)")
+        winners = store(best.where("_is_offered").drop("_is_offered"))
+        changes = unrepeated(offered.rows, contested).unionByName(winners.drop("_replaces"), allowMissingColumns=True)
+        replaced = winners.where("_replaces").select(*match)
+        _apply(table, offered, changes, _Staged(replaced, _partitions_of(replaced, table)), store)
 
 
 def insert_missing(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) -> None:
@@ -95,20 +99,33 @@ def insert_missing(table: PartitionedTable, batch: DataFrame, key: Sequence[str]
         table.append(_matching(offered.rows, known, "left_anti"))
 
 
-def _apply(table: PartitionedTable, changes: _Staged, replaced_keys: _Staged) -> None:
+def _apply(table: PartitionedTable, offered: _Staged, changes: DataFrame, replaced_keys: _Staged, store: Store) -> None:
+    """Write the `changes` that were chosen from the `offered` rows, and drop the stored rows that they replace."""
+
     def changes_in(partitions: Collection[tuple]) -> DataFrame:
-        """Gathered by partition, or else each task would write a small file into each."""
         names = [" ".join(map(str, partition)) for partition in partitions]
-        chosen = changes.rows.where(F.concat_ws(" ", *table.partition_columns).isin(names))
-        return chosen.hint("rebalance", *table.partition_columns)
+        chosen = changes.where(F.concat_ws(" ", *table.partition_columns).isin(names))
+        is_gathered = is_small(offered.rows, GATHER_LIMIT_BYTES)
+        return chosen.hint("rebalance", *table.partition_columns) if is_gathered else chosen
 
     if updated := replaced_keys.partitions:
-        kept = _matching(table.read_partitions(updated), replaced_keys.rows, "left_anti")
+        kept = _without(table.read_partitions(updated), replaced_keys.rows, store)
         table.put_partitions(kept.unionByName(changes_in(updated), allowMissingColumns=True))
-    if extended := changes.partitions - updated:
+    if extended := offered.partitions - updated:
         table.append(changes_in(extended))
 
 
+def _partitions_of(rows: DataFrame, table: PartitionedTable) -> set[tuple]:
+    return set(map(tuple, rows.select(*table.partition_columns).distinct().collect()))
+
+
+def _without(rows: DataFrame, distinct_keys: DataFrame, store: Store) -> DataFrame:
+    if is_small(distinct_keys):
+        return _matching(rows, distinct_keys, "left_anti")
+    sieve = Sieve.of_keys(distinct_keys, store)
+    return sieve.passed(rows).union(_matching(sieve.caught(rows), distinct_keys, "left_anti"))
+
+
 def _shared_keys(table: PartitionedTable, partitions: Collection[tuple], keys: DataFrame) -> DataFrame:
     stored = table.read_partitions(partitions).select(*map(quoted, keys.columns))
     return _matching(stored, keys, "left_semi").distinct()

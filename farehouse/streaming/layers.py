@@ -50,7 +50,7 @@ def start_fact_upsert(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> S
     deliveries = first.selectExpr("*", "'first' AS delivery", "2 AS delivery_rank").unionByName(
         reissued.selectExpr("*", "'reissue' AS delivery", "1 AS delivery_rank")
     )
-    valid = cleaning.as_silver(cleaning.valid_trips(deliveries, current_zones(lake)))
+    valid = cleaning.valid_trips(deliveries, current_zones(lake))
 
     def keep_current(batch: DataFrame, _: int) -> None:
         require_all_columns_read(batch)
@@ -60,5 +60,5 @@ def start_fact_upsert(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> S
     return start_query(lake.spark, valid.writeStream.foreachBatch(keep_current), lake.live_fact.path, settings)
 
 
-def _as_fact(silver: DataFrame) -> DataFrame:
-    return modeling.fact_rows(modeling.staging_rows(silver))
+def _as_fact(valid: DataFrame) -> DataFrame:
+    return modeling.fact_rows(modeling.staging_rows(cleaning.as_silver(valid)))
