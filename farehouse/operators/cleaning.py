@@ -105,4 +105,4 @@ def quarantine_rows(
 ) -> DataFrame:
     """The distinct rows that `silver_rows` leaves out, as quarantine stores them."""
     distinct = count_copies if with_copies else drop_repeats
-    return as_quarantine(distinct(failing_trips(trips, zones, rules)))
+    return as_quarantine(distinct(failing_trips(trips, zones, rules), sift=False))

@@ -1,19 +1,23 @@
 """Removing repeated rows and choosing between versions of a key.
 
 Both are aggregations, not windows: copies collapse in the tasks that read them, so a row or key that
-makes up a third of the data reaches the shuffle as one row per task.
+makes up a third of the data reaches the shuffle as one row per task. Of a large table, only the rows that
+may be repeated are aggregated at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import named, quoted
+from farehouse.operators.lookups import is_small
 from farehouse.operators.sieve import Sieve
 from farehouse.sources.schemas import LINEAGE
+from farehouse.sources.scratch import materialize
 
 # The column in which `count_copies` says how many delivered rows a distinct row stands for.
 COPIES = "_copies"
@@ -28,16 +32,23 @@ def without_lineage(trips: DataFrame) -> DataFrame:
     return trips.drop(*LINEAGE.names)
 
 
-def count_copies(trips: DataFrame) -> DataFrame:
-    """One row per distinct business content, with its `COPIES` and the lineage, if any, of the earliest."""
+def count_copies(trips: DataFrame, sift: bool = True) -> DataFrame:
+    """One row per distinct business content, with its `COPIES` and the lineage, if any, of the earliest.
+
+    Large stored tables are searched for repeats at once, and must give the same rows whenever they are read. That
+    trades their shuffle for two more scans, so turn `sift` off where a filter has left only a small share of them.
+    """
     # Carrying lineage makes Spark aggregate by sorting, which is cheapest when the first key rarely ties.
     key = sorted(business_columns(trips), key=lambda name: name != "tpep_pickup_datetime")
-    return _least_and_count(trips, key)
+    if not (sift and trips.inputFiles()) or is_small(trips):
+        return _least_and_count(trips, key)
+    sieve = Sieve.of_repeats(trips.select(*map(quoted, key)), partial(materialize, purpose="repeats"))
+    return unrepeated(trips, sieve).selectExpr("*", f"1L AS {COPIES}").union(_least_and_count(sieve.caught(trips), key))
 
 
-def drop_repeats(trips: DataFrame) -> DataFrame:
+def drop_repeats(trips: DataFrame, sift: bool = True) -> DataFrame:
     """`count_copies` without the count."""
-    return count_copies(trips).drop(COPIES)
+    return count_copies(trips, sift).drop(COPIES)
 
 
 def unrepeated(rows: DataFrame, repeats: Sieve) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from farehouse.months import MONTH_COLUMNS, Month, with_month
+from farehouse.session import prefer_open_writers
 from farehouse.sources import files, schemas
 from farehouse.sources.schemas import STRING
 from farehouse.sources.tables import file_stream, month_folders
@@ -81,6 +82,7 @@ class Landing:
 
         They take the place of earlier deliveries of those months, or without `supersede` add to them.
         """
+        prefer_open_writers(trips.sparkSession)
         padded = trips.withColumns({"year": F.lpad("year", 4, "0"), "month": F.lpad("month", 2, "0")})
         writer = padded.write.options(**files.PARQUET_OPTIONS, partitionOverwriteMode="dynamic")
         writer.mode("overwrite" if supersede else "append").partitionBy(*MONTH_COLUMNS).parquet(self.trips_path)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from farehouse.functions.clock import source_year_month
 from farehouse.functions.columns import named
 from farehouse.months import MONTH_COLUMNS, Month, in_months, with_month
+from farehouse.session import prefer_open_writers
 from farehouse.sources import files
 from farehouse.sources.literals import literal_rows
 from farehouse.sources.scratch import temporary_tables
@@ -153,6 +154,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
         self._require_batch_table()
+        prefer_open_writers(rows.sparkSession)
         writer = rows.write.mode(mode).options(**files.PARQUET_OPTIONS, partitionOverwriteMode=overwrite_scope)
         # Writes that share an attempt number share a work folder, and would commit what a crashed one left there.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
