@@ -15,7 +15,7 @@ from farehouse.functions.columns import named, quoted
 from farehouse.functions.keys import IDENTITY, fingerprint, trip_id
 from farehouse.months import MONTH_COLUMNS
 from farehouse.operators import cleaning
-from farehouse.operators.dedupe import business_columns, without_lineage
+from farehouse.operators.dedupe import COPIES, business_columns, count_copies, without_lineage
 from farehouse.operators.lookups import broadcast_if_small
 from farehouse.operators.rules import TRIP_RULES, fails_any
 from farehouse.sources.scratch import materialize
@@ -23,7 +23,7 @@ from farehouse.sources.scratch import materialize
 
 def delivery_summary(trips: DataFrame) -> DataFrame:
     """Per month: rows, distinct rows, the billed amount, and the range of pickups however implausible."""
-    distinct = trips.groupBy(*map(quoted, business_columns(trips))).agg(*named(copies="count(*)"))
+    distinct = count_copies(without_lineage(trips)).withColumnRenamed(COPIES, "copies")
     return distinct.groupBy(*MONTH_COLUMNS).agg(
         *named(
             row_count="sum(copies)",

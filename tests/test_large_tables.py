@@ -2,6 +2,7 @@
 
 from math import nan
 
+from farehouse.audits.deliveries import delivery_summary
 from farehouse.operators.cleaning import silver_rows
 from farehouse.sources.scratch import materialize
 from tests.builders import frame, trip
@@ -25,3 +26,10 @@ def test_nulls_nan_and_negative_zeros_get_the_keys_and_copies_of_a_small_table(s
     expected = silver_rows(trips, zones, with_copies=True).collect()
     with shuffles_few_trips(spark):
         assert_same_rows(silver_rows(trips, zones, with_copies=True), expected)
+
+
+def test_a_delivery_summary(spark):
+    trips = overlapping_deliveries(spark)
+    with shuffles_few_trips(spark):
+        (month,) = delivery_summary(trips).collect()
+    assert (month.row_count, month.distinct_rows, month.amount_sum) == (2 * TRIPS, 2 * TRIPS - 20, 24 * TRIPS)
