@@ -2,7 +2,8 @@
 
 Spark ML's KMeans fits one start at a time and cannot continue from given clusters, so the best of ten
 starts would read the data several hundred times. Here an iteration is one aggregation that serves any
-number of models, and only a count and a mean per cluster leave the executors.
+number of models, and only a count and a mean per cluster leave the executors. The rows are packed into boxes
+first, so that only those near a border between clusters are measured one by one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from farehouse.functions.columns import double_literal, named
+from farehouse.functions.columns import double_literal
+from farehouse.operators.boxes import cluster_totals, pack
+from farehouse.sources.scratch import temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -172,15 +175,16 @@ def fit_starts(
 ) -> dict[int, list[Fit]]:
     """For each cluster count, `starts` seeded starts on the standardised features, each iterated on all rows.
 
-    `rows` is read once per iteration, so it should be stored. Clusters are numbered by ascending mean of the
+    `rows` is read once per center, so it should be stored. Clusters are numbered by ascending mean of the
     first feature, then of the next. A count's fits do not depend on which other counts are asked for.
     """
     scaling = Scaling.fit(rows, features)
     seeded = _draw_starts(rows, scaling, max(counts), starts, seed)
     if not seeded[0].size:
         return {count: [Fit(Model(scaling, seeded[0]), 0, 0.0)] for count in counts}
-    points = scaling.apply(rows).select(*scaling.axes)
-    fits = _converge(points, scaling, [centers[:count] for count in sorted(counts) for centers in seeded])
+    with temporary_tables(rows.sparkSession, "boxes") as store:
+        boxes = store(pack(scaling.apply(rows).select(*scaling.axes)))
+        fits = _converge(boxes, scaling, [centers[:count] for count in sorted(counts) for centers in seeded])
     return {count: fits[position * starts : (position + 1) * starts] for position, count in enumerate(sorted(counts))}
 
 
@@ -197,9 +201,11 @@ def refine(rows: DataFrame, features: Sequence[str], initial_cluster: Column, it
         return rows.withColumn("cluster", initial_cluster)
 
     numbers, centers = initial[:, 0].astype(int), initial[:, 1:]
-    for _ in range(iterations - 1):
-        (assignment,) = _assign(scaled.select(*scaling.axes), [centers])
-        numbers, centers = numbers[assignment.occupied], assignment.means
+    with temporary_tables(rows.sparkSession, "boxes") as store:
+        boxes = store(pack(scaled.select(*scaling.axes)))
+        for _ in range(iterations - 1):
+            (assignment,) = _assign(boxes, [centers])
+            numbers, centers = numbers[assignment.occupied], assignment.means
     labelled = Model(scaling, centers).label(rows)
     return labelled.withColumn("cluster", F.get(F.lit(numbers.tolist()), "cluster"))
 
@@ -227,13 +233,13 @@ def _draw_starts(rows: DataFrame, scaling: Scaling, count: int, starts: int, see
     return chosen
 
 
-def _converge(points: DataFrame, scaling: Scaling, starts: Sequence[np.ndarray]) -> list[Fit]:
+def _converge(boxes: DataFrame, scaling: Scaling, starts: Sequence[np.ndarray]) -> list[Fit]:
     """Iterate each start until it is in order and moving its centers to their means would reassign hardly any row."""
-    descents = [_Descent(assignment) for assignment in _assign(points, starts)]
+    descents = [_Descent(assignment) for assignment in _assign(boxes, starts)]
     unsettled = range(len(descents))
     for _ in range(MAX_ITERATIONS):
         following = _assign(
-            points,
+            boxes,
             [descents[model].next_centers for model in unsettled],
             previous=[descents[model].latest.centers for model in unsettled],
         )
@@ -251,21 +257,11 @@ def _converge(points: DataFrame, scaling: Scaling, starts: Sequence[np.ndarray])
 
 
 def _assign(
-    points: DataFrame, models: Sequence[np.ndarray], previous: Sequence[np.ndarray] | None = None
+    boxes: DataFrame, models: Sequence[np.ndarray], previous: Sequence[np.ndarray] | None = None
 ) -> list[_Assignment]:
     """In one pass, assign every row under each set of centers, counting moves from its `previous` set."""
-    center_sets = {"number": models} if previous is None else {"number": models, "former": previous}
-    totals = _under_each_model(points, points.columns, center_sets).groupBy("model", "number")
-    totals = totals.agg(
-        *named(
-            size="count(*)",
-            distances="sum(number_distance)",
-            moved="0" if previous is None else "count_if(number <> former)",
-        ),
-        F.array(*map(F.avg, points.columns)).alias("mean"),
-    )
     clusters = defaultdict(list)
-    for cluster in sorted(totals.collect()):
+    for cluster in sorted(cluster_totals(boxes, models, previous or models).collect()):
         clusters[cluster.model].append(cluster)
     return [_Assignment.from_totals(centers, clusters[model]) for model, centers in enumerate(models)]
 
