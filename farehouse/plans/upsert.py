@@ -87,16 +87,22 @@ def upsert_by_precedence(
         _apply(table, offered, changes, _Staged(replaced, _partitions_of(replaced, table)), store)
 
 
-def insert_missing(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) -> None:
-    """Append those rows of a batch, which has one per key, whose key the table lacks. No file is rewritten.
+def insert_missing(
+    table: PartitionedTable, batch: DataFrame, key: Sequence[str], partitions: Collection[tuple] = ()
+) -> None:
+    """Append the batch's least row for each key that the table lacks. No file is rewritten.
 
     A batch that comes again, even after only some of its files were committed, adds just what is still missing.
+    The batch is not copied, so it must give the same rows whenever it is read. Naming the `partitions` that it
+    touches saves one of those reads.
     """
     table.widen(batch.schema)
+    keys = batch.select(*map(quoted, key))
+    stored = table.read_partitions(partitions or _partitions_of(batch, table)).select(*map(quoted, key))
     with temporary_tables(table.spark, "batch") as store:
-        offered = _Staged.of(batch, table, store)
-        known = store(_shared_keys(table, offered.partitions, offered.rows.select(*map(quoted, key))))
-        table.append(_matching(offered.rows, known, "left_anti"))
+        contested = Sieve.of_repeats(stored.union(keys), store)
+        missing = _matching(least_per_key(contested.caught(batch), key), contested.caught(stored), "left_anti")
+        table.append(unrepeated(batch, contested).union(missing))
 
 
 def _apply(table: PartitionedTable, offered: _Staged, changes: DataFrame, replaced_keys: _Staged, store: Store) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.operators.dedupe import business_columns, drop_repeats
+from farehouse.operators.dedupe import business_columns
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.upsert import insert_missing
 from farehouse.sources.landing import require_all_columns_read
@@ -16,8 +16,8 @@ from farehouse.streaming.sinks import CATCH_UP, StreamSettings, merge_into, star
 def start_distinct_trips(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Append each row to the table of distinct trips when it first arrives.
 
-    Copies within a batch collapse before their shuffle, and what is left is compared with the stored rows of
-    the batch's months. That table is the only state, so there is no watermark and no trip is ever too late.
+    A row whose fingerprint occurs again, in the batch or in the stored rows of the batch's months, is compared in
+    full; no other is shuffled. That table is the only state, so there is no watermark and no trip is ever too late.
     """
     arrivals = lake.landing.read_stream(settings.layout, settings.files_per_batch)
     return merge_into(lake.distinct_trips, arrivals, _add_first_arrivals, settings)
@@ -32,4 +32,4 @@ def start_layout_check(lake: Lakehouse, settings: StreamSettings = CATCH_UP) ->
 
 def _add_first_arrivals(table: PartitionedTable, batch: DataFrame) -> None:
     require_all_columns_read(batch)
-    insert_missing(table, drop_repeats(batch), business_columns(batch))
+    insert_missing(table, batch, business_columns(batch))

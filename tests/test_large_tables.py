@@ -5,8 +5,10 @@ from math import nan
 from farehouse.audits.deliveries import delivery_summary
 from farehouse.operators.cleaning import silver_rows
 from farehouse.sources.scratch import materialize
+from farehouse.streaming.jobs import run_streams
+from farehouse.streaming.sinks import StreamSettings
 from tests.builders import frame, trip
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, values
 from tests.traffic import TRIPS, bulky_trips, shuffles_few_trips
 
 
@@ -33,3 +35,12 @@ def test_a_delivery_summary(spark):
     with shuffles_few_trips(spark):
         (month,) = delivery_summary(trips).collect()
     assert (month.row_count, month.distinct_rows, month.amount_sum) == (2 * TRIPS, 2 * TRIPS - 20, 24 * TRIPS)
+
+
+def test_the_stream_of_distinct_trips(spark, lake):
+    for first in (0, TRIPS - 20):
+        trips = bulky_trips(spark, first)
+        lake.landing.deliver_trips(trips, supersede=False)
+        with shuffles_few_trips(spark):
+            run_streams(lake, ["borough-demand"], StreamSettings(layout=trips.drop("year", "month").schema))
+    assert values(lake.live_borough_demand.read(), "trip_count") == [2 * TRIPS - 20] * 4
