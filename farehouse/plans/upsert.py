@@ -57,12 +57,13 @@ def upsert(
     match = [*key, *table.partition_columns]
     table.create(batch.schema)
     with temporary_tables(table.spark, "batch") as store:
-        changes = _Staged.of(least_per_key(batch, match) if collisions == "keep_least" else batch, table, store)
-        keys = changes.rows.select(*match)
+        offered = _Staged.of(batch, table, store)
+        changes = _least_offered(offered.rows, match, store) if collisions == "keep_least" else offered.rows
+        keys = changes.select(*match)
         if collisions == "error" and (repeated := keys.groupBy(*match).count().where("count > 1").first()):
             raise KeyCollision(f"The batch has several rows for one key: {repeated.asDict()}.")
-        shared = _shared_keys(table, changes.partitions, keys.distinct() if collisions == "keep_all" else keys)
-        _apply(table, changes, changes.rows, _Staged.of(shared, table, store), store)
+        shared = _shared_keys(table, offered.partitions, keys.distinct() if collisions == "keep_all" else keys)
+        _apply(table, offered, changes, _Staged.of(shared, table, store), store)
 
 
 def upsert_by_precedence(
@@ -105,6 +106,13 @@ def insert_missing(
         table.append(unrepeated(batch, contested).union(missing))
 
 
+def _least_offered(rows: DataFrame, key: Sequence[str], store: Store) -> DataFrame:
+    if is_small(rows):
+        return least_per_key(rows, key)
+    collisions = Sieve.of_repeats(rows.select(*key), store)
+    return unrepeated(rows, collisions).union(least_per_key(collisions.caught(rows), key))
+
+
 def _apply(table: PartitionedTable, offered: _Staged, changes: DataFrame, replaced_keys: _Staged, store: Store) -> None:
     """Write the `changes` that were chosen from the `offered` rows, and drop the stored rows that they replace."""
 

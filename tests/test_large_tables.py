@@ -4,7 +4,9 @@ from math import nan
 
 from farehouse.audits.deliveries import delivery_summary
 from farehouse.operators.cleaning import silver_rows
+from farehouse.plans.upsert import upsert
 from farehouse.sources.scratch import materialize
+from farehouse.sources.tables import MonthlyTable
 from farehouse.streaming.jobs import run_streams
 from farehouse.streaming.sinks import StreamSettings
 from tests.builders import frame, trip
@@ -44,3 +46,12 @@ def test_the_stream_of_distinct_trips(spark, lake):
         with shuffles_few_trips(spark):
             run_streams(lake, ["borough-demand"], StreamSettings(layout=trips.drop("year", "month").schema))
     assert values(lake.live_borough_demand.read(), "trip_count") == [2 * TRIPS - 20] * 4
+
+
+def test_an_upsert(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path / "table"))
+    table.overwrite(bulky_trips(spark).selectExpr("*", "1 AS edition"))
+    batch = bulky_trips(spark, TRIPS - 20).selectExpr("*", "2 AS edition")
+    with shuffles_few_trips(spark):
+        upsert(table, batch.union(batch.where(f"vendorid = {TRIPS}")), ["vendorid"])
+    assert_same_rows(table.read().groupBy("edition").count(), [(1, TRIPS - 20), (2, TRIPS)])
