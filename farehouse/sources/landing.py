@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -35,11 +36,14 @@ class UnexpectedLayout(ValueError):
     """A delivered file lacks a column that is needed, or has one that would be lost."""
 
 
-def require_all_columns_read(trips: DataFrame) -> None:
-    """Refuse trips if a `source_file` has columns that they were read without. Only file footers are opened."""
+def require_all_columns_read(trips: DataFrame, read: Sequence[str] = ()) -> None:
+    """Refuse trips if a `source_file` has columns that they were read without. Only file footers are opened.
+
+    If `trips` has been narrowed since, `read` names the columns that it had.
+    """
     if paths := [unquote(row.source_file) for row in trips.select("source_file").distinct().collect()]:
         delivered = trips.sparkSession.read.option("mergeSchema", True).parquet(*paths).columns
-        if lost := sorted({name.lower() for name in delivered} - {name.lower() for name in trips.columns}):
+        if lost := sorted({name.lower() for name in delivered} - {name.lower() for name in read or trips.columns}):
             raise UnexpectedLayout(f"Arriving files have the undeclared columns {lost}; add them to the layout.")
 
 

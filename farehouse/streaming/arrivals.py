@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.months import MONTH_COLUMNS, months_of
 from farehouse.operators.dedupe import business_columns
 from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.upsert import insert_missing
 from farehouse.sources.landing import require_all_columns_read
+from farehouse.sources.scratch import temporary_tables
 from farehouse.sources.tables import PartitionedTable
 from farehouse.streaming.sinks import CATCH_UP, StreamSettings, merge_into, start_query
 
@@ -26,10 +28,14 @@ def start_distinct_trips(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -
 def start_layout_check(lake: Lakehouse, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
     """Fail on a file with undeclared columns, on behalf of bronze, whose file sink cannot look at its batches."""
     arrivals = lake.landing.read_stream(settings.layout, settings.files_per_batch)
-    writer = arrivals.writeStream.foreachBatch(lambda batch, _: require_all_columns_read(batch))
+    sources = arrivals.select("source_file")
+    writer = sources.writeStream.foreachBatch(lambda batch, _: require_all_columns_read(batch, arrivals.columns))
     return start_query(lake.spark, writer, f"{lake.bronze.path}_layout", settings)
 
 
 def _add_first_arrivals(table: PartitionedTable, batch: DataFrame) -> None:
-    require_all_columns_read(batch)
-    insert_missing(table, batch, business_columns(batch))
+    # Every look at a batch decodes all its columns, so its files and its months are found in one.
+    with temporary_tables(table.spark, "sources") as store:
+        sources = store(batch.select("source_file", *MONTH_COLUMNS).distinct())
+        require_all_columns_read(sources, batch.columns)
+        insert_missing(table, batch, business_columns(batch), months_of(sources))

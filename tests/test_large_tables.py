@@ -55,3 +55,11 @@ def test_an_upsert(spark, tmp_path):
     with shuffles_few_trips(spark):
         upsert(table, batch.union(batch.where(f"vendorid = {TRIPS}")), ["vendorid"])
     assert_same_rows(table.read().groupBy("edition").count(), [(1, TRIPS - 20), (2, TRIPS)])
+
+
+def test_routing_a_stream(spark, lake):
+    trips = overlapping_deliveries(spark)
+    lake.landing.deliver_trips(trips.union(trips.where("vendorid < 5").replace(10.0, -1.0, "fare_amount")))
+    with shuffles_few_trips(spark):
+        run_streams(lake, ["silver", "quarantine"], StreamSettings(layout=trips.drop("year", "month").schema))
+    assert (lake.silver.read().count(), lake.quarantine.read().count()) == (2 * TRIPS - 20, 5)
