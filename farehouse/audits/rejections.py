@@ -12,7 +12,7 @@ from farehouse.functions.columns import named
 from farehouse.functions.keys import IDENTITY
 from farehouse.months import MONTH_COLUMNS
 from farehouse.operators import cleaning
-from farehouse.operators.dedupe import without_lineage
+from farehouse.operators.dedupe import drop_repeats, without_lineage
 from farehouse.operators.lookups import broadcast_if_small
 from farehouse.operators.rules import PICKUP_IN_SOURCE_MONTH, TRIP_RULES, Rule, passes_all
 from farehouse.sources.scratch import materialize
@@ -28,7 +28,7 @@ def rule_failures(trips: DataFrame, zones: DataFrame, rules: Sequence[Rule] = TR
     """
     verdicts = {rule.reason: f"CAST({rule.failed} AS INT)" for rule in rules}
     combinations = (
-        cleaning.with_zones(without_lineage(trips).distinct(), zones)
+        cleaning.with_zones(drop_repeats(without_lineage(trips)), zones)
         .groupBy(*MONTH_COLUMNS, *named(**verdicts))
         .agg(*named(rows="count(*)", amount="sum(abs(total_amount))"))
         .withColumn("rules_failed", sum(map(F.col, verdicts)))
@@ -85,7 +85,7 @@ def refund_adjusted_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Pairing is one to one, so m equal refunds cancel min(m, n) of n matching trips. That needs only the
     two counts per match, never the pairs. A trip with a null in a matched column is never cancelled.
     """
-    rows = cleaning.with_zones(without_lineage(trips).distinct(), zones).selectExpr(
+    rows = cleaning.with_zones(drop_repeats(without_lineage(trips)), zones).selectExpr(
         "*", "fare_amount < 0 AS is_refund"
     )
     matches = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farehouse.months import MONTH_COLUMNS, Month, in_months
 from farehouse.operators import dataset_tests
 from farehouse.operators.dataset_tests import ExpressionIsTrue, NotNull, Relationship, Unique
-from farehouse.operators.dedupe import without_lineage
+from farehouse.operators.dedupe import drop_repeats, without_lineage
 from farehouse.operators.totals import tally, totals_by_month
 from farehouse.plans.lakehouse import Lakehouse
 
@@ -48,7 +48,7 @@ def reconcile(lake: Lakehouse, months: Collection[Month] | None = None) -> DataF
     A month is `balanced` if each bronze row is an exact repeat, a silver row or a quarantine row, and the
     fact has as many rows as silver. Repeats are counted afresh, so layers that are out of step show.
     """
-    distinct = tally(without_lineage(lake.bronze.read(months)).distinct(), distinct_rows="1")
+    distinct = tally(drop_repeats(without_lineage(lake.bronze.read(months))), distinct_rows="1")
     counts = totals_by_month(*layer_tallies(lake, months), distinct, months=months or ())
     return counts.selectExpr(
         "year AS source_year",

@@ -3,6 +3,7 @@
 from math import nan
 
 from farehouse.audits.deliveries import delivery_summary
+from farehouse.audits.rejections import rule_failures
 from farehouse.operators.cleaning import silver_rows
 from farehouse.plans.upsert import upsert
 from farehouse.sources.scratch import materialize
@@ -63,3 +64,9 @@ def test_routing_a_stream(spark, lake):
     with shuffles_few_trips(spark):
         run_streams(lake, ["silver", "quarantine"], StreamSettings(layout=trips.drop("year", "month").schema))
     assert (lake.silver.read().count(), lake.quarantine.read().count()) == (2 * TRIPS - 20, 5)
+
+
+def test_the_report_of_rule_failures(spark, zones):
+    trips = overlapping_deliveries(spark).replace(10.0, -1.0, "fare_amount")
+    with shuffles_few_trips(spark):
+        assert values(rule_failures(trips, zones), "failed_rows") == [0] * 6 + [2 * TRIPS - 20]
