@@ -15,6 +15,12 @@ def minutes_between(start: str, end: str) -> Column:
     return F.expr(f"(unix_timestamp({end}) - unix_timestamp({start})) / 60")
 
 
+def date_of(moment: str) -> str:
+    """SQL for the date of a time. From 1970 on it takes a division, where a cast builds calendar objects."""
+    divided = f"date_from_unix_date(int(unix_timestamp({moment}) div 86400))"
+    return f"if({moment} >= TIMESTAMP_NTZ '1970-01-01', {divided}, date({moment}))"
+
+
 def year_month(moment: str) -> Column:
     """A month number that sorts across years, such as 202601."""
     return F.expr(f"year({moment}) * 100 + month({moment})")

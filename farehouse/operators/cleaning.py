@@ -7,6 +7,7 @@ lets each side filter first and remove repeats afterwards: the two share no shuf
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import minutes_between
 from farehouse.functions.columns import in_order
 from farehouse.functions.keys import trip_key
-from farehouse.operators.dedupe import count_copies, drop_repeats
+from farehouse.operators.dedupe import COPIES, count_copies, counted_parts, drop_repeats
 from farehouse.operators.lookups import broadcast_if_small
 from farehouse.operators.rules import TRIP_RULES, Rule, fails_any, failure_reasons, passes_all
 from farehouse.sources import schemas
@@ -96,8 +97,8 @@ def silver_rows(
 
     Repeats go before types are normalised: rows that differ only in a truncated fraction both stay.
     """
-    distinct = count_copies if with_copies else drop_repeats
-    return as_silver(valid_trips(distinct(trips), zones, rules))
+    counted = reduce(DataFrame.union, (as_silver(valid_trips(part, zones, rules)) for part in counted_parts(trips)))
+    return counted if with_copies else counted.drop(COPIES)
 
 
 def quarantine_rows(

@@ -8,7 +8,7 @@ may be repeated are aggregated at all.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from farehouse.sources.scratch import materialize
 # The column in which `count_copies` says how many delivered rows a distinct row stands for.
 COPIES = "_copies"
 
+# Copies agree in these columns and few other trips do, so the search for repeats reads no others.
+_TELLTALES = ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid", "fare_amount")
+
 
 def business_columns(trips: DataFrame) -> list[str]:
     """The columns that tell rows apart: all but lineage, the source month included."""
@@ -38,12 +41,19 @@ def count_copies(trips: DataFrame, sift: bool = True) -> DataFrame:
     Large stored tables are searched for repeats at once, and must give the same rows whenever they are read. That
     trades their shuffle for two more scans, so turn `sift` off where a filter has left only a small share of them.
     """
+    return reduce(DataFrame.union, counted_parts(trips, sift))
+
+
+def counted_parts(trips: DataFrame, sift: bool = True) -> list[DataFrame]:
+    """`count_copies` in disjoint parts. Work on each part joins its scan, whereas a union first copies every row."""
     # Carrying lineage makes Spark aggregate by sorting, which is cheapest when the first key rarely ties.
     key = sorted(business_columns(trips), key=lambda name: name != "tpep_pickup_datetime")
     if not (sift and trips.inputFiles()) or is_small(trips):
-        return _least_and_count(trips, key)
-    sieve = Sieve.of_repeats(trips.select(*map(quoted, key)), partial(materialize, purpose="repeats"))
-    return unrepeated(trips, sieve).selectExpr("*", f"1L AS {COPIES}").union(_least_and_count(sieve.caught(trips), key))
+        return [_least_and_count(trips, key)]
+    searched = _TELLTALES if set(_TELLTALES) <= set(key) else key
+    sieve = Sieve.of_repeats(trips.select(*map(quoted, searched)), partial(materialize, purpose="repeats"))
+    singles = _without_negative_zeros(sieve.passed(trips), key).selectExpr("*", f"1L AS {COPIES}")
+    return [singles, _least_and_count(sieve.caught(trips), key)]
 
 
 def drop_repeats(trips: DataFrame, sift: bool = True) -> DataFrame:
@@ -53,8 +63,12 @@ def drop_repeats(trips: DataFrame, sift: bool = True) -> DataFrame:
 
 def unrepeated(rows: DataFrame, repeats: Sieve) -> DataFrame:
     """The rows that pass a sieve of repeats, as grouping by its key would leave them: with no negative zero in it."""
-    floats = [(name, kind) for name, kind in rows.dtypes if name in repeats.key.names and kind in ("float", "double")]
-    return repeats.passed(rows).withColumns({name: F.expr(f"{quoted(name)} + {kind}(0)") for name, kind in floats})
+    return _without_negative_zeros(repeats.passed(rows), repeats.key.names)
+
+
+def _without_negative_zeros(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    floats = [(name, kind) for name, kind in rows.dtypes if name in key and kind in ("float", "double")]
+    return rows.withColumns({name: F.expr(f"{quoted(name)} + {kind}(0)") for name, kind in floats})
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), **totals: str) -> DataFrame:

@@ -8,6 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farehouse.functions.clock import date_of
+
+_PICKUP_DATE = date_of("tpep_pickup_datetime")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -28,16 +32,17 @@ class Rule:
 
 # Monthly files leak trips from the edges of neighbouring months. Holding them back is what lets every
 # later layer treat the source month as the pickup month.
-PICKUP_IN_SOURCE_MONTH = Rule(
-    "pickup_month_mismatch", "year(tpep_pickup_datetime) = year AND month(tpep_pickup_datetime) = month"
-)
+PICKUP_IN_SOURCE_MONTH = Rule("pickup_month_mismatch", f"year({_PICKUP_DATE}) = year AND month({_PICKUP_DATE}) = month")
 
 # What a valid trip is, in the order in which failure reasons are listed.
 TRIP_RULES = (
     Rule("trip_distance_not_positive", "trip_distance > 0"),
     Rule("fare_amount_negative", "fare_amount >= 0"),
     Rule("pickup_not_before_dropoff", "tpep_pickup_datetime < tpep_dropoff_datetime"),
-    Rule("pickup_year_implausible", "year(tpep_pickup_datetime) BETWEEN 2020 AND 2027"),
+    Rule(
+        "pickup_year_implausible",
+        "tpep_pickup_datetime >= TIMESTAMP_NTZ '2020-01-01' AND tpep_pickup_datetime < TIMESTAMP_NTZ '2028-01-01'",
+    ),
     Rule("invalid_pickup_location_id", "pickup_is_listed"),
     Rule("invalid_dropoff_location_id", "dropoff_is_listed"),
     PICKUP_IN_SOURCE_MONTH,

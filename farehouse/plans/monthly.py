@@ -6,9 +6,10 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import StrEnum
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from farehouse.plans.lakehouse import Lakehouse
 from farehouse.plans.quality import QualityFailure, require_cleaned, require_loaded, require_star_tests_pass
 from farehouse.plans.run_log import FAILED, SUCCESS, Run, log_runs
 from farehouse.plans.silver import clean_month, merge_delivery
+from farehouse.plans.turns import Layer, Turn, in_turn
 from farehouse.sources.landing import MissingDelivery
 
 log = logging.getLogger(__name__)
@@ -41,12 +43,16 @@ class Scope(StrEnum):
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How a month is run. A failed step is tried again `retries` times, `pause_seconds` apart."""
+    """How a month is run. A failed step is tried again `retries` times, `pause_seconds` apart.
+
+    `turn` is the run's place among others that it overlaps with.
+    """
 
     scope: Scope = Scope.ALL
     rules: Sequence[Rule] = TRIP_RULES
     retries: int = 2
     pause_seconds: float = 0
+    turn: Turn | None = None
 
     def attempt(self, step: Callable[..., T], *arguments: Any) -> T:
         """Run a step. A gate's verdict on the data is final; any other error may be a passing one."""
@@ -83,25 +89,30 @@ def run_month(
     raised once its retries are used up, and nothing is logged. In both cases, and after a crash at any
     point, running the month again gives the tables of an undisturbed run.
     """
-    started = time.monotonic()
+    started, turn = time.monotonic(), options.turn or Turn()
     target = resolve_month(year, month, run_date or date.today())
     status, problem = SUCCESS, None
     try:
-        _load(lake, target, options)
+        _load(lake, target, options, turn)
     except QualityFailure as failure:
         status, problem = FAILED, str(failure)
         log.warning("The run of %s failed. %s", target, problem)
 
-    run = Run(run_id or f"run-{uuid.uuid4().hex}", target, status, time.monotonic() - started, problem)
+    turn.enter(Layer.GOLD)
+    seconds = time.monotonic() - started - turn.seconds_waited
+    run = Run(run_id or f"run-{uuid.uuid4().hex}", target, status, seconds, problem)
     options.attempt(log_runs, lake, [run])
     return run
 
 
-def _load(lake: Lakehouse, month: Month, options: RunOptions) -> None:
+def _load(lake: Lakehouse, month: Month, options: RunOptions, turn: Turn) -> None:
     attempt, scope = options.attempt, Scope(options.scope)
     attempt(land_month, lake, *month)
+    # A first build of the whole star reads all of silver, so no other month may be cleaned meanwhile.
+    turn.enter(Layer.GOLD if scope == Scope.ALL else Layer.SILVER)
     cleaned = attempt(clean_month, lake, *month, options.rules)
     attempt(require_cleaned, lake, month, cleaned.repeats)
+    turn.enter(Layer.GOLD)
     match scope:
         case Scope.ALL:
             attempt(gold.build_star, lake, *month)
@@ -118,16 +129,18 @@ def serve_requests(lake: Lakehouse, requests: DataFrame, options: RunOptions = B
     """Run the month of every trigger, by logical date and then run id, and return one `Run` for each.
 
     A month that is asked for again is loaded again, and so picks up files that have changed meanwhile. A month
-    without files fails, changes nothing and stops no other request.
+    without files fails, changes nothing and stops no other request. The runs overlap as `in_turn` describes.
     """
-    triggers = resolve_requests(requests).orderBy("logical_date", "run_id").select("run_id", *MONTH_COLUMNS)
-    runs = []
-    for run_id, year, month in triggers.collect():
+
+    def serve(run_id: str, month: Month, turn: Turn) -> Run:
         try:
-            runs.append(run_month(lake, year, month, run_id=run_id, options=options))
+            return run_month(lake, *month, run_id=run_id, options=replace(options, turn=turn))
         except MissingDelivery as missing:
-            runs.append(Run(run_id, Month(year, month), FAILED, 0.0, str(missing)))
-    return runs
+            return Run(run_id, month, FAILED, 0.0, str(missing))
+
+    triggers = resolve_requests(requests).orderBy("logical_date", "run_id").select("run_id", *MONTH_COLUMNS)
+    asked = [(run_id, resolve_month(year, month, date.today())) for run_id, year, month in triggers.collect()]
+    return in_turn(lake.spark, ((month, partial(serve, run_id, month)) for run_id, month in asked))
 
 
 def load_history(lake: Lakehouse, bronze_rows: DataFrame, zones: DataFrame) -> list[Month]:

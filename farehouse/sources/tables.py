@@ -8,13 +8,13 @@ import secrets
 import threading
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.functions.clock import source_year_month
 from farehouse.functions.columns import named
-from farehouse.months import MONTH_COLUMNS, Month, in_months, with_month
+from farehouse.months import MONTH_COLUMNS, Month, in_months
 from farehouse.session import prefer_open_writers
 from farehouse.sources import files
 from farehouse.sources.literals import literal_rows
@@ -44,6 +44,12 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def _only_in(months: Collection[Month], value: Column) -> Column:
+    """`value`, or an error for a row of any other month."""
+    message = F.format_string("A row of %s-%s lies outside the months being replaced.", *MONTH_COLUMNS)
+    return F.when(in_months(months), value).otherwise(F.raise_error(message))
+
+
 class Table:
     """A table that is replaced or appended to as a whole.
 
@@ -147,9 +153,9 @@ class Table:
         scanned = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return scanned.to(schema) if self.partition_columns else scanned
 
-    def _write_counted(self, rows: DataFrame, mode: str) -> int:
+    def _write_counted(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> int:
         seen = Observation()
-        self._write(rows.observe(seen, *named(rows="count(*)")), mode)
+        self._write(rows.observe(seen, *named(rows="count(*)")), mode, overwrite_scope)
         return seen.get["rows"]
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
@@ -252,15 +258,14 @@ class MonthlyTable(PartitionedTable):
         failed job changes nothing, `rows` may be derived from the months it replaces, and different
         months can be written at the same time.
         """
-        month = source_year_month()
-        if allowed is not None:
-            message = F.format_string("A row of %s-%s lies outside the months being replaced.", *MONTH_COLUMNS)
-            month = F.when(in_months(allowed), month).otherwise(F.raise_error(message))
+        if allowed is not None and len(allowed) == 1:
+            # The month is known, so it need not be collected from every row.
+            checked = rows.withColumn("month", _only_in(allowed, F.col("month")))
+            written = self._write_counted(checked, "overwrite", "dynamic")
+            return written, set(allowed if written else ())
+        month = source_year_month() if allowed is None else _only_in(allowed, source_year_month())
         observation = Observation()
         rows = rows.observe(observation, F.count("*").alias("rows"), F.collect_set(month).alias("months"))
-        if allowed is not None and len(allowed) == 1:
-            # Seeing the month as a constant spares each task sorting its rows by it.
-            rows = with_month(rows, *allowed)
         self._write(rows, "overwrite", "dynamic")
         seen = observation.get
         return seen["rows"], {Month(*divmod(number, 100)) for number in seen["months"]}

@@ -6,7 +6,7 @@ from math import inf, nan
 
 import pytest
 
-from farehouse.functions.clock import minutes_between
+from farehouse.functions.clock import date_of, minutes_between
 from farehouse.functions.keys import IDENTITY, TRIP_ID_NULL_TEXT, fingerprint, trip_id, trip_key
 from farehouse.functions.numbers import bin_start, whole_cents
 from farehouse.operators.cleaning import normalize_types
@@ -60,3 +60,11 @@ def test_minutes_count_whole_seconds_on_the_wall_clock(spark):
 def test_numbers(spark, expression, cases):
     rows = literal_rows(spark, ([value] for value in cases), columns(x=DOUBLE))
     assert [result for (result,) in rows.select(expression()).collect()] == list(cases.values())
+
+
+def test_the_date_of_a_time_holds_at_both_ends_of_a_day(spark):
+    days = [(1969, 12, 31), (1970, 1, 1), (2024, 2, 29), (2026, 3, 8), (2026, 11, 1), (2074, 5, 31)]
+    moments = [datetime(*day, *time) for day in days for time in [(0, 0), (23, 59, 59, 999_999)]]
+    rows = literal_rows(spark, [(moment,) for moment in [*moments, None]], columns(moment=WALL_CLOCK))
+    dates = [day for (day,) in rows.selectExpr(date_of("moment")).collect()]
+    assert dates == [*(moment.date() for moment in moments), None]

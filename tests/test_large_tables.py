@@ -5,6 +5,7 @@ from math import nan
 from farehouse.audits.deliveries import delivery_summary
 from farehouse.audits.rejections import rule_failures
 from farehouse.operators.cleaning import silver_rows
+from farehouse.operators.sieve import Sieve
 from farehouse.plans.upsert import upsert
 from farehouse.sources.scratch import materialize
 from farehouse.sources.tables import MonthlyTable
@@ -33,6 +34,21 @@ def test_nulls_nan_and_negative_zeros_get_the_keys_and_copies_of_a_small_table(s
         assert_same_rows(silver_rows(trips, zones, with_copies=True), expected)
 
 
+def test_repeats_are_sought_in_a_few_columns_but_judged_by_all(spark, zones, monkeypatch):
+    searched, of_repeats = [], Sieve.of_repeats
+
+    def recording(keys, store):
+        searched.extend(keys.columns)
+        return of_repeats(keys, store)
+
+    monkeypatch.setattr(Sieve, "of_repeats", recording)
+    trips = materialize(frame(spark, [trip(extra=1.0), trip(extra=2.0), trip(extra=2.0), trip(day=2)]), "trips")
+    with shuffles_few_trips(spark):
+        counted = silver_rows(trips, zones, with_copies=True).select("extra", "_copies")
+        assert_same_rows(counted, [(0.0, 1), (1.0, 1), (2.0, 2)])
+    assert len(searched) == 5
+
+
 def test_a_delivery_summary(spark):
     trips = overlapping_deliveries(spark)
     with shuffles_few_trips(spark):
