@@ -125,6 +125,15 @@ def _load(lake: Lakehouse, month: Month, options: RunOptions, turn: Turn) -> Non
         attempt(require_star_tests_pass, lake, None if scope == Scope.ALL else [month])
 
 
+def run_months(lake: Lakehouse, months: Sequence[Month], options: RunOptions = BACKFILL_RUN) -> list[Run]:
+    """`run_month` for each of the months, in their order. The runs overlap as `in_turn` describes."""
+
+    def run(month: Month, turn: Turn) -> Run:
+        return run_month(lake, *month, options=replace(options, turn=turn))
+
+    return in_turn(lake.spark, ((month, partial(run, month)) for month in months))
+
+
 def serve_requests(lake: Lakehouse, requests: DataFrame, options: RunOptions = BACKFILL_RUN) -> list[Run]:
     """Run the month of every trigger, by logical date and then run id, and return one `Run` for each.
 
